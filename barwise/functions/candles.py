@@ -47,3 +47,8 @@ def width_price(upper="upper", lower="lower", close="close") -> Column:
 def width_sum(upper="upper", lower="lower") -> Column:
     """Band width relative to the band sum: ``(upper - lower) / (upper + lower) * 50``."""
     return F.try_divide(c(upper) - c(lower), c(upper) + c(lower)) * 50
+
+
+def try_cast(x, to: str) -> Column:
+    """Cast that yields NULL instead of failing on text that is not a number."""
+    return c(x).try_cast(to)

@@ -16,7 +16,7 @@ from barwise.schema import SERIES
 
 
 def series_window(keys: Sequence[str] = SERIES, order: Sequence[str] | str = "ts") -> WindowSpec:
-    orders = [order] if isinstance(order, str) else list(order)
+    orders = [order] if isinstance(order, (str, Column)) else list(order)
     return Window.partitionBy(*keys).orderBy(*orders)
 
 
