@@ -17,7 +17,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.operators.features import FULL_FEATURES, OHLCV, train_stats, zscore
@@ -76,7 +76,7 @@ def accuracy(label: str = "label_down", p: str = "p_down") -> Column:
     return F.avg(((F.col(p) >= 0.5).cast("int") == F.col(label)).cast("double"))
 
 
-def train_direction_models(spark: SparkSession, table: str, timeframes: Sequence[str], model_dir: str,
+def train_direction_models(table: DataFrame, timeframes: Sequence[str], model_dir: str,
                            cols: Sequence[str] = FULL_FEATURES, trees: int = DEFAULT_TREES,
                            depth: int = DEFAULT_DEPTH, seed: int = DEFAULT_SEED) -> dict[str, PipelineModel]:
     """Fit and save one direction forest per timeframe from a prepared table partitioned by timeframe.
@@ -86,7 +86,7 @@ def train_direction_models(spark: SparkSession, table: str, timeframes: Sequence
     """
     models = {}
     for tf in timeframes:
-        rows = spark.read.parquet(table).filter((F.col("timeframe") == tf) & ~F.col("is_test"))
+        rows = table.filter((F.col("timeframe") == tf) & ~F.col("is_test"))
         if rows.limit(1).count() == 0:
             continue
         model = fit_direction(rows, cols, "label_down", trees, depth, seed)

@@ -48,7 +48,7 @@ def sequence_windows(spark: SparkSession, base: str, length: int = 20) -> DataFr
 
 
 def prepared_direction_table(spark: SparkSession, b: DataFrame, path: str,
-                             cols: Sequence[str] = FT.FULL_FEATURES, test_fraction: float = 0.2) -> str:
+                             cols: Sequence[str] = FT.FULL_FEATURES, test_fraction: float = 0.2) -> DataFrame:
     """Features, labels, split and train-fitted z-scores for every series, written once by timeframe."""
     feats = FT.feature_table(b, keep_all=True)
     lab = FT.direction_labels(feats, cols, test_fraction)
@@ -56,7 +56,7 @@ def prepared_direction_table(spark: SparkSession, b: DataFrame, path: str,
     newest = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("ts").desc())) == 1
     z = z.withColumn("is_newest", newest)
     z.write.mode("overwrite").partitionBy("timeframe").parquet(path)
-    return path
+    return spark.read.schema(z.schema).parquet(path)
 
 
 def _accuracy_table(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
@@ -75,10 +75,10 @@ def direction_model(spark: SparkSession, base: str, timeframes: Sequence[str] =
     """
     model_dir = model_dir or scratch_path(spark, "direction_models")
     table = prepared_direction_table(spark, bars(spark, base, timeframes), os.path.join(model_dir, "prepared"))
-    models = MD.train_direction_models(spark, table, timeframes, model_dir, FT.FULL_FEATURES, trees, depth, seed)
+    models = MD.train_direction_models(table, timeframes, model_dir, FT.FULL_FEATURES, trees, depth, seed)
     parts = []
     for tf, model in models.items():
-        test = spark.read.parquet(table).filter((F.col("timeframe") == tf) & F.col("is_test"))
+        test = table.filter((F.col("timeframe") == tf) & F.col("is_test"))
         parts.append(MD.score_direction(model, test).select(*BAR_KEY, "label_down", "p_down"))
     if not parts:
         return spark.createDataFrame([], "symbol string, timeframe string, ts timestamp, label_down int, p_down double")
@@ -167,9 +167,8 @@ def train_and_gate(spark: SparkSession, base: str, model_dir: str | None = None,
     """
     model_dir = model_dir or scratch_path(spark, "gate_models")
     table = prepared_direction_table(spark, gate_bars(spark, base), os.path.join(model_dir, "prepared"))
-    models = MD.train_direction_models(spark, table, GATE_TIMEFRAMES, model_dir, FT.FULL_FEATURES,
-                                       trees, depth, seed)
-    prepared = spark.read.parquet(table)
+    models = MD.train_direction_models(table, GATE_TIMEFRAMES, model_dir, FT.FULL_FEATURES, trees, depth, seed)
+    prepared = table
     newest, tests = [], []
     for tf, model in models.items():
         rows = prepared.filter((F.col("timeframe") == tf) & (F.col("is_newest") | F.col("is_test")))

@@ -79,7 +79,9 @@ def ha_pullback_signals(spark: SparkSession, base: str, timeframe: str = "5m") -
 
 def all_rule_signals(b: DataFrame) -> DataFrame:
     """Every rule with its defaults on its own timeframe, as one table."""
-    tf = lambda t: b.filter(F.col("timeframe") == t)
+    def tf(t: str) -> DataFrame:
+        return b.filter(F.col("timeframe") == t)
+
     return G.combine(
         G.breakout(tf("6h")),
         G.ema_momentum(b.filter(F.col("timeframe").isin("5m", "15m"))),

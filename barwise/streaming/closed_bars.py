@@ -26,6 +26,9 @@ def closed_bar_batch(table_path: str, quarantine_path: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         polls = batch.filter(~is_heartbeat()).persist()
+        if polls.isEmpty():
+            polls.unpersist()
+            return
         K.kline_quarantine(polls).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         parsed = K.parse_kline_polls(polls)
         table = upsert(spark, table_path, parsed, K.merge_closed_bars)

@@ -33,7 +33,8 @@ def test_direction_forest_learns_planted_signal(spark, tmp_path):
     z = _planted(spark)
     path = str(tmp_path / "prepared")
     z.write.mode("overwrite").partitionBy("timeframe").parquet(path)
-    models = MD.train_direction_models(spark, path, ["1h", "4h"], str(tmp_path / "m"), trees=20, depth=4)
+    table = spark.read.parquet(path)
+    models = MD.train_direction_models(table, ["1h", "4h"], str(tmp_path / "m"), trees=20, depth=4)
     assert list(models) == ["1h"]
     assert os.path.isdir(tmp_path / "m" / "1h")
     test = spark.read.parquet(path).filter(F.col("is_test"))
