@@ -109,6 +109,9 @@ def indicator_model(spark: SparkSession, base: str, trees: int = MD.DEFAULT_TREE
     z.write.mode("overwrite").parquet(path)
     z = spark.read.parquet(path)
     train = z.filter((F.col("is_test") == F.lit(False)) & F.col("macd_scaled").isNotNull())
+    if train.isEmpty():
+        return spark.createDataFrame([], "symbol string, timeframe string, ts timestamp, rsi double, "
+                                         "rsi_pred double, macd double, macd_pred double, macd_positive boolean")
     model = MD.fit_indicator_models(train, FT.SMALL_FEATURES, trees, depth, seed)
     model.write().overwrite().save(os.path.join(model_dir, "model"))
     scored = model.transform(z.filter(F.col("is_test")))
@@ -134,6 +137,9 @@ def next_range_model(spark: SparkSession, base: str, timeframe: str = "4h", leng
     train = t.filter(F.col("hist").isNotNull() & ~F.col("is_test") & F.col("z_high").isNotNull()
                      & F.col("z_low").isNotNull()).select(
         MD.flat_window("hist"), F.col("z_high").alias("target_high"), F.col("z_low").alias("target_low"))
+    if train.isEmpty():
+        return spark.createDataFrame([], "symbol string, timeframe string, forecast_ts timestamp, "
+                                         "forecast_high double, forecast_low double")
     hi, lo = MD.fit_range_models(train, reg)
     hi.write().overwrite().save(os.path.join(model_dir, "high"))
     lo.write().overwrite().save(os.path.join(model_dir, "low"))
