@@ -1,35 +1,39 @@
-"""Exponential smoothing ``y = a*x + (1 - a)*y[1]`` over long series, split into time blocks.
-
-Spark SQL has no recursive window function, so the recurrence runs as a
-blocked scan that never holds a whole series in one Python worker:
-
-1. Each series is cut into time blocks of at most ``block_bars`` bars. Every
-   block is scanned on its own from a zero carry (Arrow-batched pandas, one
-   block per group), giving ``local_i`` and the number ``m_i`` of steps taken.
-2. The per-block summaries ``(steps, local_last, first_x)`` are folded in block
-   order per series to the carry entering each block; the series seed (first
-   non-NULL input) is the carry of the first block.
-3. ``y_i = local_i + (1 - a)^m_i * carry`` is a JVM expression on the rows.
+"""Exponential smoothing ``y = a*x + (1 - a)*y[1]`` over long series, split into time blocks, in the JVM.
+
+Spark SQL has no recursive window function. The recurrence is unrolled
+inside bounded time blocks and folded across them, all with built-in
+expressions (no Python worker):
+
+1. Each series is cut into epoch-aligned time blocks of at most ``L`` bars.
+   With ``r = 1 - a`` and ``m`` the number of non-NULL inputs so far in the
+   block, the zero-carry value is ``local = a * r^m * sum(x_j * r^-m_j)``, a
+   running window sum. ``L`` is capped per ``a`` so that ``r^-L`` stays far
+   from overflow (about 1e250), and because the terms grow toward the current
+   row the sum loses no accuracy to cancellation for positive inputs.
+2. Per block, ``(steps, local_last, first_x)`` are aggregated; the carry
+   entering each block is the fold ``y = last + r^steps * carry_in`` over the
+   series' earlier blocks (an ``aggregate`` over their summaries), seeded with
+   the series' first non-NULL input.
+3. ``y = local + r^m * carry`` on the rows.
 
 The result does not depend on block size or on how blocks are spread over
 tasks. Leading NULL inputs stay NULL and the smoothing seeds at the first
-non-NULL value; later NULL inputs are skipped without a step.
+non-NULL value; later NULL inputs give NULL and are skipped without a step.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barwise.functions.time import tf_seconds_col
 from barwise.schema import SERIES
 
 DEFAULT_BLOCK_BARS = 4096
+MAX_EXPONENT10 = 250.0
 
 
 def span_alpha(span: float) -> float:
@@ -40,61 +44,14 @@ def com_alpha(com: float) -> float:
     return 1.0 / (1.0 + com)
 
 
-def _zero_carry_scan(x: np.ndarray, alpha: float) -> np.ndarray:
-    seq = pd.Series(np.concatenate([[0.0], x]))
-    return seq.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
-
-
-def _block_scan_fn(specs, order):
-    names = list(specs)
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        n = len(pdf)
-        for out in names:
-            src, alpha = specs[out]
-            x = pd.to_numeric(pdf[src], errors="coerce").to_numpy(dtype="float64")
-            valid = ~np.isnan(x)
-            loc = np.full(n, np.nan)
-            steps = np.zeros(n, dtype="int64")
-            xs = x[valid]
-            if xs.size:
-                loc[valid] = _zero_carry_scan(xs, alpha)
-            steps = np.cumsum(valid.astype("int64"))
-            pdf[f"__loc_{out}"] = loc
-            pdf[f"__m_{out}"] = np.where(valid, steps, 0)
-            pdf[f"__n_{out}"] = int(xs.size)
-            pdf[f"__last_{out}"] = float(loc[valid][-1]) if xs.size else np.nan
-            pdf[f"__first_{out}"] = float(xs[0]) if xs.size else np.nan
-        return pdf
-
-    return scan
-
-
-def _carry_fold_fn(specs, keys):
-    names = list(specs)
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__block").reset_index(drop=True)
-        out = {k: pdf[k].to_numpy() for k in keys}
-        out["__block"] = pdf["__block"].to_numpy()
-        for name in names:
-            r = 1.0 - specs[name][1]
-            steps = pdf[f"__n_{name}"].to_numpy()
-            last = pdf[f"__last_{name}"].to_numpy(dtype="float64")
-            first = pdf[f"__first_{name}"].to_numpy(dtype="float64")
-            carries = np.full(len(pdf), np.nan)
-            started, carry = False, np.nan
-            for i in range(len(pdf)):
-                cin = carry if started else (first[i] if steps[i] > 0 else np.nan)
-                carries[i] = cin
-                if steps[i] > 0:
-                    carry = last[i] + r ** int(steps[i]) * cin
-                    started = True
-            out[f"__carry_{name}"] = carries
-        return pd.DataFrame(out)
-
-    return fold
+def safe_block_bars(alphas, block_bars: int = DEFAULT_BLOCK_BARS) -> int:
+    """Largest block length (at most ``block_bars``) for which ``(1 - a)^-L`` stays below 1e250 for every a."""
+    n = block_bars
+    for a in alphas:
+        r = 1.0 - a
+        if 0.0 < r < 1.0:
+            n = min(n, int(MAX_EXPONENT10 / -math.log10(r)))
+    return max(n, 1)
 
 
 def block_id(ts: str = "ts", timeframe: str | None = "timeframe", block_bars: int = DEFAULT_BLOCK_BARS,
@@ -107,46 +64,76 @@ def block_id(ts: str = "ts", timeframe: str | None = "timeframe", block_bars: in
     return F.floor(F.unix_seconds(F.col(ts)) / length).cast("long")
 
 
+def _fold_carry(prev, first, r: float):
+    """Carry entering a block from the summaries of earlier blocks, seeded with ``first``."""
+    init = F.struct(F.lit(False).alias("started"), F.lit(None).cast("double").alias("y"))
+
+    def merge(acc, b):
+        cin = F.when(acc["started"], acc["y"]).otherwise(b["first"])
+        y = b["last"] + F.pow(F.lit(r), b["n"].cast("double")) * cin
+        return F.when(b["n"] > 0, F.struct(F.lit(True).alias("started"), y.alias("y"))).otherwise(acc)
+
+    folded = F.aggregate(prev, init, merge)
+    return F.when(folded["started"], folded["y"]).otherwise(first)
+
+
 def ema_columns(df: DataFrame, specs: Mapping[str, tuple[str, float]], keys: Sequence[str] = SERIES,
                 order: str = "ts", block_bars: int = DEFAULT_BLOCK_BARS,
                 bar_seconds: int | None = None) -> DataFrame:
     """Add one exponentially smoothed column per ``specs`` entry: ``out -> (input column, alpha)``.
 
-    All specs share one scan. Rows keep every input column.
+    All specs share one blocking, one window pass and one carry join. Rows keep every input column.
     """
     specs = dict(specs)
     keys = list(keys)
     tf_col = "timeframe" if "timeframe" in df.columns and bar_seconds is None else None
     if tf_col is None and bar_seconds is None:
         raise ValueError("bar_seconds is required when the frame has no timeframe column")
-    blocked = df.withColumn("__block", block_id(order, tf_col, block_bars, bar_seconds))
-
-    extra = []
-    for out in specs:
-        extra += [
-            T.StructField(f"__loc_{out}", T.DoubleType()), T.StructField(f"__m_{out}", T.LongType()),
-            T.StructField(f"__n_{out}", T.LongType()), T.StructField(f"__last_{out}", T.DoubleType()),
-            T.StructField(f"__first_{out}", T.DoubleType()),
-        ]
-    scanned_schema = T.StructType(blocked.schema.fields + extra)
-    scanned = blocked.groupBy(*keys, "__block").applyInPandas(_block_scan_fn(specs, order), scanned_schema)
-
-    summary_cols = []
-    for out in specs:
-        summary_cols += [F.first(f"__n_{out}").alias(f"__n_{out}"),
-                         F.first(f"__last_{out}").alias(f"__last_{out}"),
-                         F.first(f"__first_{out}").alias(f"__first_{out}")]
-    summaries = scanned.groupBy(*keys, "__block").agg(*summary_cols)
-    carry_fields = [f for f in summaries.schema.fields if f.name in keys or f.name == "__block"]
-    carry_fields += [T.StructField(f"__carry_{out}", T.DoubleType()) for out in specs]
-    carries = summaries.groupBy(*keys).applyInPandas(_carry_fold_fn(specs, keys), T.StructType(carry_fields))
-
-    joined = scanned.join(carries, on=[*keys, "__block"], how="left")
-    for out, (_src, alpha) in specs.items():
-        r = 1.0 - alpha
-        loc, m, carry = F.col(f"__loc_{out}"), F.col(f"__m_{out}"), F.col(f"__carry_{out}")
-        joined = joined.withColumn(out, F.when(m > 0, loc + F.pow(F.lit(r), m.cast("double")) * carry))
-    drop = ["__block"] + [f"__{p}_{out}" for out in specs for p in ("loc", "m", "n", "last", "first", "carry")]
+    length = safe_block_bars([a for _, a in specs.values()], block_bars)
+    x = df.withColumn("__block", block_id(order, tf_col, length, bar_seconds))
+    running = Window.partitionBy(*keys, "__block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+
+    steps = {f"__m_{o}": F.count(F.col(src)).over(running) for o, (src, _a) in specs.items()}
+    x = x.withColumns(steps)
+    sums = {}
+    for o, (src, a) in specs.items():
+        r = 1.0 - a
+        w = F.col(src).cast("double") * F.pow(F.lit(r), -F.col(f"__m_{o}").cast("double")) if r > 0 else F.col(src)
+        sums[f"__s_{o}"] = F.sum(w).over(running)
+    x = x.withColumns(sums)
+
+    summary = []
+    for o, (src, a) in specs.items():
+        r = 1.0 - a
+        xv = F.col(src).cast("double")
+        n = F.count(xv)
+        if r > 0:
+            last = F.lit(a) * F.pow(F.lit(r), n.cast("double")) * F.sum(xv * F.pow(F.lit(r), -F.col(f"__m_{o}")
+                                                                               .cast("double")))
+        else:
+            last = F.max_by(xv, F.when(xv.isNotNull(), F.col(order)))
+        first = F.min_by(xv, F.when(xv.isNotNull(), F.col(order)))
+        summary.append(F.struct(n.alias("n"), last.alias("last"), first.alias("first")).alias(f"__b_{o}"))
+    blocks = x.groupBy(*keys, "__block").agg(*summary)
+    before = Window.partitionBy(*keys).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    carries = {}
+    for o, (_src, a) in specs.items():
+        prev = F.collect_list(F.col(f"__b_{o}")).over(before)
+        carries[f"__c_{o}"] = _fold_carry(prev, F.col(f"__b_{o}.first"), 1.0 - a)
+    blocks = blocks.select(*keys, "__block", *[v.alias(k) for k, v in carries.items()])
+
+    joined = x.join(blocks, [*keys, "__block"], "left")
+    outs = {}
+    for o, (src, a) in specs.items():
+        r = 1.0 - a
+        m = F.col(f"__m_{o}").cast("double")
+        if r > 0:
+            val = F.lit(a) * F.pow(F.lit(r), m) * F.col(f"__s_{o}") + F.pow(F.lit(r), m) * F.col(f"__c_{o}")
+        else:
+            val = F.col(src).cast("double")
+        outs[o] = F.when(F.col(src).isNotNull() & (m > 0), val)
+    joined = joined.withColumns(outs)
+    drop = ["__block"] + [f"__{p}_{o}" for o in specs for p in ("m", "s", "c")]
     return joined.drop(*drop)
 
 
