@@ -122,7 +122,9 @@ def ema_columns(df: DataFrame, specs: Mapping[str, tuple[str, float]], keys: Seq
         carries[f"__c_{o}"] = _fold_carry(prev, F.col(f"__b_{o}.first"), 1.0 - a)
     blocks = blocks.select(*keys, "__block", *[v.alias(k) for k, v in carries.items()])
 
-    joined = x.join(blocks, [*keys, "__block"], "left")
+    # Every row's block has a summary, so an inner join loses nothing; it lets both
+    # branches carry the same inferred filters, so their common shuffle is reused.
+    joined = x.join(blocks, [*keys, "__block"], "inner")
     outs = {}
     for o, (src, a) in specs.items():
         r = 1.0 - a
