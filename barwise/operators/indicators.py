@@ -108,15 +108,19 @@ def rsi(bars: DataFrame, n: int = 14, method: str = "wilder", out: str = "rsi",
 
 
 def stoch_rsi(bars: DataFrame, n: int = 14, k: int = 3, d: int = 3, method: str = "span",
-              prefix: str = "", keys: Sequence[str] = SERIES, **kw) -> DataFrame:
+              prefix: str = "", keys: Sequence[str] = SERIES, rsi_col: str | None = None, **kw) -> DataFrame:
     """Stochastic RSI: ``s = 100 * (rsi - min_n) / (max_n - min_n)``, K = sma(s, k), D = sma(K, d).
 
     ``span`` uses the span RSI with period n + 1; ``sma`` the mean RSI with period n.
+    ``rsi_col`` names an RSI column already computed (for example by :func:`smoothed`).
     """
     period = n + 1 if method == "span" else n
     rsi_method = "span" if method == "span" else "sma"
     r = f"__rsi_{prefix}"
-    x = rsi(bars, period, rsi_method, out=r, keys=keys, **kw)
+    if rsi_col is not None:
+        x = bars.withColumn(r, F.col(rsi_col))
+    else:
+        x = rsi(bars, period, rsi_method, out=r, keys=keys, **kw)
     lo, hi = W.rolling_min(r, n, keys), W.rolling_max(r, n, keys)
     x = x.withColumn(f"{prefix}stoch", F.try_divide((F.col(r) - lo) * 100.0, hi - lo))
     x = x.withColumn(f"{prefix}k_line", W.sma(f"{prefix}stoch", k, keys))
@@ -169,3 +173,60 @@ def crossovers(df: DataFrame, a: str = "ema9", b: str = "ema18", keys: Sequence[
     })
     return x.withColumn("bars_since_cross", (F.col("__rn") - F.col("__last_rn")).cast("int")).drop(
         "__rn", "__last_rn")
+
+
+def smoothed(bars: DataFrame, emas: Iterable[int] = (), rsis: Iterable[tuple[int, str]] = (),
+             oscillator: tuple[int, int] | None = None, heikin: bool = False, doji_threshold: float = 0.3,
+             keys: Sequence[str] = SERIES, **kw) -> DataFrame:
+    """Several recurrence-based indicators in one smoothing pass.
+
+    ``emas``: spans of close, as ``ema<span>``. ``rsis``: ``(n, method)`` pairs,
+    method ``wilder`` or ``span``, as ``rsi_<method><n>``. ``oscillator``:
+    ``(short, long)`` EMAs of volume, as ``osc_pct`` and ``osc_abs``. ``heikin``:
+    the Heikin-Ashi columns. Each value equals the one-indicator function's;
+    computing them together keeps a rule's plan to a single smoothing stage.
+    """
+    rsis = list(rsis)
+    x = bars
+    specs: dict[str, tuple[str, float]] = {f"ema{s}": ("close", span_alpha(s)) for s in emas}
+    if rsis:
+        d = F.col("close") - W.lag("close", 1, keys)
+        x = x.withColumns({
+            "__gain_w": F.when(d.isNotNull(), F.greatest(d, F.lit(0.0))),
+            "__loss_w": F.when(d.isNotNull(), F.greatest(-d, F.lit(0.0))),
+            "__gain_s": F.greatest(F.coalesce(d, F.lit(0.0)), F.lit(0.0)),
+            "__loss_s": F.greatest(F.coalesce(-d, F.lit(0.0)), F.lit(0.0)),
+        })
+    for n, method in rsis:
+        if method not in ("wilder", "span"):
+            raise ValueError(f"smoothed RSI method must be wilder or span, not {method!r}")
+        tag, a = ("w", 1.0 / n) if method == "wilder" else ("s", span_alpha(n))
+        specs[f"__G_{method}{n}"] = (f"__gain_{tag}", a)
+        specs[f"__L_{method}{n}"] = (f"__loss_{tag}", a)
+    if oscillator is not None:
+        specs["__es"] = ("volume", span_alpha(oscillator[0]))
+        specs["__el"] = ("volume", span_alpha(oscillator[1]))
+    if heikin:
+        x = x.withColumn("ha_close", (F.col("open") + F.col("high") + F.col("low") + F.col("close")) / 4)
+        x = x.withColumn("__ha_in", F.coalesce(W.lag("ha_close", 1, keys), F.col("open")))
+        specs["ha_open"] = ("__ha_in", 0.5)
+    x = ema_columns(x, specs, keys=keys, **kw)
+    out, drop = {}, ["__gain_w", "__loss_w", "__gain_s", "__loss_s", "__ha_in"]
+    for n, method in rsis:
+        out[f"rsi_{method}{n}"] = _rsi_from(f"__G_{method}{n}", f"__L_{method}{n}")
+        drop += [f"__G_{method}{n}", f"__L_{method}{n}"]
+    if oscillator is not None:
+        out["osc_pct"] = F.try_divide((F.col("__es") - F.col("__el")) * 100.0, F.col("__es"))
+        out["osc_abs"] = F.col("__es") - F.col("__el")
+        drop += ["__es", "__el"]
+    if heikin:
+        out["ha_high"] = F.greatest("high", "ha_open", "ha_close")
+        out["ha_low"] = F.least("low", "ha_open", "ha_close")
+    x = x.withColumns(out) if out else x
+    if heikin:
+        x = x.withColumns({
+            "ha_bullish": F.coalesce(F.col("ha_close") > F.col("ha_open"), F.lit(False)),
+            "ha_doji": F.coalesce(F.abs(F.col("ha_close") - F.col("ha_open"))
+                                  <= doji_threshold * (F.col("ha_high") - F.col("ha_low")), F.lit(False)),
+        })
+    return x.drop(*[c for c in drop if c in x.columns])

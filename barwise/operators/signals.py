@@ -122,7 +122,8 @@ def ema_momentum(bars: DataFrame, fast: int = 9, mid: int = 21, slow: int = 54,
 
 def scalp(bars: DataFrame, veto: float | None = 30.0, rule: str = "scalp") -> DataFrame:
     """Price against EMA21 with StochRSI at ``[1]`` beyond 10 / 90; vetoed after a recent volume burst."""
-    x = I.volume_oscillator(I.stoch_rsi(I.emas(bars, (9, 21))))
+    x = I.smoothed(bars, emas=(9, 21), rsis=[(15, "span")], oscillator=(5, 10))
+    x = I.stoch_rsi(x, rsi_col="rsi_span15")
     kk, dd = W.lag("k_line", 1), W.lag("d_line", 1)
     e = F.col("ema21")
     long = (F.col("close") < e) & (kk > 10) & (dd < 10)
@@ -139,7 +140,7 @@ def scalp(bars: DataFrame, veto: float | None = 30.0, rule: str = "scalp") -> Da
 
 def ha_frame(bars: DataFrame) -> DataFrame:
     """Bars with Heikin-Ashi candles, EMA9, EMA18 and the absolute volume oscillator."""
-    return I.volume_oscillator(I.heikin_ashi(I.emas(bars, (9, 18))))
+    return I.smoothed(bars, emas=(9, 18), oscillator=(5, 10), heikin=True)
 
 
 def ha_trend(bars: DataFrame, rule: str = "ha_trend") -> DataFrame:

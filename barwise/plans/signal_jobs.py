@@ -39,7 +39,7 @@ def band_rule_overrides(spark: SparkSession, base: str, timeframe: str = "5m", l
     """Exit average chosen by band width (EMA9 at width >= 4, else EMA20) and side flip under sustained volume."""
     b = bars(spark, base, [timeframe])
     sig = G.band_reversal(b).select("symbol", "timeframe", "signal_ts", F.col("side").alias("original_side"))
-    x = I.volume_oscillator(I.emas(I.bollinger(b, 20, 3.0), (9, 20)))
+    x = I.smoothed(I.bollinger(b, 20, 3.0), emas=(9, 20), oscillator=(5, 10))
     x = x.withColumns({"__o2": W.lag("osc_pct", 2), "__o3": W.lag("osc_pct", 3)})
     from barwise.functions.time import bar_end
     ctx = x.select("symbol", "timeframe", bar_end("ts").alias("signal_ts"), "width_price", "ema9", "ema20",
@@ -101,7 +101,8 @@ def combined_signals(spark: SparkSession, base: str) -> DataFrame:
 def indicator_snapshot(spark: SparkSession, base: str, timeframe: str = "6h", k: float = 0.55) -> DataFrame:
     """The newest bar of each symbol with the values the breakout bot reports at start-up."""
     b = bars(spark, base, [timeframe])
-    x = I.rsi(I.stoch_rsi(I.bollinger(I.emas(b, (9, 21, 54)), 20, 2.5)), 14, "span")
+    x = I.smoothed(I.bollinger(b, 20, 2.5), emas=(9, 21, 54), rsis=[(15, "span"), (14, "span")])
+    x = I.stoch_rsi(x, rsi_col="rsi_span15").withColumn("rsi", F.col("rsi_span14"))
     x = breakout_levels(with_prev_range(x), k, "prev_close", prepared=True)
     x = x.withColumns({"k_prev": W.lag("k_line", 1), "d_prev": W.lag("d_line", 1)})
     cols = ["close", "r", "long_level", "short_level", "ema9", "ema21", "ema54", "upper", "lower",

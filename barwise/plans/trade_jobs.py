@@ -66,9 +66,10 @@ def multi_timeframe_context(spark: SparkSession, base: str, higher=("1h", "4h"))
     """Each 5m bar with the EMAs and RSI of the latest closed higher-timeframe bars at its end."""
     b = bars(spark, base, ["5m", *higher])
     out = b.filter(F.col("timeframe") == "5m").select("symbol", "ts", "close", bar_end("ts").alias("__end"))
+    hh = I.smoothed(b.filter(F.col("timeframe").isin(*higher)), emas=(9, 21), rsis=[(14, "span")])
+    hh = hh.withColumnRenamed("rsi_span14", "rsi")
     for tf in higher:
-        h = b.filter(F.col("timeframe") == tf)
-        h = I.rsi(I.emas(h, (9, 21)), 14, "span")
+        h = hh.filter(F.col("timeframe") == tf)
         p = "h" + tf.replace("h", "") + "_" if tf.endswith("h") else tf + "_"
         h = h.select("symbol", bar_end("ts").alias("__hend"), F.col("ts").alias("ts"), "ema9", "ema21", "rsi")
         out = asof_join(out, h, left_on="__end", right_on="__hend", by=("symbol",), values=["ts", "ema9", "ema21", "rsi"],
