@@ -44,9 +44,12 @@ def bollinger(bars: DataFrame, n: int = 20, k: float = 2.5, price: str = "close"
 
 def emas(bars: DataFrame, spans: Iterable[int] = EMA_SPANS, col: str = "close", prefix: str = "ema",
          keys: Sequence[str] = SERIES, **kw) -> DataFrame:
-    """Full-history EMAs seeded with the first value, all spans in one blocked scan."""
-    specs = {f"{prefix}{s}": (col, span_alpha(s)) for s in spans}
-    return ema_columns(bars, specs, keys=keys, **kw)
+    """Full-history EMAs seeded with the first value, all spans in one blocked scan.
+
+    Spans whose column is already present are kept as they are.
+    """
+    specs = {f"{prefix}{s}": (col, span_alpha(s)) for s in spans if f"{prefix}{s}" not in bars.columns}
+    return ema_columns(bars, specs, keys=keys, **kw) if specs else bars
 
 
 def ema_lookback(bars: DataFrame, spans: Iterable[int] = (9, 21, 54), lookback: int = 100,
@@ -117,6 +120,8 @@ def stoch_rsi(bars: DataFrame, n: int = 14, k: int = 3, d: int = 3, method: str
     period = n + 1 if method == "span" else n
     rsi_method = "span" if method == "span" else "sma"
     r = f"__rsi_{prefix}"
+    if rsi_col is None and method == "span" and f"rsi_span{period}" in bars.columns:
+        rsi_col = f"rsi_span{period}"
     if rsi_col is not None:
         x = bars.withColumn(r, F.col(rsi_col))
     else:
@@ -131,6 +136,8 @@ def stoch_rsi(bars: DataFrame, n: int = 14, k: int = 3, d: int = 3, method: str
 def volume_oscillator(bars: DataFrame, short: int = 5, long: int = 10, keys: Sequence[str] = SERIES,
                       **kw) -> DataFrame:
     """``osc_pct = (e_short - e_long) / e_short * 100`` (NULL when e_short = 0) and ``osc_abs``."""
+    if "osc_pct" in bars.columns and "osc_abs" in bars.columns and (short, long) == (5, 10):
+        return bars
     x = ema_columns(bars, {"__es": ("volume", span_alpha(short)), "__el": ("volume", span_alpha(long))},
                     keys=keys, **kw)
     x = x.withColumns({
@@ -143,6 +150,8 @@ def volume_oscillator(bars: DataFrame, short: int = 5, long: int = 10, keys: Seq
 def heikin_ashi(bars: DataFrame, doji_threshold: float = 0.3, keys: Sequence[str] = SERIES,
                 **kw) -> DataFrame:
     """Heikin-Ashi candles; ``ha_open`` is the recurrence with alpha 0.5 on the previous ``ha_close``."""
+    if "ha_open" in bars.columns and "ha_doji" in bars.columns and doji_threshold == 0.3:
+        return bars
     x = bars.withColumn("ha_close", (F.col("open") + F.col("high") + F.col("low") + F.col("close")) / 4)
     x = x.withColumn("__ha_in", F.coalesce(W.lag("ha_close", 1, keys), F.col("open")))
     x = ema_columns(x, {"ha_open": ("__ha_in", 0.5)}, keys=keys, **kw).drop("__ha_in")
@@ -186,9 +195,15 @@ def smoothed(bars: DataFrame, emas: Iterable[int] = (), rsis: Iterable[tuple[int
     the Heikin-Ashi columns. Each value equals the one-indicator function's;
     computing them together keeps a rule's plan to a single smoothing stage.
     """
-    rsis = list(rsis)
+    have = set(bars.columns)
+    rsis = [(n, m) for n, m in rsis if f"rsi_{m}{n}" not in have]
+    if oscillator == (5, 10) and {"osc_pct", "osc_abs"} <= have:
+        oscillator = None
+    heikin = heikin and not ("ha_open" in have and doji_threshold == 0.3)
     x = bars
-    specs: dict[str, tuple[str, float]] = {f"ema{s}": ("close", span_alpha(s)) for s in emas}
+    specs: dict[str, tuple[str, float]] = {f"ema{s}": ("close", span_alpha(s)) for s in emas if f"ema{s}" not in have}
+    if not specs and not rsis and oscillator is None and not heikin:
+        return bars
     if rsis:
         d = F.col("close") - W.lag("close", 1, keys)
         x = x.withColumns({

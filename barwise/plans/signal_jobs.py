@@ -11,6 +11,7 @@ from barwise.operators import signals as G
 from barwise.operators import windows as W
 from barwise.operators.returns import breakout_levels, with_prev_range
 from barwise.plans.common import BARS_CTE_SQL, bars, table
+from barwise.session import materialize
 from barwise.schema import ACCOUNT_SNAPSHOT_SCHEMA, BAR_KEY, INSTRUMENT_SCHEMA, TICKER_SCHEMA
 from barwise.sources import market as M
 
@@ -78,7 +79,13 @@ def ha_pullback_signals(spark: SparkSession, base: str, timeframe: str = "5m") -
 
 
 def all_rule_signals(b: DataFrame) -> DataFrame:
-    """Every rule with its defaults on its own timeframe, as one table."""
+    """Every rule with its defaults on its own timeframe, as one table.
+
+    The recurrences all rules need are computed in one smoothing pass and the
+    result is checkpointed once, so the eight rules read it instead of each
+    re-deriving the bars.
+    """
+    b = materialize(I.smoothed(b, emas=(9, 18, 20, 21, 54), rsis=[(15, "span")], oscillator=(5, 10), heikin=True))
     def tf(t: str) -> DataFrame:
         return b.filter(F.col("timeframe") == t)
 

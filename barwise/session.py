@@ -63,3 +63,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Location of a named Parquet table in a folder of tables."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def materialize(df):
+    """Cut a long lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    The result keeps the plan's partitioning, so windows over the same series
+    that follow need no new shuffle.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
