@@ -194,3 +194,39 @@ def corridor_signals(spark: SparkSession, base: str, account: str | None = None)
         "cash", F.lit(cash).cast("double"))
     x = EN.corridor(x)
     return x.select("symbol", "price", "ease", "buy_level", "buy_allowed", "buy_now", "sell_levels")
+
+
+def trade_summary(trades: DataFrame, keys=("preset", "symbol")) -> DataFrame:
+    """Per key: trades, win rate, mean, total and worst percent profit, and the compounded growth of 1."""
+    closed = trades.filter(F.col("pnl_pct").isNotNull())
+    return closed.groupBy(*keys).agg(
+        F.count("*").alias("trades"),
+        F.avg((F.col("pnl_pct") > 0).cast("double")).alias("win_rate"),
+        F.avg("pnl_pct").alias("avg_pnl_pct"),
+        F.sum("pnl_pct").alias("total_pnl_pct"),
+        F.min("pnl_pct").alias("worst_pnl_pct"),
+        F.exp(F.sum(F.log1p(F.col("pnl_pct") / 100.0))).alias("growth"),
+    )
+
+
+def preset_trades(spark: SparkSession, base: str) -> DataFrame:
+    """Closed trades of the band, Heikin-Ashi, scalp and breakout presets in one table tagged by preset."""
+    from barwise.plans.trade_jobs import scalp_trade_exits
+    cols = ["preset", "symbol", "entry_ts", "side", "entry_price", "outcome", "exit_ts", "exit_price", "pnl_pct"]
+    band = band_trade_outcomes(spark, base).withColumnRenamed("rule", "preset")
+    ha = ha_trade_outcomes(spark, base).withColumn("preset", F.lit("ha_5m"))
+    sc = X.non_overlapping(scalp_trade_exits(spark, base)).withColumn("preset", F.lit("scalp_15m"))
+    sc = sc.select("preset", "symbol", F.col("signal_ts").alias("entry_ts"), "side", "entry_price", "outcome",
+                   "exit_ts", "exit_price",
+                   (_sign() * (F.col("exit_price") - F.col("entry_price")) / F.col("entry_price") * 100)
+                   .alias("pnl_pct"))
+    bo = breakout_trade_table(spark, base).withColumn("preset", F.lit("breakout_6h"))
+    bo = bo.withColumn("pnl_pct", F.col("pnl_pct") / F.col("leverage"))
+    closed = ("target", "stop", "ema_touch", "band", "session_end", "expired")
+    out = band.select(*cols).unionByName(ha.select(*cols)).unionByName(sc.select(*cols)).unionByName(bo.select(*cols))
+    return out.filter(F.col("outcome").isin(*closed))
+
+
+def preset_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Win rate, mean, total and worst profit and compounded growth per preset and symbol, unlevered, no fees."""
+    return trade_summary(preset_trades(spark, base))
