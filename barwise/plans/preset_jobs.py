@@ -113,19 +113,37 @@ def breakout_trade_table(spark: SparkSession, base: str, account: str | None = N
     return spark.read.schema(out.schema).parquet(path)
 
 
-def _limit_fills(sig: DataFrame, b: DataFrame, expiry_bars: int) -> DataFrame:
-    """First bar after the signal that trades through the limit price within ``expiry_bars`` bars."""
+def _limit_fills(sig: DataFrame, b: DataFrame, expiry_bars: int, cancel_ema: str | None = None) -> DataFrame:
+    """First bar after the signal that trades through the limit price within ``expiry_bars`` bars.
+
+    With ``cancel_ema``, a signal flagged ``sustained`` is also cancelled at the
+    first close that touches that EMA before a fill (a fill in the same bar wins).
+    """
     touch_l = F.col("__low") <= F.col("price")
     touch_s = F.col("__high") >= F.col("price")
+    extra = ["__low", "__high"]
+    lab_l = lab_s = F.lit("filled")
+    if cancel_ema is not None:
+        sus = F.coalesce(F.col("sustained"), F.lit(False))
+        cancel_l = sus & (F.col("bar_close") >= F.col(cancel_ema))
+        cancel_s = sus & (F.col("bar_close") <= F.col(cancel_ema))
+        lab_l = F.when(touch_l, "filled").otherwise("cancelled")
+        lab_s = F.when(touch_s, "filled").otherwise("cancelled")
+        touch_l, touch_s = touch_l | cancel_l, touch_s | cancel_s
+        extra.append(cancel_ema)
     fb = b.withColumns({"__low": F.col("low"), "__high": F.col("high")})
-    f = X.bar_exits(sig, fb, expiry_bars, touch_l, touch_s, F.lit("filled"), F.lit("filled"),
-                    extra_bar_cols=["__low", "__high"])
+    f = X.bar_exits(sig, fb, expiry_bars, touch_l, touch_s, lab_l, lab_s, extra_bar_cols=extra)
     return f.filter(F.col("outcome") == "filled").select(
         *[c for c in sig.columns], F.col("exit_ts").alias("fill_ts"))
 
 
 def band_trade_outcomes(spark: SparkSession, base: str, max_hold: int = 96) -> DataFrame:
-    """The three band presets: signals, limit fills with expiry, EMA-touch or stop exits, non-overlap, profit."""
+    """The three band presets: signals, limit fills with expiry, EMA-touch or stop exits, non-overlap, profit.
+
+    The 5m preset's limit has no expiry of its own and gets 6 hours, like the
+    15m one; the 1h preset's limit expires after 4 hours, or at the first EMA9
+    touch when volume was sustained at the signal.
+    """
     b = bars(spark, base, ["5m", "15m", "1h"])
     parts = []
     presets = [
@@ -141,7 +159,12 @@ def band_trade_outcomes(spark: SparkSession, base: str, max_hold: int = 96) -> D
                          (F.col("stop") if with_stop else F.lit(None).cast("double")).alias("stop"))
         exp_bars = max(1, timeframe_seconds(expiry) // timeframe_seconds(tf))
         eb = I.emas(bt, (span,))
-        fills = _limit_fills(sig, eb, exp_bars)
+        cancel = None
+        if rule == "band_1h":
+            flags = G.volume_regime(bt).select("symbol", "timeframe", bar_end("ts").alias("signal_ts"), "sustained")
+            sig = sig.join(flags, ["symbol", "timeframe", "signal_ts"], "left")
+            cancel = f"ema{span}"
+        fills = _limit_fills(sig, eb, exp_bars, cancel)
         e, bc = F.col(f"ema{span}"), F.col("bar_close")
         ema_l, ema_s = bc >= e, bc <= e
         stop_l, stop_s = bc <= F.col("stop"), bc >= F.col("stop")

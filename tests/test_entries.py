@@ -89,3 +89,24 @@ def test_corridor_levels(spark):
     assert got.loc["AAAUSDT", "buy_allowed"] and got.loc["AAAUSDT", "buy_now"]
     assert list(got.loc["AAAUSDT", "sell_levels"]) == [109.0, 108.0, 107.0, 106.0, 105.0]
     assert not got.loc["BBBUSDT", "buy_allowed"]
+
+
+def test_limit_cancelled_at_ema_touch_only_under_sustained_volume(spark):
+    from barwise.plans.preset_jobs import _limit_fills
+    # Bars made up for the test: the close reaches the EMA at 03:00, the low reaches the limit at 05:00.
+    ts = pd.date_range("2024-05-01", periods=8, freq="h")
+    bars = pd.DataFrame({"symbol": "AAAUSDT", "timeframe": "1h", "ts": ts,
+                         "open": 100.0, "high": 101.0, "low": [99.0] * 5 + [94.0, 99.0, 99.0],
+                         "close": 100.0, "volume": 1.0, "ema9": [105.0] * 3 + [99.5] + [105.0] * 4})
+    b = spark.createDataFrame(bars, "symbol string, timeframe string, ts timestamp, open double, high double, "
+                                    "low double, close double, volume double, ema9 double")
+    ddl = "symbol string, timeframe string, signal_ts timestamp, side string, price double, sustained boolean"
+
+    def fills(sustained: bool):
+        sig = pd.DataFrame({"symbol": ["AAAUSDT"], "timeframe": ["1h"], "signal_ts": [ts[1]], "side": ["long"],
+                            "price": [95.0], "sustained": [sustained]})
+        return _limit_fills(spark.createDataFrame(sig, ddl), b, 6, "ema9").toPandas()
+
+    assert len(fills(True)) == 0
+    got = fills(False)
+    assert len(got) == 1 and pd.Timestamp(got["fill_ts"].iloc[0]) == ts[5] + pd.Timedelta(hours=1)
