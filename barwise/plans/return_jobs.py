@@ -110,3 +110,30 @@ SELECT symbol, timeframe, bars, growth, growth * 100 - 100 AS total_pct,
        CASE WHEN years > 0 THEN pow(growth, 1 / years) - 1 END AS annualised FROM g"""
 
 
+
+
+def walk_forward(b: DataFrame, ks=None, test_fraction: float = 0.3) -> DataFrame:
+    """Choose the best (k, side) per symbol on the earlier bars of each series and score it on the later ones.
+
+    The last ``ceil(test_fraction * n)`` bars of a series are held out; ratios on
+    them use the previous bar's range even across the split, as a live rule would.
+    """
+    from barwise.operators.features import with_split
+    ks = ks if ks is not None else R.k_grid(1, 9)
+    x = with_split(b, F.lit(True), test_fraction)
+    best = R.best_params(R.k_sweep(x.filter(~F.col("is_test")), ks), "symbol").select(
+        "symbol", F.col("k").alias("best_k"), F.col("side").alias("best_side"),
+        F.col("growth").alias("train_growth"))
+    y = R.with_prev_range(x).join(best, "symbol")
+    kc = F.col("best_k")
+    ratio = F.when(F.col("best_side") == "long", R.ratio_expr(kc, "long")).otherwise(R.ratio_expr(kc, "short"))
+    held = y.filter(F.col("is_test")).withColumn("ratio", ratio)
+    return held.groupBy("symbol", "timeframe", "best_k", "best_side", "train_growth").agg(
+        F.count("*").alias("test_bars"), F.product("ratio").alias("test_growth"))
+
+
+def k_walk_forward(spark: SparkSession, base: str, timeframe: str = "4h", test_fraction: float = 0.3) -> DataFrame:
+    """Out-of-sample check of the breakout coefficient: chosen on the first 70% of each series, scored on the rest."""
+    out = walk_forward(bars(spark, base, [timeframe]), R.k_grid(1, 9), test_fraction)
+    return out.select("symbol", "timeframe", F.col("best_k").alias("k"), F.col("best_side").alias("side"),
+                      "train_growth", "test_growth", "test_bars")
