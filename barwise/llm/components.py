@@ -12,10 +12,10 @@ def _signature(links: DataFrame) -> tuple:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Smallest reachable node for every linked node.
+    """Smallest node that each linked node reaches.
 
-    ``links`` has long columns ``a`` and ``b``. Returns ``node`` and ``component``; nodes without a link to
-    another node are absent. Each pass hangs neighbours below their smallest node, first the larger ones, then
+    ``links`` has long columns ``a`` and ``b``. Returns ``node`` and ``component`` for every node that
+    reaches a smaller one. Each pass hangs neighbours below their smallest node, first the larger ones, then
     the smaller ones, until every component is one star. Links stay in Spark; the minimum per node is combined
     before the shuffle, and only a count and a checksum reach the driver.
     """

@@ -12,7 +12,7 @@ from pyspark.sql.functions import pandas_udf
 from barwise.llm.words import encoded, window_hashes, word_hashes
 
 SEED_WORDS = 4
-SEEDS = 16
+COMMON = 4
 PIECE_WORDS = 64
 MIN_SCORE = 0.6
 SLOTS = 1 << 20
@@ -79,8 +79,12 @@ def _document_seeds(data: bytes, slots: np.ndarray) -> tuple[np.ndarray, np.ndar
     return places, hashes[places].view(np.int64)
 
 
-def rare_seeds(docs: DataFrame, pieces: DataFrame, keep: int = SEEDS) -> DataFrame:
-    """The ``keep`` word sequences of each piece that the fewest documents hold: ``item_id``, ``piece``, ``seed``."""
+def rare_seeds(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Word sequences to look for: ``item_id``, ``piece``, ``seed``.
+
+    Left out are stock phrases, those in over ``COMMON`` times as many documents as the piece's median sequence (and
+    ten more). The measure is the piece's own, so an item that has leaked into many documents keeps its seeds.
+    """
     seeds = pieces.select("item_id", "piece", F.explode("seeds").alias("seed"))
     slots = docs.sparkSession.sparkContext.broadcast(_slots(seeds))
 
@@ -91,9 +95,9 @@ def rare_seeds(docs: DataFrame, pieces: DataFrame, keep: int = SEEDS) -> DataFra
             yield pd.DataFrame({"seen": seen, "n": n})
 
     frequency = docs.select("text").mapInPandas(counts, "seen long, n long").groupBy("seen").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("item_id", "piece").orderBy(F.coalesce("n", F.lit(0)), "seed"))
-    return seeds.join(frequency, F.col("seed") == F.col("seen"), "left").withColumn("rank", rank).where(
-        F.col("rank") <= keep).select("item_id", "piece", "seed")
+    counted = seeds.join(frequency, F.col("seed") == F.col("seen"), "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    usual = F.median("n").over(Window.partitionBy("item_id", "piece"))
+    return counted.withColumn("usual", usual).where(F.col("n") <= COMMON * F.col("usual") + 10).select("item_id", "piece", "seed")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:

@@ -7,10 +7,13 @@ what one task wrote, named by its first document.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,6 +29,7 @@ BLOCK_SCHEMA = ("run_id long, run_tie long, block_start long, bits int, doc_ids
 # The characters that Unicode calls white space.
 _SPACE = "".join(map(chr, (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
                            0x205F, 0x3000)))
+_UNUSUAL = re.compile(f"[\0{_SPACE.replace(' ', '').replace(chr(10), '')}]")
 _LONG_GAP = re.compile(rf"[{_SPACE}]{{3}}|[{_SPACE}]{{2}}\Z|\0")
 _GAP_AND_WORD = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
@@ -59,11 +63,19 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return (words[(at >> 3) - first] >> (at & 7).astype(np.uint32)) & np.uint32((1 << bits) - 1)
 
 
+def _byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies write bytes: visible Latin-1 characters as themselves, the others from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = (byte for byte in range(256) if byte not in visible)
+    return {byte: byte for byte in visible} | {byte: 256 + i for i, byte in enumerate(hidden)}
+
+
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer, keeping the ids of pieces it has met.
 
     Such a tokenizer never joins characters across the start of white space that follows a word, so texts are
-    cut there and each distinct piece is encoded once.
+    cut there and each distinct piece is encoded once. A piece that is one word, perhaps with a full stop or comma
+    behind it, needs no search for token borders and goes to the tokenizer's model directly.
     """
 
     def __init__(self, definition: str, end_id: int | None):
@@ -71,24 +83,49 @@ class TextEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.end = np.array([] if end_id is None else [end_id], "<u4").tobytes()
-        self.memo = Memo(lambda piece: self._ids([piece])[0], limit=1_000_000)
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        self.end = b"" if end_id is None else array("I", [end_id]).tobytes()
+        self.memo = Memo(self._ids, limit=2_000_000)
+        splitting = json.loads(definition)
+        self.special = [token["content"] for token in splitting["added_tokens"]]
+        self.plain = (splitting["normalizer"] is None and splitting["model"]["type"] == "BPE"
+                      and splitting["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True,
+                                                         "use_regex": True})
+        self.letters = _byte_letters()
+
+    def _ids(self, piece: str) -> bytes:
+        core = piece.rstrip(".,")
+        if self.plain and core[core[:1] == " ":].isalpha() and len(piece) - len(core) <= 1:
+            written = core.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters)
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(written)]).tobytes()
+            return ids + self.memo[piece[len(core):]] if len(core) < len(piece) else ids
+        if self.plain and piece[:1] == "\n" and piece[1:2].isalpha():
+            return self.memo["\n"] + self.memo[piece[1:]]
+        return array("I", self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids).tobytes()
 
     @staticmethod
     def pieces(text: str) -> list[str]:
-        if _LONG_GAP.search(text):
+        marked = text.replace(" ", "\0 ").replace("\n", "\0\n")
+        if ("\0 \0" in marked or "\0\n\0" in marked or _UNUSUAL.search(text)) and _LONG_GAP.search(text):
             return _GAP_AND_WORD.findall(text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        return marked.split("\0")
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text (null: empty) and the end id."""
-        ids = b"".join(map(self.memo.__getitem__, self.pieces(text))) if isinstance(text, str) else b""
+        if not isinstance(text, str):
+            ids = b""
+        elif any(token in text for token in self.special):
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        else:
+            ids = b"".join(map(self.memo.__getitem__, self.pieces(text)))
         return np.frombuffer(ids + self.end, "<u4")
 
 
+@lru_cache(maxsize=1)
+def text_encoder(definition: str, end_id: int | None) -> TextEncoder:
+    """The encoder of this Python process, so that the tasks it runs share what it has met."""
+    return TextEncoder(definition, end_id)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = 2,
                  block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode ``doc_id`` and ``text`` of all rows and write them in ascending doc_id order, null first.
@@ -100,7 +137,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int |
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(definition.value, end_id)
+        encoder = text_encoder(definition.value, end_id)
         bits = bits_for(encoder.tokenizer.get_vocab_size())
         run, start, ids, texts = None, 0, [], []
 
