@@ -15,7 +15,7 @@ SEED_WORDS = 4
 COMMON = 4
 PIECE_WORDS = 64
 MIN_SCORE = 0.6
-SLOTS = 1 << 20
+SLOTS = 1 << 23
 
 _MARGIN = PIECE_WORDS + PIECE_WORDS // 4
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
@@ -65,7 +65,7 @@ def item_pieces(items: DataFrame) -> DataFrame:
 
 
 def _slots(seeds: DataFrame) -> np.ndarray:
-    """Which of a fixed number of slots the hashes in column ``seed`` fall into: 1 MB however many there are."""
+    """Which of a fixed number of slots the hashes in column ``seed`` fall into: 8 MB however many there are."""
     slots = np.zeros(SLOTS, bool)
     used = seeds.select(F.pmod("seed", F.lit(SLOTS)).cast("int").alias("slot")).distinct().toPandas()["slot"]
     slots[used.to_numpy(dtype=np.int64)] = True
