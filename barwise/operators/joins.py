@@ -67,22 +67,11 @@ def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, by
                       *[m[v].alias(prefix + v) for v in values])
 
 
-MAX_BROADCAST_ROWS = 100_000
-
-
 def interval_lookup(left: DataFrame, dim: DataFrame, ts: str, start: str, end: str,
-                    values: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Attach the row of a dimension whose [start, end) holds ``ts``.
-
-    The dimension's rows are counted first: up to ``max_broadcast_rows`` (a
-    parameter history has tens) it is broadcast and tested by range; above
-    that the lookup runs as an as-of join on ``start`` followed by the end
-    test, which shuffles instead of copying the dimension to every task.
-    """
-    d = dim.select(F.col(start).alias("__s"), F.col(end).alias("__e"), *values)
-    if d.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        cond = (F.col(ts) >= F.col("__s")) & (F.col("__e").isNull() | (F.col(ts) < F.col("__e")))
-        return left.join(F.broadcast(d), cond, "left").drop("__s", "__e")
-    joined = asof_join(left, d, left_on=ts, right_on="__s", values=["__e", *values], prefix="__v_")
+                    values: Sequence[str], tie: str | None = None) -> DataFrame:
+    """Attach the row of a dimension whose [start, end) holds ``ts``; of rows with equal ``start`` the larger ``tie``."""
+    keys = [F.col(start).alias("__s"), F.col(end).alias("__e"), *([F.col(tie).alias("__id")] if tie else [])]
+    joined = asof_join(left, dim.select(*keys, *values), left_on=ts, right_on="__s", tie="__id" if tie else None,
+                       values=["__e", *values], prefix="__v_")
     inside = F.col("__v___e").isNull() | (F.col(ts) < F.col("__v___e"))
     return joined.select(*left.columns, *[F.when(inside, F.col(f"__v_{v}")).alias(v) for v in values])

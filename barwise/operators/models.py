@@ -30,9 +30,13 @@ DEFAULT_SEED = 7
 
 def standardised_features(df: DataFrame, cols: Sequence[str], train: Column,
                           keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add ``z_<c>`` per feature with train-row statistics of the series; a flat feature becomes 0."""
+    """Add ``z_<c>`` per feature with train-row statistics of the series.
+
+    A flat feature becomes 0, and so do all features of a series without train rows, which keeps its test rows.
+    """
     x = train_stats(df, cols, train, keys)
-    x = x.withColumns({f"z_{c}": zscore(c, zero_when_flat=True) for c in cols})
+    x = x.withColumns({f"z_{c}": F.when(F.col(c).isNotNull(), F.coalesce(zscore(c, zero_when_flat=True), F.lit(0.0)))
+                       for c in cols})
     return x.drop(*[f"mean_{c}" for c in cols if c != "close"], *[f"sd_{c}" for c in cols if c != "close"])
 
 

@@ -26,6 +26,7 @@ from barwise.functions.time import bar_end, bucket_start
 from barwise.operators import windows as W
 from barwise.operators.joins import asof_join
 from barwise.schema import SERIES
+from barwise.session import materialize
 
 
 def tick_summaries(ticks: DataFrame, seconds: int) -> DataFrame:
@@ -131,11 +132,11 @@ def _floor_to(x: Column, places: Column, max_places: int = 12) -> Column:
 def size_positions(signals: DataFrame, leverage: float = 4.0, multiple: float | None = None) -> DataFrame:
     """Quantities in three sizing modes from ``available`` and ``quantity_precision`` columns."""
     multiple = leverage - 0.2 if multiple is None else multiple
-    dec = "decimal(38,18)"
+    dec = "decimal(18,8)"  # leaves the quotient 15 decimal places
     avail, price = F.col("available").cast(dec), F.col("price").cast(dec)
     per_unit = F.try_divide(avail, price)
     rounded = F.bround(per_unit, 3)
-    lev = F.try_divide(avail * F.lit(leverage).cast(dec), price)
+    lev = F.try_divide(avail * F.lit(leverage).cast("decimal(6,2)"), price)
     return signals.withColumns({
         "qty_round": rounded.cast("double") * multiple,
         "qty_floor": _floor_to(lev, F.col("quantity_precision")).cast("double"),
@@ -143,33 +144,54 @@ def size_positions(signals: DataFrame, leverage: float = 4.0, multiple: float |
     })
 
 
-def bar_exits(signals: DataFrame, bars: DataFrame, max_hold: int, exit_long: Column, exit_short: Column,
+FIRST_SEARCH_BARS = 96
+
+
+def bar_exits(signals: DataFrame, bars: DataFrame, max_hold: int | None, exit_long: Column, exit_short: Column,
               label_long: Column, label_short: Column, extra_bar_cols: Sequence[str] = ()) -> DataFrame:
     """First of the next ``max_hold`` bars of the same series that meets an exit condition.
 
     Candidate bars are those starting at or after ``signal_ts``; the signal is
-    expanded into its ``max_hold`` row numbers and equi-joined on them, so the
-    work per signal is bounded by the holding limit.
+    expanded into row numbers and equi-joined on them. With ``max_hold`` None
+    the search goes on to the end of the series, in stretches that double in
+    length and hold only trades still open. Trades are told apart by all their
+    columns, so several may share a signal.
     """
     numbered = bars.withColumn("__rn", F.row_number().over(W.series_window())).withColumn("__end", bar_end("ts"))
     first = numbered.select(*SERIES, F.col("__end").alias("signal_ts"), (F.col("__rn") + 1).alias("__r0"))
-    s = signals.join(first, [*SERIES, "signal_ts"], "left")
-    s = s.withColumn("__off", F.explode(F.sequence(F.lit(0), F.lit(max_hold - 1))))
-    s = s.withColumn("__rn", F.col("__r0") + F.col("__off"))
-    cand = s.join(numbered.select(*SERIES, "__rn", "__end", "close", *extra_bar_cols).withColumnRenamed(
-        "close", "bar_close"), [*SERIES, "__rn"])
+    numbered = numbered.select(*SERIES, "__rn", "__end", "close", *extra_bar_cols).withColumnRenamed("close", "bar_close")
     long = F.col("side") == "long"
     hit = F.when(long, exit_long).otherwise(exit_short)
     label = F.when(long, label_long).otherwise(label_short)
-    cand = cand.filter(F.coalesce(hit, F.lit(False)))
-    key = [*SERIES, "signal_ts", "side"]
-    g = cand.groupBy(*key).agg(F.min(F.struct("__off", "__end", "bar_close", label.alias("outcome"))).alias("m"))
-    out = signals.join(g, key, "left")
+    signals = signals.withColumn("__trade", F.xxhash64(*signals.columns))
+    key = [*SERIES, "signal_ts", "side", "__trade"]
+
+    def exits(trades: DataFrame, start: int, stop: int) -> DataFrame:
+        cand = trades.withColumn("__off", F.explode(F.sequence(F.lit(start), F.lit(stop - 1)))).withColumn(
+            "__rn", F.col("__r0") + F.col("__off")).join(numbered, [*SERIES, "__rn"])
+        return cand.filter(F.coalesce(hit, F.lit(False))).groupBy(*key).agg(
+            F.min(F.struct("__off", "__end", "bar_close", label.alias("outcome"))).alias("m"))
+
+    pending = signals.join(first, [*SERIES, "signal_ts"], "left").distinct()
+    if max_hold is not None:
+        found = exits(pending, 0, max_hold)
+    else:
+        longest = numbered.agg(F.coalesce(F.max("__rn"), F.lit(0))).first()[0]
+        start, stop = 0, FIRST_SEARCH_BARS
+        pending = materialize(pending)
+        found = materialize(exits(pending, start, stop))
+        while stop < longest:
+            pending = materialize(pending.join(found, key, "left_anti").filter(F.col("__r0") + stop <= longest))
+            if pending.isEmpty():
+                break
+            start, stop = stop, 2 * stop
+            found = found.unionByName(materialize(exits(pending, start, stop)))
+    out = signals.join(found, key, "left")
     return out.withColumns({
         "outcome": F.coalesce(F.col("m.outcome"), F.lit("open")),
         "exit_ts": F.col("m.__end"), "exit_price": F.col("m.bar_close"),
         "bars_held": (F.col("m.__off") + 1).cast("int"),
-    }).drop("m")
+    }).drop("m", "__trade")
 
 
 NON_OVERLAP_SCHEMA = T.StructType([

@@ -16,7 +16,6 @@ from barwise.plans.common import bars
 from barwise.schema import BAR_KEY, SERIES
 from barwise.session import scratch_path
 
-DIRECTION_TIMEFRAMES = ("5m", "15m", "1h", "4h", "6h", "1d")
 GATE_TIMEFRAMES = ("1h", "2h", "4h", "6h", "8h", "1d")
 
 
@@ -65,16 +64,18 @@ def _accuracy_table(spark: SparkSession, scored: DataFrame, path: str) -> DataFr
     return spark.read.parquet(path)
 
 
-def direction_model(spark: SparkSession, base: str, timeframes: Sequence[str] = DIRECTION_TIMEFRAMES,
+def direction_model(spark: SparkSession, base: str, timeframes: Sequence[str] | None = None,
                     model_dir: str | None = None, trees: int = MD.DEFAULT_TREES, depth: int = MD.DEFAULT_DEPTH,
                     seed: int = MD.DEFAULT_SEED) -> DataFrame:
-    """Pooled per-timeframe forests for the next-bar down move; scores every test row.
+    """Pooled per-timeframe forests for the next-bar down move, for all timeframes by default; scores every test row.
 
     Models are saved under ``model_dir/<timeframe>``; test accuracy per
     timeframe is written to ``model_dir/accuracy``.
     """
     model_dir = model_dir or scratch_path(spark, "direction_models")
     table = prepared_direction_table(spark, bars(spark, base, timeframes), os.path.join(model_dir, "prepared"))
+    if timeframes is None:
+        timeframes = sorted(row["timeframe"] for row in table.select("timeframe").distinct().collect())
     models = MD.train_direction_models(table, timeframes, model_dir, FT.FULL_FEATURES, trees, depth, seed)
     parts = []
     for tf, model in models.items():
@@ -172,7 +173,8 @@ def train_and_gate(spark: SparkSession, base: str, model_dir: str | None = None,
     written under ``model_dir``.
     """
     model_dir = model_dir or scratch_path(spark, "gate_models")
-    table = prepared_direction_table(spark, gate_bars(spark, base), os.path.join(model_dir, "prepared"))
+    loaded = gate_bars(spark, base)
+    table = prepared_direction_table(spark, loaded, os.path.join(model_dir, "prepared"))
     models = MD.train_direction_models(table, GATE_TIMEFRAMES, model_dir, FT.FULL_FEATURES, trees, depth, seed)
     prepared = table
     newest, tests = [], []
@@ -186,7 +188,7 @@ def train_and_gate(spark: SparkSession, base: str, model_dir: str | None = None,
         for t in tests[1:]:
             acc = acc.unionByName(t)
         _accuracy_table(spark, acc, os.path.join(model_dir, "accuracy"))
-    symbols = prepared.select("symbol").distinct()
+    symbols = loaded.select("symbol").distinct()
     if newest:
         p = newest[0]
         for n in newest[1:]:

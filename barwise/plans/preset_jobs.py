@@ -82,7 +82,7 @@ def breakout_trade_table(spark: SparkSession, base: str, account: str | None = N
     size from the account's cash and the parameters in force, and signed profit; written as a trade table."""
     ent, fine = breakout_entries(spark, base)
     hist = M.param_history(table(spark, base, "strategy_params", STRATEGY_PARAM_SCHEMA))
-    ent = interval_lookup(ent, hist, "signal_ts", "effective_ts", "valid_to", ["k", "leverage", "profit_divisor"])
+    ent = interval_lookup(ent, hist, "signal_ts", "effective_ts", "valid_to", ["k", "leverage", "profit_divisor"], tie="param_id")
     ent = ent.withColumn("profit_divisor", F.coalesce(F.col("profit_divisor").cast("double"), F.lit(150.0)))
     long = F.col("side") == "long"
     ent = ent.withColumn("target", F.when(long, F.col("bound") * (1 + 1 / F.col("profit_divisor")))
@@ -137,7 +137,7 @@ def _limit_fills(sig: DataFrame, b: DataFrame, expiry_bars: int, cancel_ema: str
         *[c for c in sig.columns], F.col("exit_ts").alias("fill_ts"))
 
 
-def band_trade_outcomes(spark: SparkSession, base: str, max_hold: int = 96) -> DataFrame:
+def band_trade_outcomes(spark: SparkSession, base: str, max_hold: int | None = None) -> DataFrame:
     """The three band presets: signals, limit fills with expiry, EMA-touch or stop exits, non-overlap, profit.
 
     The 5m preset's limit has no expiry of its own and gets 6 hours, like the
@@ -182,7 +182,7 @@ def band_trade_outcomes(spark: SparkSession, base: str, max_hold: int = 96) -> D
                       "outcome", "exit_ts", "exit_price", (_sign() * move / F.col("entry_price") * 100).alias("pnl_pct"))
 
 
-def ha_trade_outcomes(spark: SparkSession, base: str, timeframe: str = "5m", max_hold: int = 96) -> DataFrame:
+def ha_trade_outcomes(spark: SparkSession, base: str, timeframe: str = "5m", max_hold: int | None = None) -> DataFrame:
     """Heikin-Ashi pullback entries at the close, moving EMA18 stop, twice-risk target; one position per symbol."""
     b = bars(spark, base, [timeframe])
     sig = G.ha_pullback(b).select("symbol", "timeframe", "signal_ts", "side", "price", "stop")

@@ -35,7 +35,7 @@ def signals_with_params(spark: SparkSession, base: str) -> DataFrame:
     sig = all_rule_signals(bars(spark, base, ["5m", "15m", "1h", "6h"]))
     hist = M.param_history(table(spark, base, "strategy_params", STRATEGY_PARAM_SCHEMA))
     out = interval_lookup(sig, hist, "signal_ts", "effective_ts", "valid_to",
-                          ["param_id", "k", "leverage", "profit_divisor"])
+                          ["param_id", "k", "leverage", "profit_divisor"], tie="param_id")
     return out.select(*SIGNAL_KEY, "price", "param_id", "k", "leverage", "profit_divisor")
 
 

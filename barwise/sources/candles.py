@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.schema import BAR_COLUMNS, CANDLE_SCHEMA, SERIES
+from barwise.sources.sinks import read_partitioned
 
 
 def finite(col: str) -> Column:
@@ -94,5 +95,6 @@ def run_load_candles(spark: SparkSession, candles_path: str, bars_path: str,
     """Batch job: validate, quarantine, de-duplicate and write the bar table; returns the written bars."""
     raw = read_candles(spark, candles_path)
     quarantined(raw).write.mode("overwrite").parquet(quarantine_path)
-    write_bar_table(clean_bars(raw), bars_path)
-    return spark.read.parquet(bars_path).select(*BAR_COLUMNS)
+    bars = clean_bars(raw)
+    write_bar_table(bars, bars_path)
+    return read_partitioned(spark, bars_path, bars.select("timeframe").schema).select(*BAR_COLUMNS)

@@ -78,7 +78,8 @@ def merge_order_parts(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def order_state_from_parts(parts: DataFrame) -> DataFrame:
-    fields = [F.coalesce(F.col(f"new.{c}"), F.col(f"cur.{c}")).alias(c) for c in ORDER_FIELDS]
+    fields = [F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(f"cur.{c}")).alias(c)
+              for c in ORDER_FIELDS]
     return parts.select(
         "order_id", *fields, F.col("new.event_ts").alias("placed_at"), F.col("cur.status").alias("status"),
         F.col("cur.filled_qty").alias("filled_qty"), F.col("cur.event_ts").alias("updated_at"),

@@ -1,4 +1,4 @@
-"""Interval lookup gives the same rows whether the dimension is broadcast or joined as-of."""
+"""The lookup of the parameter row in force at a time."""
 
 from __future__ import annotations
 
@@ -7,15 +7,13 @@ import pandas as pd
 from barwise.operators.joins import interval_lookup
 
 
-def test_interval_lookup_paths_agree(spark):
+def test_interval_lookup_takes_the_row_in_force(spark):
     times = ["2024-01-01 00:00:00", "2024-01-02 00:00:00", "2024-01-03 12:00:00", "2024-01-05 00:00:00",
              "2023-12-01 00:00:00", "2024-01-02 00:00:00"]
     left = spark.createDataFrame(pd.DataFrame({"id": range(6), "t": pd.to_datetime(times)}), "id long, t timestamp")
     dim = spark.createDataFrame(pd.DataFrame({
-        "s": pd.to_datetime(["2024-01-01", "2024-01-02", "2024-01-04"]),
-        "e": pd.to_datetime(["2024-01-02", "2024-01-03", None]), "v": [1.0, 2.0, 3.0]}),
-        "s timestamp, e timestamp, v double")
-    a = interval_lookup(left, dim, "t", "s", "e", ["v"]).orderBy("id").toPandas()
-    b = interval_lookup(left, dim, "t", "s", "e", ["v"], max_broadcast_rows=1).orderBy("id").toPandas()
-    assert a.fillna(-1.0).equals(b.fillna(-1.0))
-    assert list(a["v"].fillna(-1.0)) == [1.0, 2.0, -1.0, 3.0, -1.0, 2.0]
+        "s": pd.to_datetime(["2024-01-01", "2024-01-02", "2024-01-02", "2024-01-04"]),
+        "e": pd.to_datetime(["2024-01-02", "2024-01-02", "2024-01-03", None]), "i": [1, 2, 3, 4], "v": [1.0, 9.0, 2.0, 3.0]}),
+        "s timestamp, e timestamp, i long, v double")
+    got = interval_lookup(left, dim, "t", "s", "e", ["v"], tie="i").orderBy("id").toPandas()
+    assert list(got["v"].fillna(-1.0)) == [1.0, 2.0, -1.0, 3.0, -1.0, 2.0]
