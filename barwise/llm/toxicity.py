@@ -24,6 +24,7 @@ MARKERS = 5_000
 MIN_TEXTS = 4
 MIN_SHARE = 0.01
 MIN_CHANCE = 0.7
+CLOSE = 2
 
 # Signs that stand for letters in disguised words.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -107,8 +108,7 @@ def learn_markers(docs: DataFrame, labels: DataFrame, model: np.ndarray, limit:
 
     Learns from at most ``limit`` labelled texts of each kind. Copies and most near copies count once, as they share
     the smallest hash of their phrases; else every word of a much copied text would look like a marker. A mark must
-    occur in ``MIN_SHARE`` of the toxic texts, and in ``MIN_TEXTS``. Of these only marks are kept that explain toxic
-    texts which stronger ones leave unexplained. The chance assumes the share of toxic texts that the labels show.
+    occur in ``MIN_SHARE`` of the toxic texts, and in ``MIN_TEXTS``; ``explaining_marks`` chooses among them. The chance assumes the share of toxic texts that the labels show.
     """
     table = model.tolist()
 
@@ -151,8 +151,22 @@ def learn_markers(docs: DataFrame, labels: DataFrame, model: np.ndarray, limit:
 
 
 def explaining_marks(texts: list[set[str]], chances: dict[str, float], least: float) -> dict[str, float]:
-    """Marks chosen one by one, each the one that explains the most texts left, as long as it explains ``least``."""
-    kept = {}
+    """Marks that occur in ``texts``, the toxic ones, for their own sake and not by way of other words beside them.
+
+    Marks within a factor ``CLOSE`` of the most frequent and the surest are kept outright, even if they mostly occur
+    together; a stem only if ``least`` texts have it without a longer kept mark. Of the others, each next one is that
+    which explains the most texts left, as long as it explains ``least``.
+    """
+    kept: dict[str, float] = {}
+    found = Counter(mark for marks in texts for mark in marks)
+    often = max(found.values(), default=0) / CLOSE
+    doubt = (1 - max(map(chances.get, found), default=0.0)) * CLOSE
+    strong = [mark for mark in found if found[mark] >= often and 1 - chances[mark] <= doubt]
+    for mark in sorted(strong, key=lambda mark: (-len(mark), mark)):
+        longer = {other for other in kept if other.startswith(mark)}
+        if sum(mark in marks and marks.isdisjoint(longer) for marks in texts) >= least:
+            kept[mark] = chances[mark]
+    texts = [marks for marks in texts if marks.isdisjoint(kept)]
     while texts:
         found = Counter(mark for marks in texts for mark in marks)
         mark = max(found, key=lambda mark: (found[mark] * chances[mark], mark), default=None)

@@ -143,3 +143,11 @@ def test_running_total_over_many_partitions(spark):
     rows = spark.range(2000).selectExpr("id", "(id * 7919) % 2000 as place", "id % 5 as n")
     got = mixing.running_total(rows, ["place"], "n", "total").orderBy("place").toPandas()
     assert (got["total"].to_numpy() == np.cumsum(got["n"].to_numpy())).all()
+
+
+def test_frequent_toxic_words_are_all_kept_though_they_occur_together():
+    # Word marks made up for the test: two insults side by side, a stem of one of them, a rare insult and a bystander.
+    texts = [{"fool.", "foo", "clot."}] * 9 + [{"fool.", "foo"}, {"clot."}] + [{"dolt."}] * 3 + [{"fool.", "foo", "near."}] * 3
+    chances = {"fool.": 0.99, "clot.": 0.985, "foo": 0.985, "dolt.": 0.9, "near.": 0.9}
+    assert toxicity.explaining_marks(texts, chances, 3) == {"fool.": 0.99, "clot.": 0.985, "dolt.": 0.9}
+    assert toxicity.explaining_marks([], chances, 3) == {} == toxicity.explaining_marks([set()], chances, 3)
