@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from barwise.functions.time import session_end, tf_seconds_col
 from barwise.operators.forecasts import Z95, auto_ar
+from barwise.operators.joins import asof_join
+from barwise.operators.windows import series_window
+from barwise.schema import SERIES
 
 SIGNAL_ID = ["symbol", "signal_ts", "side"]
 
@@ -55,15 +58,17 @@ def _fit_fn(min_bars: int, z: float):
 
 def forecasts_at(signals: DataFrame, bars: DataFrame, tf_col: str = "forecast_tf", lookback: int = 200,
                  min_bars: int = 10, z: float = Z95) -> DataFrame:
-    """Next-close forecast with interval per signal, from the ``lookback`` bars of ``tf_col`` before ``signal_ts``."""
-    secs = tf_seconds_col(F.col(tf_col))
-    s = signals.select(*SIGNAL_ID, F.col(tf_col).alias("timeframe"), secs.alias("__secs"))
-    start = F.timestamp_seconds(F.unix_seconds("signal_ts") - F.col("__secs") * lookback)
-    last = F.timestamp_seconds(F.unix_seconds("signal_ts") - F.col("__secs"))
-    s = s.select(*SIGNAL_ID, "timeframe", expand_steps(start, last, F.col("__secs"), "__t"))
-    s = s.withColumn("bar_ts", F.timestamp_seconds("__t")).drop("__t")
-    hist = s.join(bars.select("symbol", "timeframe", F.col("ts").alias("bar_ts"), "close"),
-                  ["symbol", "timeframe", "bar_ts"])
+    """Next-close forecast with interval per signal, from the last ``lookback`` bars of ``tf_col`` closed at ``signal_ts``.
+
+    Bars are counted, not hours: a gap in the series reaches further back and does not shorten the history.
+    """
+    numbered = bars.select("symbol", "timeframe", F.col("ts").alias("bar_ts"), "close",
+                           F.row_number().over(series_window()).alias("__rn"))
+    last = F.timestamp_seconds(F.unix_seconds("signal_ts") - tf_seconds_col(F.col(tf_col)))
+    s = signals.select(*SIGNAL_ID, F.col(tf_col).alias("timeframe"), last.alias("__last"))
+    s = asof_join(s, numbered, left_on="__last", right_on="bar_ts", by=SERIES, values=["__rn"]).filter("__rn IS NOT NULL")
+    s = s.select(*SIGNAL_ID, "timeframe", F.explode(F.sequence(F.greatest(F.col("__rn") - lookback + 1, F.lit(1)), "__rn")).alias("__rn"))
+    hist = s.join(numbered, [*SERIES, "__rn"])
     return hist.groupBy(*SIGNAL_ID).applyInPandas(_fit_fn(min_bars, z), FORECAST_SCHEMA)
 
 

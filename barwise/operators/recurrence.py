@@ -131,6 +131,8 @@ def ema_columns(df: DataFrame, specs: Mapping[str, tuple[str, float]], keys: Seq
         m = F.col(f"__m_{o}").cast("double")
         if r > 0:
             val = F.lit(a) * F.pow(F.lit(r), m) * F.col(f"__s_{o}") + F.pow(F.lit(r), m) * F.col(f"__c_{o}")
+            # The seed is its own average, to the last digit: averages of different spans start equal.
+            val = F.when((m == 1) & (F.col(src) == F.col(f"__c_{o}")), F.col(src).cast("double")).otherwise(val)
         else:
             val = F.col(src).cast("double")
         outs[o] = F.when(F.col(src).isNotNull() & (m > 0), val)

@@ -194,6 +194,27 @@ def bar_exits(signals: DataFrame, bars: DataFrame, max_hold: int | None, exit_lo
     }).drop("m", "__trade")
 
 
+def largest_fall(trades: DataFrame, keys: Sequence[str], value: str = "pnl_cash", ts: str = "exit_ts",
+                 tie: str = "order_id") -> DataFrame:
+    """Largest drop of the running total of ``value``, from 0, below its highest earlier level: ``keys, max_fall``.
+
+    Totals run within days first; a day is then known by its sum, peak, low and own fall, and only those
+    run over the whole history, so a key with very many trades is not one task's work. NULL values count as 0.
+    """
+    day = [*keys, "__day"]
+    running = Window.partitionBy(*day).orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, 0)
+    x = trades.select(*keys, ts, tie, F.coalesce(F.col(value), F.lit(0.0)).alias("__v"), F.to_date(ts).alias("__day"))
+    x = x.withColumn("__run", F.sum("__v").over(running))
+    x = x.withColumn("__peak", F.greatest(F.max("__run").over(running), F.lit(0.0)))
+    days = x.groupBy(*day).agg(F.sum("__v").alias("__sum"), F.max("__peak").alias("__peak"), F.min("__run").alias("__low"),
+                               F.max(F.col("__peak") - F.col("__run")).alias("__fall"))
+    before = Window.partitionBy(*keys).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("__base", F.coalesce(F.sum("__sum").over(before), F.lit(0.0)))
+    peak = F.coalesce(F.max(F.col("__base") + F.col("__peak")).over(before), F.lit(0.0))
+    days = days.withColumn("__fall", F.greatest("__fall", peak - F.col("__base") - F.col("__low"), F.lit(0.0)))
+    return days.groupBy(*keys).agg(F.max("__fall").alias("max_fall"))
+
+
 NON_OVERLAP_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("timeframe", T.StringType()),
     T.StructField("signal_ts", T.TimestampType()), T.StructField("side", T.StringType()),

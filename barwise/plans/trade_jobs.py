@@ -15,6 +15,7 @@ from barwise.plans.common import bars, table, ticks
 from barwise.plans.signal_jobs import all_rule_signals
 from barwise.plans.source_jobs import order_log
 from barwise.schema import ACCOUNT_SNAPSHOT_SCHEMA, INSTRUMENT_SCHEMA, STRATEGY_PARAM_SCHEMA
+from barwise.session import materialize
 from barwise.sources import accounts as A
 from barwise.sources import market as M
 
@@ -131,16 +132,42 @@ def order_exit_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def trade_pnl(spark: SparkSession, base: str, leverage: float = 1.0) -> DataFrame:
     """Signed percent and cash profit of closed orders, without fees."""
-    ex = order_exit_outcomes(spark, base).filter(
-        F.col("outcome").isin("target", "stop", "expired") & F.col("entry_price").isNotNull()
-        & F.col("exit_price").isNotNull())
     st = orders_state(spark, base).select("order_id", "account", F.col("filled_qty").alias("qty"))
-    x = ex.join(st, "order_id")
+    x = with_profit(order_exit_outcomes(spark, base).join(st, "order_id"), leverage)
+    return x.filter("closed").select("order_id", "account", "symbol", "side", "outcome", "qty", "pnl_pct", "pnl_cash")
+
+
+def with_profit(x: DataFrame, leverage: float = 1.0) -> DataFrame:
+    """Whether an order is ``closed`` at a known profit, and if so ``pnl_pct`` and ``pnl_cash``."""
+    closed = (F.col("outcome").isin("target", "stop", "expired") & F.col("entry_price").isNotNull()
+              & F.col("exit_price").isNotNull())
     sign = F.when(F.col("side") == "long", F.lit(1.0)).otherwise(F.lit(-1.0))
     move = F.col("exit_price") - F.col("entry_price")
-    return x.select("order_id", "account", "symbol", "side", "outcome", "qty",
-                    (sign * move / F.col("entry_price") * 100 * leverage).alias("pnl_pct"),
-                    (sign * move * F.col("qty")).alias("pnl_cash"))
+    return x.withColumns({
+        "closed": closed,
+        "pnl_pct": F.when(closed, sign * move / F.col("entry_price") * 100 * leverage),
+        "pnl_cash": F.when(closed, sign * move * F.col("qty"))})
+
+
+def rule_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """How each rule does in live trading, per account: orders, fills and minutes to fill, win rate, profit, worst stretch.
+
+    ``max_fall_cash`` is the largest drop of the rule's running cash profit below its highest earlier level.
+    """
+    keys = ["account", "rule"]
+    st = orders_state(spark, base).select("order_id", *keys, "placed_at", F.col("filled_qty").alias("qty"))
+    x = materialize(with_profit(order_exit_outcomes(spark, base).join(st, "order_id")))
+    wait = (F.unix_micros("entry_ts") - F.unix_micros("placed_at")) / 60e6
+    closed = F.count_if("closed")
+    g = x.groupBy(*keys).agg(
+        F.count("*").alias("orders"), F.count("entry_ts").alias("filled"),
+        (F.count("entry_ts") / F.count("*")).alias("fill_rate"), F.avg(wait).alias("mean_fill_minutes"),
+        closed.alias("closed"), F.count_if(F.col("pnl_pct") > 0).alias("wins"),
+        F.try_divide(F.count_if(F.col("pnl_pct") > 0), closed).alias("win_rate"), F.avg("pnl_pct").alias("mean_pnl_pct"),
+        F.coalesce(F.sum("pnl_cash"), F.lit(0.0)).alias("total_cash"))
+    fall = X.largest_fall(x.filter("closed"), keys).select(*[F.col(k).alias(f"__{k}") for k in keys], "max_fall")
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    return g.join(fall, same, "left").select(*g.columns, F.coalesce("max_fall", F.lit(0.0)).alias("max_fall_cash"))
 
 
 def scalp_exits(b: DataFrame, max_hold: int = 96) -> DataFrame:

@@ -30,6 +30,16 @@ def test_forecast_per_signal_uses_only_earlier_bars(spark):
     assert np.isclose(got["f_lower"], point - Z95 * np.sqrt(sigma2))
 
 
+def test_forecast_history_reaches_over_gaps(spark):
+    pdf = random_walk_bars({("AAAUSDT", "5m"): 600})
+    pdf = pdf.drop(index=range(300, 400))
+    t1 = pdf["ts"].iloc[-1]
+    sig = _signals(spark, [{"symbol": "AAAUSDT", "signal_ts": t1, "side": "long", "forecast_tf": "5m", "stop": 1.0}])
+    got = EN.forecasts_at(sig, to_spark(spark, pdf)).toPandas().iloc[0]
+    assert got["f_bars"] == 200
+    assert np.isclose(got["f_point"], auto_ar(pdf["close"].to_numpy()[-201:-1])[2])
+
+
 def test_pullback_entry_is_first_touch_in_session(spark):
     pdf = random_walk_bars({("AAAUSDT", "5m"): 300})
     bars = to_spark(spark, pdf)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from decimal import ROUND_DOWN, Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from barwise.operators import trades
+from barwise.plans import trade_jobs
 from barwise.sources import candles, market, sinks
 
 START = datetime(2024, 1, 1)
@@ -75,3 +77,29 @@ def test_daily_bars_keep_their_timeframe_when_stored(spark, tmp_path):
         sinks.upsert_partitions(spark, str(tmp_path / "live"), bars.withColumn("date", F.to_date("ts")), latest, ["timeframe", "date"])
     live = sinks.read_partitioned(spark, str(tmp_path / "live"), bars.schema).collect()
     assert [(row.timeframe, row.ts) for row in live] == [("1d", START)]
+
+
+def test_largest_fall_of_running_profit(spark):
+    random = np.random.default_rng(3)
+    rows = [(rule, int(i), START + timedelta(hours=int(random.integers(0, 200))), float(random.normal(0, 10)))
+            for rule in ("a", "b", "c") for i in range(1, {"a": 300, "b": 40, "c": 2}[rule])]
+    table = spark.createDataFrame(rows, "rule string, order_id long, exit_ts timestamp, pnl_cash double")
+    got = {row.rule: row.max_fall for row in trades.largest_fall(table, ["rule"]).collect()}
+    for rule in ("a", "b", "c"):
+        total = peak = fall = 0.0
+        for _, _, profit in sorted((ts, i, profit) for r, i, ts, profit in rows if r == rule):
+            total += profit
+            peak = max(peak, total)
+            fall = max(fall, peak - total)
+        assert abs(got[rule] - fall) < 1e-9
+
+
+def test_scorecard_agrees_with_the_order_tables(spark, small):
+    card = trade_jobs.rule_scorecard(spark, small).toPandas()
+    state = trade_jobs.orders_state(spark, small).toPandas()
+    profit = trade_jobs.trade_pnl(spark, small).toPandas().merge(state[["order_id", "rule"]], on="order_id")
+    assert len(card) == state.groupby(["account", "rule"]).ngroups and card["orders"].sum() == len(state)
+    for row in card.itertuples():
+        part = profit[(profit["account"] == row.account) & (profit["rule"] == row.rule)]
+        assert (row.closed, row.wins) == (len(part), (part["pnl_pct"] > 0).sum())
+        assert abs(row.total_cash - part["pnl_cash"].sum()) < 1e-6 and row.max_fall_cash >= max(0.0, -row.total_cash) - 1e-6
