@@ -40,15 +40,21 @@ def ticks_to_bars(ticks: DataFrame, timeframe: str = "1h") -> DataFrame:
 
 def resample(bars: DataFrame, targets: Sequence[str] = ("15m", "1h", "2h", "4h", "6h", "8h", "1d"),
              source_tf: str = "5m") -> DataFrame:
-    """Roll fine bars up to several coarser timeframes in one pass (explode targets, then aggregate)."""
+    """Roll fine bars up to several coarser timeframes in one pass (explode targets, then aggregate).
+
+    Buckets are aligned to the UNIX epoch, but weeks (``1w``) start on Monday and months (``1M``) on their first day.
+    """
     src = timeframe_seconds(source_tf)
-    tgt = F.array(*[F.struct(F.lit(t).alias("tf"), F.lit(timeframe_seconds(t)).alias("secs")) for t in targets])
+    tgt = F.array(*[F.struct(F.lit(t).alias("tf"), F.lit(None if t == "1M" else timeframe_seconds(t)).cast("int").alias("secs"))
+                    for t in targets])
     x = bars.select("symbol", "ts", "open", "high", "low", "close", "volume", F.explode(tgt).alias("t"))
-    x = x.withColumn("bucket", bucket_start("ts", F.col("t.secs")))
+    x = x.withColumn("bucket", F.when(F.col("t.tf") == "1w", F.date_trunc("week", "ts"))
+                     .when(F.col("t.tf") == "1M", F.date_trunc("month", "ts")).otherwise(bucket_start("ts", F.col("t.secs"))))
     g = x.groupBy("symbol", F.col("t.tf").alias("timeframe"), "bucket").agg(
         F.min(F.struct("ts", "open")).alias("first"), F.max(F.struct("ts", "close")).alias("last"),
         F.max("high").alias("high"), F.min("low").alias("low"), F.sum("volume").alias("volume"),
         F.count("*").alias("bars_in"), F.first("t.secs").alias("secs"))
+    g = g.withColumn("secs", F.coalesce("secs", F.day(F.last_day("bucket")) * 86400))
     return g.select(
         "symbol", "timeframe", F.col("bucket").alias("ts"), F.col("first.open").alias("open"), "high", "low",
         F.col("last.close").alias("close"), "volume", F.col("bars_in").cast("int").alias("bars_in"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.operators import returns as R
+from barwise.operators.bars import resample
 from barwise.plans.common import BARS_CTE_SQL, bars
+from barwise.session import materialize
 from barwise.schema import SERIES
 
 
@@ -137,3 +139,27 @@ def k_walk_forward(spark: SparkSession, base: str, timeframe: str = "4h", test_f
     out = walk_forward(bars(spark, base, [timeframe]), R.k_grid(1, 9), test_fraction)
     return out.select("symbol", "timeframe", F.col("best_k").alias("k"), F.col("best_side").alias("side"),
                       "train_growth", "test_growth", "test_bars")
+
+
+STUDY_TIMEFRAMES = ("5m", "15m", "30m", "1h", "2h", "4h", "6h", "8h", "12h", "1d", "3d", "1w", "1M")
+
+
+def study_timeframes(b: DataFrame, targets=STUDY_TIMEFRAMES) -> DataFrame:
+    """Best long breakout k of every symbol on every bar length rolled up from 5m bars, ranked by growth per symbol."""
+    rolled = materialize(resample(b, targets).select(*SERIES, "ts", "open", "high", "low", "close"))
+    sweep = R.k_sweep(rolled, R.k_grid(20, 100, 100), sides=("long",), by=SERIES)
+    best = sweep.groupBy(*SERIES).agg(F.max(F.struct("growth", (-F.col("k")).alias("low_k"), "k", "trades")).alias("b"))
+    best = materialize(best.select(*SERIES, "b.k", "b.trades", "b.growth"))
+    curve = R.equity_curve(rolled.join(best.select(*SERIES, F.col("k").alias("best_k")), [*SERIES]), "best_k", "long")
+    fall = R.max_drawdown(curve, ("relative",)).select(*SERIES, F.col("mdd_pct").alias("max_drawdown_pct"))
+    count = rolled.groupBy(*SERIES).agg(F.count("*").alias("bars"))
+    length = F.array_position(F.array(*map(F.lit, targets)), F.col("timeframe"))
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("growth"), length))
+    return best.join(count, [*SERIES]).join(fall, [*SERIES]).select(
+        *SERIES, "bars", "k", "trades", "growth", (F.col("growth") * 100 - 100).alias("return_pct"), "max_drawdown_pct",
+        place.alias("place"))
+
+
+def timeframe_study(spark: SparkSession, base: str) -> DataFrame:
+    """The bar length that suits the breakout rule, per symbol, from 5 minutes to the calendar month."""
+    return study_timeframes(bars(spark, base, ["5m"]))
