@@ -21,7 +21,7 @@ from barwise.plans.common import bars, table
 from barwise.plans.model_jobs import next_range_model, train_and_gate
 from barwise.plans.trade_jobs import default_account
 from barwise.schema import ACCOUNT_SNAPSHOT_SCHEMA, KLINE_POLL_SCHEMA, STRATEGY_PARAM_SCHEMA
-from barwise.session import scratch_path
+from barwise.session import materialize, scratch_path
 from barwise.sources import accounts as A
 from barwise.sources import klines as K
 from barwise.sources import market as M
@@ -57,16 +57,16 @@ def breakout_with_context(b6: DataFrame) -> DataFrame:
 def breakout_entries(spark: SparkSession, base: str, k_timeframe: str = "6h") -> tuple[DataFrame, DataFrame]:
     """Breakout signals with forecast bounds and their pullback entries, and the fine bars used."""
     b6 = bars(spark, base, [k_timeframe])
-    fine = price_bars(spark, base)
-    sig = breakout_with_context(b6).withColumn(
-        "forecast_tf", F.when(F.col("is_strong"), F.lit("15m")).otherwise(F.lit(FINE_TF)))
+    fine = materialize(price_bars(spark, base))
+    sig = materialize(breakout_with_context(b6).withColumn(
+        "forecast_tf", F.when(F.col("is_strong"), F.lit("15m")).otherwise(F.lit(FINE_TF))))
     fc = EN.forecasts_at(sig, fine)
     sig = sig.join(fc, EN.SIGNAL_ID, "left")
     sig = sig.withColumns({
         "bound": F.when(F.col("side") == "long", F.col("f_lower")).otherwise(F.col("f_upper")),
         "stop": F.col("stop_mid"),
     })
-    return EN.pullback_entries(sig, fine, FINE_TF), fine
+    return materialize(EN.pullback_entries(sig, fine, FINE_TF)), fine
 
 
 def pullback_entries(spark: SparkSession, base: str) -> DataFrame:
