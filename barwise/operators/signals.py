@@ -90,11 +90,11 @@ def volume_regime(bars: DataFrame, level: float = 40.0) -> DataFrame:
 
 
 def breakout(bars: DataFrame, k: float = 0.55, strong_mult: float = 2.0, rule: str = "breakout",
-             method: str = "span") -> DataFrame:
-    """Volatility breakout with StochRSI filters read at ``[1]``, candle direction and doji blocking."""
+             method: str = "span", oscillator_lag: int = 1) -> DataFrame:
+    """Volatility breakout with candle direction, doji blocking and StochRSI filters read ``oscillator_lag`` bars back."""
     x = I.stoch_rsi(bars, method=method)
     x = breakout_levels(with_prev_range(x), k, "prev_close", strong_mult, prepared=True)
-    kk, dd = W.lag("k_line", 1), W.lag("d_line", 1)
+    kk, dd = W.lag("k_line", oscillator_lag), W.lag("d_line", oscillator_lag)
     doji1 = C.is_doji(0.2, True, "prev_open", W.lag("high", 1), W.lag("low", 1), "prev_close")
     strong_l = F.col("high") > F.col("strong_long")
     strong_s = F.col("low") < F.col("strong_short")
