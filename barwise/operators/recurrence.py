@@ -10,10 +10,9 @@ expressions (no Python worker):
    running window sum. ``L`` is capped per ``a`` so that ``r^-L`` stays far
    from overflow (about 1e250), and because the terms grow toward the current
    row the sum loses no accuracy to cancellation for positive inputs.
-2. Per block, ``(steps, local_last, first_x)`` are aggregated; the carry
-   entering each block is the fold ``y = last + r^steps * carry_in`` over the
-   series' earlier blocks (an ``aggregate`` over their summaries), seeded with
-   the series' first non-NULL input.
+2. Per block, ``(steps, local_last, first_x)`` are aggregated; one fold
+   ``y = last + r^steps * carry_in`` over the summaries of a series gives the
+   carries into all its blocks, seeded with the series' first non-NULL input.
 3. ``y = local + r^m * carry`` on the rows.
 
 The result does not depend on block size or on how blocks are spread over
@@ -64,17 +63,17 @@ def block_id(ts: str = "ts", timeframe: str | None = "timeframe", block_bars: in
     return F.floor(F.unix_seconds(F.col(ts)) / length).cast("long")
 
 
-def _fold_carry(prev, first, r: float):
-    """Carry entering a block from the summaries of earlier blocks, seeded with ``first``."""
-    init = F.struct(F.lit(False).alias("started"), F.lit(None).cast("double").alias("y"))
+def _carries(blocks, name: str, r: float):
+    """Carry entering each of a series' ``blocks`` in order, from one fold over them; the first is seeded with its own first input."""
+    number, nothing = F.lit(None).cast("double"), F.array().cast("array<double>")
 
-    def merge(acc, b):
-        cin = F.when(acc["started"], acc["y"]).otherwise(b["first"])
-        y = b["last"] + F.pow(F.lit(r), b["n"].cast("double")) * cin
-        return F.when(b["n"] > 0, F.struct(F.lit(True).alias("started"), y.alias("y"))).otherwise(acc)
+    def step(state, block):
+        b = block[name]
+        carry = F.coalesce(state["y"], b["first"])
+        y = F.when(b["n"] > 0, b["last"] + F.pow(F.lit(r), b["n"].cast("double")) * carry).otherwise(state["y"])
+        return F.struct(y.alias("y"), F.concat(state["carries"], F.array(carry)).alias("carries"))
 
-    folded = F.aggregate(prev, init, merge)
-    return F.when(folded["started"], folded["y"]).otherwise(first)
+    return F.aggregate(blocks, F.struct(number.alias("y"), nothing.alias("carries")), step, lambda state: state["carries"])
 
 
 def ema_columns(df: DataFrame, specs: Mapping[str, tuple[str, float]], keys: Sequence[str] = SERIES,
@@ -115,12 +114,13 @@ def ema_columns(df: DataFrame, specs: Mapping[str, tuple[str, float]], keys: Seq
         first = F.min_by(xv, F.when(xv.isNotNull(), F.col(order)))
         summary.append(F.struct(n.alias("n"), last.alias("last"), first.alias("first")).alias(f"__b_{o}"))
     blocks = x.groupBy(*keys, "__block").agg(*summary)
-    before = Window.partitionBy(*keys).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    carries = {}
-    for o, (_src, a) in specs.items():
-        prev = F.collect_list(F.col(f"__b_{o}")).over(before)
-        carries[f"__c_{o}"] = _fold_carry(prev, F.col(f"__b_{o}.first"), 1.0 - a)
-    blocks = blocks.select(*keys, "__block", *[v.alias(k) for k, v in carries.items()])
+    ordered = F.array_sort(F.collect_list(F.struct("__block", *[f"__b_{o}" for o in specs])))
+    series = blocks.groupBy(*keys).agg(ordered.alias("__all"))
+    series = series.select(*keys, F.col("__all.__block").alias("__block"),
+                           *[_carries(F.col("__all"), f"__b_{o}", 1.0 - a).alias(f"__c_{o}") for o, (_src, a) in specs.items()])
+    names = ["__block", *[f"__c_{o}" for o in specs]]
+    blocks = series.select(*keys, F.explode(F.arrays_zip(*names)).alias("__z")).select(
+        *keys, *[F.col(f"__z.{name}").alias(name) for name in names])
 
     # Every row's block has a summary, so an inner join loses nothing; it lets both
     # branches carry the same inferred filters, so their common shuffle is reused.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.functions.time import tf_seconds_col
+from barwise.operators.bars import resample
+from barwise.operators.windows import series_window
 from barwise.schema import BAR_COLUMNS, CANDLE_SCHEMA, SERIES
 from barwise.sources.sinks import read_partitioned
 
@@ -78,6 +81,37 @@ def clean_bars(raw: DataFrame, colocate: bool = True) -> DataFrame:
     )
 
 
+def complete_history(downloaded: DataFrame, polled: DataFrame, timeframes: Sequence[str]) -> DataFrame:
+    """One gapless history per series, each bar taken whole from the best source that has it.
+
+    Downloaded bars come first, then valid ``polled`` ones, then those rolled up from a full set of 5m bars. What is still
+    missing between the first and last bar of a series gives a row without prices and the source ``missing``.
+    """
+    values = ["open", "high", "low", "close", "volume"]
+
+    def ranked(bars: DataFrame, rank: int, source: str) -> DataFrame:
+        return bars.where(F.col("timeframe").isin(list(timeframes))).select(
+            *SERIES, "ts", F.struct(F.lit(rank).alias("rank"), F.lit(source).alias("source"), *values).alias("bar"))
+
+    def best(bars: DataFrame) -> DataFrame:
+        return bars.groupBy(*SERIES, "ts").agg(F.min("bar").alias("bar"))
+
+    valid = polled.withColumn("open_time", F.unix_millis("ts")).where(invalid_reason().isNull())
+    known = best(ranked(downloaded, 1, "download").unionByName(ranked(valid, 2, "poll")))
+    fine = known.where("timeframe = '5m'").select(*SERIES, "ts", *[f"bar.{name}" for name in values])
+    rolled = resample(fine, [tf for tf in timeframes if tf != "5m"]).where("complete")
+    bars = best(known.unionByName(ranked(rolled, 3, "rolled")))
+
+    step = tf_seconds_col()
+    following = F.unix_seconds(F.lead("ts").over(series_window()))
+    first = (F.floor(F.unix_seconds("ts") / step) + 1) * step
+    holes = bars.select(*SERIES, first.alias("first"), (following - 1).alias("last"), step.cast("long").alias("step")).where(
+        "first <= last").select(*SERIES, F.explode(F.sequence("first", "last", "step")).alias("at"))
+    holes = holes.select(*SERIES, F.timestamp_seconds("at").alias("ts"), F.lit(None).cast(bars.schema["bar"].dataType).alias("bar"))
+    return bars.unionByName(holes).select(*SERIES, "ts", *[f"bar.{name}" for name in values],
+                                          F.coalesce("bar.source", F.lit("missing")).alias("source"))
+
+
 def load_bars(spark: SparkSession, path: str, timeframes: Iterable[str] | None = None,
               fmt: str = "parquet") -> DataFrame:
     """Validated, de-duplicated bars read from a candle table (the ``bars`` shape)."""
@@ -86,7 +120,7 @@ def load_bars(spark: SparkSession, path: str, timeframes: Iterable[str] | None =
 
 def write_bar_table(bars: DataFrame, path: str) -> None:
     """Persist bars partitioned by timeframe and UTC date; a rerun replaces the table."""
-    (bars.withColumn("date", F.to_date("ts"))
+    (bars.withColumn("date", F.to_date("ts")).repartition("timeframe", "date")
          .write.mode("overwrite").partitionBy("timeframe", "date").parquet(path))
 
 
@@ -95,6 +129,6 @@ def run_load_candles(spark: SparkSession, candles_path: str, bars_path: str,
     """Batch job: validate, quarantine, de-duplicate and write the bar table; returns the written bars."""
     raw = read_candles(spark, candles_path)
     quarantined(raw).write.mode("overwrite").parquet(quarantine_path)
-    bars = clean_bars(raw)
+    bars = clean_bars(raw, colocate=False)
     write_bar_table(bars, bars_path)
     return read_partitioned(spark, bars_path, bars.select("timeframe").schema).select(*BAR_COLUMNS)
