@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from barwise.functions.time import bucket_start, timeframe_seconds
 from barwise.operators.bars import latest_bars
+from barwise.operators.joins import bars_around
 from barwise.schema import SERIES
 
 Z95 = 1.959964
@@ -188,3 +189,60 @@ def trend_forecast(bars: DataFrame, timeframe: str = "15m", lookback: int = 96,
     t_target = (F.col("grid")[0] - F.unix_seconds("t0")) / F.lit(3600.0)
     return g.select("symbol", target.alias("target_ts"), "slope",
                     (F.col("intercept") + F.col("slope") * t_target).alias("point"))
+
+
+FORECASTS = "symbol string, method string, point double, lower double, upper double, last double, actual double"
+
+
+def trend_point(hours: np.ndarray, y: np.ndarray, at: float) -> float | None:
+    """Value ``at`` a time of the least-squares line through closes ``y``; None for fewer than two times."""
+    away = hours - hours.mean() if len(hours) else hours
+    spread = away @ away
+    return float(y.mean() + (away @ y) / spread * (at - hours.mean())) if spread else None
+
+
+def past_forecasts(bars: DataFrame) -> DataFrame:
+    """What each method would have said of the close 4 hours later, at every 4h boundary where 15m and 4h bars end.
+
+    Each forecast sees only the bars that ended by then: 96 of 15m for ``arima`` and ``trend``, 200 of 4h for ``auto``. So the
+    rows of one group are few at any length of history. ``last`` repeats the last close.
+    """
+    fine, step = bars.where("timeframe = '15m'"), 4 * 3600
+    ends = fine.select("symbol", F.unix_seconds("ts").alias("end"), "close").withColumn("end", F.col("end") + 900).where(
+        F.col("end") % step == 0)
+    coarse = bars.where("timeframe = '4h'").select("symbol", (F.unix_seconds("ts") + step).alias("end"))
+    actual = ends.select("symbol", (F.col("end") - step).alias("end"), F.col("close").alias("actual"))
+    origins = ends.withColumnRenamed("close", "last").join(coarse, ["symbol", "end"], "left_semi").join(actual, ["symbol", "end"])
+    origins = origins.withColumn("at", F.timestamp_seconds("end")).drop("end")
+    history = bars_around(origins.withColumn("timeframe", F.lit("15m")), fine, 96).unionByName(
+        bars_around(origins.withColumn("timeframe", F.lit("4h")), bars.where("timeframe = '4h'"), 200))
+
+    def forecast(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("end_ts")
+        symbol, at, last, actual = rows.iloc[0][["symbol", "at", "last", "actual"]]
+        near, far = (rows[rows["timeframe"] == tf] for tf in ("15m", "4h"))
+        y = near["close"].to_numpy(float)
+        hours = (near["end_ts"] - at).dt.total_seconds().to_numpy() / 3600
+        found = [("last", last, None, None), ("trend", trend_point(hours, y, 4.0), None, None)]
+        if len(y) >= 30:
+            found.append(("arima", arima_path(y, 16)[2], None, None))
+        fit = auto_ar(far["close"].to_numpy(float)) if len(far) >= 10 else None
+        if fit:
+            half = Z95 * float(np.sqrt(fit[3]))
+            found.append(("auto", fit[2], fit[2] - half, fit[2] + half))
+        out = pd.DataFrame(found, columns=["method", "point", "lower", "upper"]).astype(
+            {"point": float, "lower": float, "upper": float}).dropna(subset="point")
+        return out.assign(symbol=symbol, last=last, actual=actual)[["symbol", "method", "point", "lower", "upper", "last", "actual"]]
+
+    return history.groupBy("symbol", "at").applyInPandas(forecast, FORECASTS)
+
+
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """Per symbol and method: median error in percent, share with the right direction, share inside the interval."""
+    error = (F.col("point") - F.col("actual")) / F.col("actual") * 100
+    right = F.signum(F.col("point") - F.col("last")) * F.signum(F.col("actual") - F.col("last")) > 0
+    inside = F.col("actual").between(F.col("lower"), F.col("upper"))
+    return forecasts.groupBy("symbol", "method").agg(
+        F.count("*").alias("forecasts"), F.median(F.abs(error)).alias("median_abs_pct"), F.median(error).alias("median_pct"),
+        F.avg(F.when(F.col("method") != "last", right.cast("double"))).alias("direction_rate"),
+        F.avg(F.when(F.col("method") == "auto", inside.cast("double"))).alias("coverage"))

@@ -10,11 +10,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from barwise.functions.time import bar_end, timeframe_seconds
+from barwise.functions.time import timeframe_seconds
 from barwise.operators.forecasts import Z95, auto_ar
-from barwise.operators.joins import asof_join
-from barwise.operators.windows import series_window
-from barwise.schema import SERIES
+from barwise.operators.joins import bars_around
 
 TRADE_ID = ["bot", "symbol", "signal_ts", "side"]
 RULES = ["stop", "band", "gain", "first_tf", "renew_tf"]
@@ -22,20 +20,6 @@ FOUND = ("bot string, symbol string, signal_ts timestamp, side string, bound dou
          "entry_price double, outcome string, exit_ts timestamp, exit_price double")
 
 
-def bars_around(points: DataFrame, bars: DataFrame, before: int, after: int = 0) -> DataFrame:
-    """The last ``before`` bars that ended by ``at`` and the ``after`` bars that follow, for each row of ``points``.
-
-    ``points`` has symbol, timeframe and ``at``; the result adds ``end_ts`` and ``close`` and has a row per bar. Bars are
-    counted, so a gap reaches further back.
-    """
-    numbered = bars.select(*SERIES, bar_end().alias("end_ts"), "close", F.row_number().over(series_window()).alias("bar_no"))
-    last = asof_join(points.select(*SERIES, "at").distinct(), numbered, left_on="at", right_on="end_ts", by=SERIES,
-                     values=["bar_no"]).where("bar_no is not null")
-    wanted = last.select(*SERIES, "at", F.explode(F.sequence(
-        F.greatest(F.col("bar_no") - before + 1, F.lit(1)), F.col("bar_no") + after)).alias("bar_no"))
-    return points.join(wanted.join(numbered, [*SERIES, "bar_no"]).drop("bar_no"), [*SERIES, "at"])
-
-
 def follow_signal(side: str, start: pd.Timestamp, deadline: pd.Timestamp, stop: float, band: float, gain: float,
                   first: pd.DataFrame, renew: pd.DataFrame | None, prices: pd.DataFrame, lookback: int = 200,
                   min_bars: int = 10) -> tuple:

@@ -5,15 +5,14 @@ inside bounded time blocks and folded across them, all with built-in
 expressions (no Python worker):
 
 1. Each series is cut into epoch-aligned time blocks of at most ``L`` bars.
-   With ``r = 1 - a`` and ``m`` the number of non-NULL inputs so far in the
-   block, the zero-carry value is ``local = a * r^m * sum(x_j * r^-m_j)``, a
-   running window sum. ``L`` is capped per ``a`` so that ``r^-L`` stays far
-   from overflow (about 1e250), and because the terms grow toward the current
-   row the sum loses no accuracy to cancellation for positive inputs.
-2. Per block, ``(steps, local_last, first_x)`` are aggregated; one fold
-   ``y = last + r^steps * carry_in`` over the summaries of a series gives the
-   carries into all its blocks, seeded with the series' first non-NULL input.
-3. ``y = local + r^m * carry`` on the rows.
+   With ``r = 1 - a``, ``f`` the first price of the block (0 for other inputs) and
+   ``m`` the number of non-NULL inputs so far, the rise over ``f`` is
+   ``a * r^m * sum((x_j - f) * r^-m_j)``, a running window sum. ``L`` is capped per
+   ``a`` so that ``r^-L`` stays far from overflow (about 1e250).
+2. Per block, ``(steps, rise, first, f)`` are aggregated; one fold
+   ``y = f + rise + r^steps * (carry_in - f)`` over the summaries of a series
+   gives the carries into all its blocks, seeded with its first input.
+3. ``y = f + rise + r^m * (carry - f)`` on the rows.
 
 The result does not depend on block size or on how blocks are spread over
 tasks. Leading NULL inputs stay NULL and the smoothing seeds at the first
@@ -23,7 +22,7 @@ non-NULL value; later NULL inputs give NULL and are skipped without a step.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ from barwise.schema import SERIES
 
 DEFAULT_BLOCK_BARS = 4096
 MAX_EXPONENT10 = 250.0
+PRICES = ("open", "high", "low", "close", "__ha_in")
 
 
 def span_alpha(span: float) -> float:
@@ -70,7 +70,8 @@ def _carries(blocks, name: str, r: float):
     def step(state, block):
         b = block[name]
         carry = F.coalesce(state["y"], b["first"])
-        y = F.when(b["n"] > 0, b["last"] + F.pow(F.lit(r), b["n"].cast("double")) * carry).otherwise(state["y"])
+        y = b["start"] + b["rise"] + F.pow(F.lit(r), b["n"].cast("double")) * (carry - b["start"])
+        y = F.when(b["n"] > 0, y).otherwise(state["y"])
         return F.struct(y.alias("y"), F.concat(state["carries"], F.array(carry)).alias("carries"))
 
     return F.aggregate(blocks, F.struct(number.alias("y"), nothing.alias("carries")), step, lambda state: state["carries"])
@@ -78,9 +79,11 @@ def _carries(blocks, name: str, r: float):
 
 def ema_columns(df: DataFrame, specs: Mapping[str, tuple[str, float]], keys: Sequence[str] = SERIES,
                 order: str = "ts", block_bars: int = DEFAULT_BLOCK_BARS,
-                bar_seconds: int | None = None) -> DataFrame:
+                bar_seconds: int | None = None, prices: Collection[str] = PRICES) -> DataFrame:
     """Add one exponentially smoothed column per ``specs`` entry: ``out -> (input column, alpha)``.
 
+    Inputs named in ``prices`` are counted from their block's first value, so that level prices stay exactly level. All
+    others, such as gains and volumes, are counted from 0, so that ratios of averages that fade out stay right.
     All specs share one blocking, one window pass and one carry join. Rows keep every input column.
     """
     specs = dict(specs)
@@ -92,12 +95,14 @@ def ema_columns(df: DataFrame, specs: Mapping[str, tuple[str, float]], keys: Seq
     x = df.withColumn("__block", block_id(order, tf_col, length, bar_seconds))
     running = Window.partitionBy(*keys, "__block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
-    steps = {f"__m_{o}": F.count(F.col(src)).over(running) for o, (src, _a) in specs.items()}
-    x = x.withColumns(steps)
+    x = x.withColumns({f"__m_{o}": F.count(F.col(src)).over(running) for o, (src, _a) in specs.items()}
+                      | {f"__f_{o}": F.first(F.col(src).cast("double"), ignorenulls=True).over(running) if src in prices else F.lit(0.0)
+                         for o, (src, _a) in specs.items()})
     sums = {}
     for o, (src, a) in specs.items():
         r = 1.0 - a
-        w = F.col(src).cast("double") * F.pow(F.lit(r), -F.col(f"__m_{o}").cast("double")) if r > 0 else F.col(src)
+        above = F.col(src).cast("double") - F.col(f"__f_{o}")
+        w = above * F.pow(F.lit(r), -F.col(f"__m_{o}").cast("double")) if r > 0 else above
         sums[f"__s_{o}"] = F.sum(w).over(running)
     x = x.withColumns(sums)
 
@@ -106,13 +111,14 @@ def ema_columns(df: DataFrame, specs: Mapping[str, tuple[str, float]], keys: Seq
         r = 1.0 - a
         xv = F.col(src).cast("double")
         n = F.count(xv)
+        first = F.min_by(xv, F.when(xv.isNotNull(), F.col(order)))
+        start = first if src in prices else F.lit(0.0)
         if r > 0:
-            last = F.lit(a) * F.pow(F.lit(r), n.cast("double")) * F.sum(xv * F.pow(F.lit(r), -F.col(f"__m_{o}")
-                                                                               .cast("double")))
+            rise = F.lit(a) * F.pow(F.lit(r), n.cast("double")) * F.sum(
+                (xv - F.col(f"__f_{o}")) * F.pow(F.lit(r), -F.col(f"__m_{o}").cast("double")))
         else:
-            last = F.max_by(xv, F.when(xv.isNotNull(), F.col(order)))
-        first = F.min_by(xv, F.when(xv.isNotNull(), F.col(order)))
-        summary.append(F.struct(n.alias("n"), last.alias("last"), first.alias("first")).alias(f"__b_{o}"))
+            rise = F.max_by(xv, F.when(xv.isNotNull(), F.col(order))) - start
+        summary.append(F.struct(n.alias("n"), rise.alias("rise"), first.alias("first"), start.alias("start")).alias(f"__b_{o}"))
     blocks = x.groupBy(*keys, "__block").agg(*summary)
     ordered = F.array_sort(F.collect_list(F.struct("__block", *[f"__b_{o}" for o in specs])))
     series = blocks.groupBy(*keys).agg(ordered.alias("__all"))
@@ -130,14 +136,15 @@ def ema_columns(df: DataFrame, specs: Mapping[str, tuple[str, float]], keys: Seq
         r = 1.0 - a
         m = F.col(f"__m_{o}").cast("double")
         if r > 0:
-            val = F.lit(a) * F.pow(F.lit(r), m) * F.col(f"__s_{o}") + F.pow(F.lit(r), m) * F.col(f"__c_{o}")
-            # The seed is its own average, to the last digit: averages of different spans start equal.
+            start = F.col(f"__f_{o}")
+            # The seed is its own average, to the last digit.
+            val = start + F.lit(a) * F.pow(F.lit(r), m) * F.col(f"__s_{o}") + F.pow(F.lit(r), m) * (F.col(f"__c_{o}") - start)
             val = F.when((m == 1) & (F.col(src) == F.col(f"__c_{o}")), F.col(src).cast("double")).otherwise(val)
         else:
             val = F.col(src).cast("double")
         outs[o] = F.when(F.col(src).isNotNull() & (m > 0), val)
     joined = joined.withColumns(outs)
-    drop = ["__block"] + [f"__{p}_{o}" for o in specs for p in ("m", "s", "c")]
+    drop = ["__block"] + [f"__{p}_{o}" for o in specs for p in ("m", "f", "s", "c")]
     return joined.drop(*drop)
 
 

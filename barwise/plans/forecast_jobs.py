@@ -24,6 +24,11 @@ def trend_forecast(spark: SparkSession, base: str, lookback: int = 96, timeframe
     return FC.trend_forecast(bars(spark, base, [timeframe]), timeframe, lookback, step, periods)
 
 
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Error and direction of every forecaster over the whole history, per symbol."""
+    return FC.forecast_errors(FC.past_forecasts(bars(spark, base, ["15m", "4h"])))
+
+
 # Reference SQL (DuckDB): least-squares line over each symbol's last 96 bars of 15m, read at the next 4h point.
 TREND_FORECAST_SQL = f"""WITH {BARS_CTE_SQL},
 l AS (SELECT * FROM (SELECT symbol, ts, close,

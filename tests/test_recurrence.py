@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from barwise.operators.recurrence import ema_columns, safe_block_bars
+from tests.bars_fixture import random_walk_bars, to_spark
 
 
 def _loop(x: np.ndarray, alpha: float) -> np.ndarray:
@@ -58,3 +59,18 @@ def test_input_order_does_not_matter(spark):
     ga = ema_columns(a, {"e": ("x", 0.2)}, block_bars=9).toPandas().sort_values(["symbol", "ts"])
     gb = ema_columns(b, {"e": ("x", 0.2)}, block_bars=9).toPandas().sort_values(["symbol", "ts"])
     np.testing.assert_allclose(ga["e"].to_numpy(dtype=float), gb["e"].to_numpy(dtype=float), equal_nan=True)
+
+
+def test_level_prices_keep_all_averages_equal(spark):
+    pdf = random_walk_bars({("AAAUSDT", "5m"): 300})
+    pdf["close"] = 0.1
+    got = ema_columns(to_spark(spark, pdf), {f"y{span}": ("close", 2 / (span + 1)) for span in (3, 9, 54)}, block_bars=40)
+    assert set(got.select("y3", "y9", "y54").distinct().collect()) == {(0.1, 0.1, 0.1)}
+
+
+def test_averages_that_fade_out_keep_their_ratio(spark):
+    pdf = random_walk_bars({("AAAUSDT", "5m"): 900})
+    pdf["volume"] = np.where(pdf.index < 5, 6.0, 0.0)
+    bars = to_spark(spark, pdf).selectExpr("*", "volume / 2 as gain")
+    last = ema_columns(bars, {"a": ("volume", 0.1), "b": ("gain", 0.1)}, block_bars=50).orderBy("ts").select("a", "b").tail(1)[0]
+    assert 0 < last.a < 1e-30 and last.a / last.b == pytest.approx(2.0)
