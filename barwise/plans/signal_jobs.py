@@ -166,6 +166,14 @@ def volume_surge_screen(spark: SparkSession, base: str, timeframe: str = "4h", n
     return B.top_surges(s, top).select("symbol", "max_v", "mean_v", "surge", "rank")
 
 
+VOLUME_SURGE_SCREEN_SQL = f"""WITH {BARS_CTE_SQL},
+recent AS (SELECT * FROM bars WHERE timeframe = '4h' QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) <= 6),
+g AS (SELECT symbol, max(volume) AS max_v, avg(volume) AS mean_v, max(volume) / avg(volume) AS surge FROM recent GROUP BY symbol
+      HAVING avg(volume) > 0 AND max(volume) >= 1.5 * avg(volume))
+SELECT symbol, max_v, mean_v, surge, CAST(row_number() OVER (ORDER BY surge DESC, symbol) AS INTEGER) AS rank
+FROM g QUALIFY row_number() OVER (ORDER BY surge DESC, symbol) <= 3"""
+
+
 def tradable_universe(spark: SparkSession, base: str, quote: str = "USDT") -> DataFrame:
     return M.tradable_universe(table(spark, base, "ticker_snapshots", TICKER_SCHEMA),
                                table(spark, base, "instruments", INSTRUMENT_SCHEMA), quote)

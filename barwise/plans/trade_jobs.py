@@ -13,7 +13,7 @@ from barwise.operators import windows as W
 from barwise.operators.joins import asof_join, interval_lookup
 from barwise.plans.common import bars, table, ticks
 from barwise.plans.signal_jobs import all_rule_signals
-from barwise.plans.source_jobs import order_log
+from barwise.plans.source_jobs import ORDER_STATE_SQL, order_log
 from barwise.schema import ACCOUNT_SNAPSHOT_SCHEMA, INSTRUMENT_SCHEMA, STRATEGY_PARAM_SCHEMA
 from barwise.session import materialize
 from barwise.sources import accounts as A
@@ -99,6 +99,17 @@ def order_first_touch(spark: SparkSession, base: str, default_hours: int = 6) ->
                       F.col("hit_ts").alias("touch_ts"), F.col("hit_price").alias("touch_price"))
 
 
+ORDER_FIRST_TOUCH_SQL = f"""
+WITH o AS (SELECT *, coalesce(deadline, placed_at + INTERVAL 6 HOURS) AS expiry FROM ({ORDER_STATE_SQL})
+           WHERE order_type = 'LIMIT' AND placed_at IS NOT NULL),
+h AS (SELECT order_id, min((t.ts::TIMESTAMP, tick_id, price)) AS hit FROM o JOIN trade_ticks t ON t.symbol = o.symbol
+        AND t.ts::TIMESTAMP > placed_at AND t.ts::TIMESTAMP < expiry
+        AND CASE WHEN side = 'long' THEN price <= limit_price ELSE price >= limit_price END GROUP BY order_id)
+SELECT order_id, symbol, side, limit_price, expiry, CASE WHEN hit IS NULL THEN 'expired' ELSE 'touched' END AS outcome,
+       hit[1] AS touch_ts, hit[3] AS touch_price
+FROM o LEFT JOIN h USING (order_id)"""
+
+
 def order_exit_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Per order, the first exit on the tick tape after its fill: target, stop, expiry or still open."""
     log = order_log(spark, base)
@@ -130,6 +141,28 @@ def order_exit_outcomes(spark: SparkSession, base: str) -> DataFrame:
                       exit_ts.alias("exit_ts"), exit_price.alias("exit_price"))
 
 
+ORDER_EXIT_OUTCOMES_SQL = f"""
+WITH fills AS (SELECT order_id, min(event_ts)::TIMESTAMP AS entry_ts FROM order_log WHERE status IN ('FILLED', 'PARTIALLY_FILLED')
+               GROUP BY order_id),
+o AS (FROM ({ORDER_STATE_SQL}) LEFT JOIN fills USING (order_id)),
+t AS (SELECT symbol, ts::TIMESTAMP AS ts, tick_id, price FROM trade_ticks),
+tested AS (SELECT order_id, t.ts, tick_id, price,
+                  coalesce(CASE WHEN side = 'long' THEN price >= target_price ELSE price <= target_price END, false) AS gained,
+                  coalesce(CASE WHEN side = 'long' THEN price <= stop_price ELSE price >= stop_price END, false) AS stopped
+           FROM o JOIN t ON t.symbol = o.symbol AND t.ts > entry_ts AND (deadline IS NULL OR t.ts < deadline)),
+hits AS (SELECT order_id, min((ts, tick_id, price, CASE WHEN stopped THEN 'stop' ELSE 'target' END)) AS hit
+         FROM tested WHERE gained OR stopped GROUP BY order_id),
+entries AS (SELECT order_id, max((t.ts, tick_id, price))[3] AS price_in FROM o JOIN t ON t.symbol = o.symbol AND t.ts <= entry_ts
+            WHERE order_type = 'MARKET' GROUP BY order_id),
+expiries AS (SELECT order_id, max((t.ts, tick_id, price))[3] AS price_out FROM o JOIN t ON t.symbol = o.symbol AND t.ts <= deadline
+             GROUP BY order_id)
+SELECT order_id, symbol, side, entry_ts, CASE WHEN order_type = 'MARKET' THEN price_in ELSE limit_price END AS entry_price,
+       CASE WHEN entry_ts IS NULL THEN 'unfilled' WHEN hit IS NOT NULL THEN hit[4] WHEN deadline IS NULL THEN 'open' ELSE 'expired' END AS outcome,
+       CASE WHEN entry_ts IS NOT NULL THEN coalesce(hit[1], deadline) END AS exit_ts,
+       CASE WHEN entry_ts IS NOT NULL THEN coalesce(hit[3], price_out) END AS exit_price
+FROM o LEFT JOIN hits USING (order_id) LEFT JOIN entries USING (order_id) LEFT JOIN expiries USING (order_id)"""
+
+
 def trade_pnl(spark: SparkSession, base: str, leverage: float = 1.0) -> DataFrame:
     """Signed percent and cash profit of closed orders, without fees."""
     st = orders_state(spark, base).select("order_id", "account", F.col("filled_qty").alias("qty"))
@@ -137,6 +170,14 @@ def trade_pnl(spark: SparkSession, base: str, leverage: float = 1.0) -> DataFram
     return x.filter("closed").select("order_id", "account", "symbol", "side", "outcome", "qty", "pnl_pct", "pnl_cash")
 
 
+TRADE_PNL_SQL = f"""
+SELECT order_id, account, symbol, side, outcome, filled_qty AS qty,
+       CASE WHEN side = 'long' THEN 1 ELSE -1 END * (exit_price - entry_price) / entry_price * 100 AS pnl_pct,
+       CASE WHEN side = 'long' THEN 1 ELSE -1 END * (exit_price - entry_price) * filled_qty AS pnl_cash
+FROM ({ORDER_EXIT_OUTCOMES_SQL}) JOIN (SELECT order_id, account, filled_qty FROM ({ORDER_STATE_SQL})) USING (order_id)
+WHERE outcome IN ('target', 'stop', 'expired') AND entry_price IS NOT NULL AND exit_price IS NOT NULL"""
+
+
 def with_profit(x: DataFrame, leverage: float = 1.0) -> DataFrame:
     """Whether an order is ``closed`` at a known profit, and if so ``pnl_pct`` and ``pnl_cash``."""
     closed = (F.col("outcome").isin("target", "stop", "expired") & F.col("entry_price").isNotNull()
