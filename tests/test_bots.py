@@ -68,7 +68,8 @@ def test_pullback_trades_follow_the_rules(spark):
     rows.append(("a", "GONEUSDT", pd.Timestamp("2024-05-02"), "long", None, None, 0.01, "5m", None))
     names = [name.split()[0] for name in SIGNAL.split(", ")]
     signals = to_spark(spark, pd.DataFrame(rows, columns=names), SIGNAL)
-    got = pullback_trades(signals, to_spark(spark, pdf.drop(columns="end"))).toPandas().set_index(["bot", "symbol", "signal_ts", "side"])
+    got = pullback_trades(signals, to_spark(spark, pdf.drop(columns="end"))).toPandas()
+    got = got.set_index(["bot", "symbol", "signal_ts", "side"]).sort_index()
     assert len(got) == len(rows) and got.loc[("a", "GONEUSDT")]["outcome"].item() == "none"
     seen = set()
     for row in rows[:-1]:
