@@ -1,4 +1,4 @@
-"""Test items that leaked into training text, found by rare word sequences and confirmed by local alignment."""
+"""Test items that leaked into training text, found by shared word sequences and confirmed by local alignment."""
 
 from __future__ import annotations
 
@@ -6,13 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from barwise.llm.words import encoded, window_hashes, word_hashes
 
 SEED_WORDS = 4
-COMMON = 4
 PIECE_WORDS = 64
 MIN_SCORE = 0.6
 SLOTS = 1 << 23
@@ -79,43 +78,21 @@ def _document_seeds(data: bytes, slots: np.ndarray) -> tuple[np.ndarray, np.ndar
     return places, hashes[places].view(np.int64)
 
 
-def rare_seeds(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Word sequences to look for: ``item_id``, ``piece``, ``seed``.
+def _leaks(texts: DataFrame, items: DataFrame, min_score: float) -> DataFrame:
+    """Scores from ``min_score`` up of the items that texts hold: ``key``, ``item_id``, ``score``.
 
-    Left out are stock phrases, those in over ``COMMON`` times as many documents as the piece's median sequence (and
-    ten more). The measure is the piece's own, so an item that has leaked into many documents keeps its seeds.
-    """
-    seeds = pieces.select("item_id", "piece", F.explode("seeds").alias("seed"))
-    slots = docs.sparkSession.sparkContext.broadcast(_slots(seeds))
-
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [np.unique(_document_seeds(plain_words(data), slots.value)[1]) for data in encoded(batch["text"])]
-            seen, n = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_counts=True)
-            yield pd.DataFrame({"seen": seen, "n": n})
-
-    frequency = docs.select("text").mapInPandas(counts, "seen long, n long").groupBy("seen").agg(F.sum("n").alias("n"))
-    counted = seeds.join(frequency, F.col("seed") == F.col("seen"), "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    usual = F.median("n").over(Window.partitionBy("item_id", "piece"))
-    return counted.withColumn("usual", usual).where(F.col("n") <= COMMON * F.col("usual") + 10).select("item_id", "piece", "seed")
-
-
-def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Documents that hold a test item, whole, edited or paraphrased: ``doc_id``, ``item_id`` and ``score``.
-
-    Documents are read once to find which sequences of each item are rare and once to look for those. Around a
-    hit only the passage is passed on, in blocks of ``PIECE_WORDS`` words with a margin; each is aligned with the
-    item pieces that share a seed with it. The score is that of the best piece. Items of fewer than four words and
-    null or empty texts never match; documents without an id are reported under null.
+    ``texts`` has string columns ``key``, null or not, and ``text``. Around each word sequence that an item has too,
+    however common it is, only the passage is passed on, in blocks of ``PIECE_WORDS`` words with a margin, and aligned
+    with the item pieces that share the sequence.
     """
     pieces = item_pieces(items)
-    seeds = rare_seeds(docs, pieces)
-    slots = docs.sparkSession.sparkContext.broadcast(_slots(seeds))
+    seeds = pieces.select("item_id", "piece", F.explode("seeds").alias("seed"))
+    slots = texts.sparkSession.sparkContext.broadcast(_slots(seeds))
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, data in zip(batch["doc_id"].astype("Int64"), encoded(batch["text"])):
+            for key, data in zip(batch["key"], encoded(batch["text"])):
                 data = plain_words(data)
                 places, hashes = _document_seeds(data, slots.value)
                 if not len(places):
@@ -125,20 +102,35 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
                     at = block * PIECE_WORDS
                     passage = b" ".join(words[max(0, at - _MARGIN):at + PIECE_WORDS + _MARGIN])
                     there = np.unique(hashes[places // PIECE_WORDS == block]).tolist()
-                    rows.append((doc_id, block, passage.decode("utf-8", "surrogatepass"), there))
-            yield pd.DataFrame(rows, columns=["doc_id", "block", "passage", "hits"]).astype({"doc_id": "Int64"})
+                    rows.append((key, block, passage.decode("utf-8", "surrogatepass"), there))
+            yield pd.DataFrame(rows, columns=["key", "block", "passage", "hits"])
 
     @pandas_udf("double")
-    def score(item: pd.Series, passage: pd.Series) -> pd.Series:
-        return pd.Series([alignment_score(a.split(), b.split()) for a, b in zip(item, passage)], dtype="float64")
-
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        passages, "doc_id long, block long, passage string, hits array<long>").withColumn("hit", F.explode("hits"))
+    def score(pieces: pd.Series, passages: pd.Series) -> pd.Series:
+        scores = []
+        for piece, passage in zip(map(str.split, pieces), map(str.split, passages)):
+            there = set(passage)  # a score is at most the share of the piece's words that the passage has
+            possible = sum(word in there for word in piece) >= min_score * len(piece)
+            scores.append(alignment_score(piece, passage) if possible else 0.0)
+        return pd.Series(scores, dtype="float64")
+
+    found = texts.mapInPandas(passages, "key string, block long, passage string, hits array<long>").withColumn(
+        "hit", F.explode("hits"))
     pairs = found.join(seeds, F.col("hit") == F.col("seed")).select(
-        "doc_id", "block", "passage", "item_id", "piece").distinct()
+        "key", "block", "passage", "item_id", "piece").distinct()
     return pairs.join(pieces.select("item_id", "piece", "piece_text"), ["item_id", "piece"]).select(
-        "doc_id", "item_id", score("piece_text", "passage").alias("score")).where(
-        F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+        "key", "item_id", score("piece_text", "passage").alias("score")).where(
+        F.col("score") >= min_score).groupBy("key", "item_id").agg(F.max("score").alias("score"))
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """Documents that hold a test item, whole, edited or paraphrased: ``doc_id``, ``item_id`` and ``score``.
+
+    The score is that of the item's best piece. Items of fewer than four words and null or empty texts never match;
+    documents without an id are reported under null.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").cast("string").alias("key"), "text")
+    return _leaks(texts, items, min_score).select(F.col("key").cast("long").alias("doc_id"), "item_id", "score")
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:

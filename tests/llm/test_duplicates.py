@@ -116,6 +116,17 @@ def test_leaks_are_found_whole_edited_and_inside_long_texts(spark):
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_edited_item_is_found_in_every_document_that_holds_it(spark):
+    # Made up for the test: one edited copy of an item, each fifth word replaced, in many documents.
+    item = prose(70, 40)
+    edited = [f"{word}x" if i % 5 == 4 else word for i, word in enumerate(item)]
+    docs = [(i, " ".join(prose(100 + i, 90) + edited + prose(200 + i, 30)), None, None) for i in range(30)]
+    docs += [(50 + i, " ".join(prose(300 + i, 90) + item[:4] + prose(400 + i, 60)), None, None) for i in range(30)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, DOCS), items).collect()
+    assert sorted(row.doc_id for row in found) == list(range(30))
+
+
 def test_alignment_score():
     item = list("abcdefghij")
     assert decontamination.alignment_score(item, ["x", *item, "y"]) == 1
