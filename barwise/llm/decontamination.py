@@ -134,9 +134,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Rows of ``docs`` that hold no test item, in their own columns."""
-    leaks = find_leaks(docs, items, min_score).select(F.col("doc_id").alias("_leaked_id")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("_leaked_id")), "left_anti")
+    """Rows of ``docs`` that hold no test item, in their own columns.
+
+    A document is known by its doc_id, and one without an id by its text.
+    """
+    key = F.coalesce(docs["doc_id"].cast("string"), F.sha2(docs["text"].cast("binary"), 256))
+    leaks = _leaks(docs.select(key.alias("key"), "text"), items, min_score).select(F.col("key").alias("_leaked")).distinct()
+    return docs.join(leaks, key == F.col("_leaked"), "left_anti")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

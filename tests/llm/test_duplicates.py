@@ -127,6 +127,14 @@ def test_edited_item_is_found_in_every_document_that_holds_it(spark):
     assert sorted(row.doc_id for row in found) == list(range(30))
 
 
+def test_clean_documents_without_id_stay_beside_a_leaking_one(spark):
+    item = prose(80, 30)
+    texts = [" ".join(item), " ".join(prose(81, 50)), None, ""]
+    docs = spark.createDataFrame([(None, text, "x", str(i)) for i, text in enumerate(texts)], DOCS)
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert sorted(row.print for row in decontamination.drop_leaks(docs, items).collect()) == ["1", "2", "3"]
+
+
 def test_alignment_score():
     item = list("abcdefghij")
     assert decontamination.alignment_score(item, ["x", *item, "y"]) == 1
