@@ -19,7 +19,7 @@ from barwise.operators import windows as W
 from barwise.operators.joins import asof_join, interval_lookup
 from barwise.plans.common import bars, table
 from barwise.plans.model_jobs import next_range_model, train_and_gate
-from barwise.plans.trade_jobs import default_account
+from barwise.plans.trade_jobs import default_account, scalp_exits
 from barwise.schema import ACCOUNT_SNAPSHOT_SCHEMA, KLINE_POLL_SCHEMA, STRATEGY_PARAM_SCHEMA
 from barwise.session import materialize, scratch_path
 from barwise.sources import accounts as A
@@ -232,17 +232,24 @@ def trade_summary(trades: DataFrame, keys=("preset", "symbol")) -> DataFrame:
     )
 
 
+def scalp_preset_trades(b: DataFrame) -> DataFrame:
+    """Trades of the 15m scalp preset, one at a time per symbol and side, with exits searched to the end of the bars."""
+    return _tagged(scalp_exits(b, max_hold=None), "scalp_15m")
+
+
+def _tagged(trades: DataFrame, preset: str) -> DataFrame:
+    """Trades that don't overlap, with their preset and percent profit."""
+    pnl = _sign() * (F.col("exit_price") - F.col("entry_price")) / F.col("entry_price") * 100
+    return X.non_overlapping(trades).select(F.lit(preset).alias("preset"), "symbol", F.col("signal_ts").alias("entry_ts"),
+                                            "side", "entry_price", "outcome", "exit_ts", "exit_price", pnl.alias("pnl_pct"))
+
+
 def preset_trades(spark: SparkSession, base: str) -> DataFrame:
     """Closed trades of the band, Heikin-Ashi, scalp and breakout presets in one table tagged by preset."""
-    from barwise.plans.trade_jobs import scalp_trade_exits
     cols = ["preset", "symbol", "entry_ts", "side", "entry_price", "outcome", "exit_ts", "exit_price", "pnl_pct"]
     band = band_trade_outcomes(spark, base).withColumnRenamed("rule", "preset")
     ha = ha_trade_outcomes(spark, base).withColumn("preset", F.lit("ha_5m"))
-    sc = X.non_overlapping(scalp_trade_exits(spark, base)).withColumn("preset", F.lit("scalp_15m"))
-    sc = sc.select("preset", "symbol", F.col("signal_ts").alias("entry_ts"), "side", "entry_price", "outcome",
-                   "exit_ts", "exit_price",
-                   (_sign() * (F.col("exit_price") - F.col("entry_price")) / F.col("entry_price") * 100)
-                   .alias("pnl_pct"))
+    sc = scalp_preset_trades(bars(spark, base, ["15m"]))
     bo = breakout_trade_table(spark, base).withColumn("preset", F.lit("breakout_6h"))
     bo = bo.withColumn("pnl_pct", F.col("pnl_pct") / F.col("leverage"))
     closed = ("target", "stop", "ema_touch", "band", "session_end", "expired")

@@ -211,7 +211,7 @@ def rule_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return g.join(fall, same, "left").select(*g.columns, F.coalesce("max_fall", F.lit(0.0)).alias("max_fall_cash"))
 
 
-def scalp_exits(b: DataFrame, max_hold: int = 96) -> DataFrame:
+def scalp_exits(b: DataFrame, max_hold: int | None = 96) -> DataFrame:
     sig = G.scalp(b).select("symbol", "timeframe", "signal_ts", "side", F.col("price").alias("entry_price"),
                             "target", "stop")
     long_t = F.col("bar_close") >= F.col("target")

@@ -22,6 +22,18 @@ def test_trade_summary_matches_pandas(spark):
     assert np.isclose(a["growth"], 1.02 * 0.99)
 
 
+def test_scalp_trades_wait_for_their_exit(spark):
+    # Bars made up for the test: a stable pair that stays within 0.02% for 300 bars and then jumps by 1%.
+    close = 1 + 2e-4 * np.sin(np.arange(300) / 5)
+    close = np.append(close, [1.01] * 3)
+    bars = pd.DataFrame({"symbol": "X", "timeframe": "15m", "ts": pd.date_range("2024-01-01", periods=303, freq="15min"),
+                         "open": close, "high": close, "low": close, "close": close, "volume": 100.0})
+    got = PJ.scalp_preset_trades(spark.createDataFrame(bars)).toPandas()
+    first = got[got["entry_ts"] < "2024-01-03"]
+    assert set(first["side"]) == {"long", "short"}
+    assert set(zip(first["side"], first["outcome"])) == {("long", "target"), ("short", "stop")}
+
+
 def test_preset_performance_runs_on_tables(spark, small):
     out = PJ.preset_performance(spark, small).toPandas()
     assert set(out["preset"]) <= {"band_5m", "band_15m", "band_1h", "ha_5m", "scalp_15m", "breakout_6h"}
