@@ -19,7 +19,7 @@ from barwise.operators import windows as W
 from barwise.operators.joins import asof_join, interval_lookup
 from barwise.plans.common import bars, table
 from barwise.plans.model_jobs import next_range_model, train_and_gate
-from barwise.plans.trade_jobs import default_account, scalp_exits
+from barwise.plans.trade_jobs import default_account, ema_exits, scalp_exits
 from barwise.schema import ACCOUNT_SNAPSHOT_SCHEMA, KLINE_POLL_SCHEMA, STRATEGY_PARAM_SCHEMA
 from barwise.session import materialize, scratch_path
 from barwise.sources import accounts as A
@@ -237,6 +237,11 @@ def scalp_preset_trades(b: DataFrame) -> DataFrame:
     return _tagged(scalp_exits(b, max_hold=None), "scalp_15m")
 
 
+def ema_scalp_preset_trades(b: DataFrame) -> DataFrame:
+    """Trades of the 5m scalp preset, which ends a trade when the close crosses EMA21, likewise."""
+    return _tagged(ema_exits(b, max_hold=None), "scalp_5m")
+
+
 def _tagged(trades: DataFrame, preset: str) -> DataFrame:
     """Trades that don't overlap, with their preset and percent profit."""
     pnl = _sign() * (F.col("exit_price") - F.col("entry_price")) / F.col("entry_price") * 100
@@ -249,10 +254,11 @@ def preset_trades(spark: SparkSession, base: str) -> DataFrame:
     cols = ["preset", "symbol", "entry_ts", "side", "entry_price", "outcome", "exit_ts", "exit_price", "pnl_pct"]
     band = band_trade_outcomes(spark, base).withColumnRenamed("rule", "preset")
     ha = ha_trade_outcomes(spark, base).withColumn("preset", F.lit("ha_5m"))
-    sc = scalp_preset_trades(bars(spark, base, ["15m"]))
+    sc = scalp_preset_trades(bars(spark, base, ["15m"])).unionByName(
+        ema_scalp_preset_trades(bars(spark, base, ["5m"])))
     bo = breakout_trade_table(spark, base).withColumn("preset", F.lit("breakout_6h"))
     bo = bo.withColumn("pnl_pct", F.col("pnl_pct") / F.col("leverage"))
-    closed = ("target", "stop", "ema_touch", "band", "session_end", "expired")
+    closed = ("target", "stop", "ema_touch", "ema_cross", "band", "session_end", "expired")
     out = band.select(*cols).unionByName(ha.select(*cols)).unionByName(sc.select(*cols)).unionByName(bo.select(*cols))
     return out.filter(F.col("outcome").isin(*closed))
 

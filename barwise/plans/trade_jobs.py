@@ -228,16 +228,20 @@ def scalp_trade_exits(spark: SparkSession, base: str, timeframe: str = "15m", ma
     return scalp_exits(bars(spark, base, [timeframe]), max_hold)
 
 
-def scalp_ema_exits(spark: SparkSession, base: str, timeframe: str = "5m", max_hold: int = 96) -> DataFrame:
+def ema_exits(b: DataFrame, max_hold: int | None = 96) -> DataFrame:
     """Unvetoed scalp signals on the right side of EMA9, exited when the close crosses back over EMA21."""
-    b = bars(spark, base, [timeframe])
     sig = G.scalp(b, veto=None)
     sig = sig.filter(F.when(F.col("side") == "long", F.col("price") > F.col("ema9"))
                      .otherwise(F.col("price") < F.col("ema9")))
-    sig = sig.select("symbol", "timeframe", "signal_ts", "side", "price")
+    sig = sig.select("symbol", "timeframe", "signal_ts", "side", F.col("price").alias("entry_price"))
     eb = I.emas(b, (21,))
-    out = X.bar_exits(sig, eb, max_hold, F.col("bar_close") >= F.col("ema21"), F.col("bar_close") <= F.col("ema21"),
-                      F.lit("ema_cross"), F.lit("ema_cross"), extra_bar_cols=["ema21"])
+    return X.bar_exits(sig, eb, max_hold, F.col("bar_close") >= F.col("ema21"), F.col("bar_close") <= F.col("ema21"),
+                       F.lit("ema_cross"), F.lit("ema_cross"), extra_bar_cols=["ema21"])
+
+
+def scalp_ema_exits(spark: SparkSession, base: str, timeframe: str = "5m", max_hold: int = 96) -> DataFrame:
+    """Exits of ``ema_exits`` within ``max_hold`` bars, with percent profit."""
+    out = ema_exits(bars(spark, base, [timeframe]), max_hold).withColumnRenamed("entry_price", "price")
     sign = F.when(F.col("side") == "long", F.lit(1.0)).otherwise(F.lit(-1.0))
     return out.select("symbol", "signal_ts", "side", "price", "outcome", "exit_ts", "exit_price",
                       (sign * (F.col("exit_price") - F.col("price")) / F.col("price") * 100).alias("pnl_pct"))

@@ -36,5 +36,6 @@ def test_scalp_trades_wait_for_their_exit(spark):
 
 def test_preset_performance_runs_on_tables(spark, small):
     out = PJ.preset_performance(spark, small).toPandas()
-    assert set(out["preset"]) <= {"band_5m", "band_15m", "band_1h", "ha_5m", "scalp_15m", "breakout_6h"}
+    assert set(out["preset"]) <= {"band_5m", "band_15m", "band_1h", "ha_5m", "scalp_5m", "scalp_15m", "breakout_6h"}
+    assert {"scalp_5m", "scalp_15m"} <= set(out["preset"])
     assert (out["win_rate"].between(0, 1)).all() and (out["trades"] > 0).all()
