@@ -36,6 +36,7 @@ _CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
 _CODES[128:] = 27
 _OUTSIDE = ".,;:?\"'()[]{}<>#%&=~`/\\"
 _SPREAD = re.compile(r"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
+_DOUBLE = re.compile(r"(.)\1")
 _TRIPLE = re.compile(r"(.)\1\1")
 _SWAP, _DROP = -1.0, -0.5
 
@@ -65,17 +66,24 @@ def _code(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27
 
 
-def restore(word: str, model: np.ndarray | list) -> str:
+def restore(word: str, model: np.ndarray | list, spaced: bool = False) -> str:
     """Likeliest plain reading of a lower-case word.
 
     Every character may stay a letter, stand for a look-alike letter, or be left out if it is a separator or
-    repeats the one before; a state is the last two letters read.
+    repeats the one before; a state is the last two letters read. With ``spaced``, words may end and start between
+    any two characters, and the reading has spaces there.
     """
     paths = {(0, 0): (0.0, "")}
     before = ""
     for char in word:
         readings = [(char, 0.0)] if char.isalpha() else [(letter, _SWAP) for letter in LOOK_ALIKES.get(char, "")]
         following: dict[tuple[int, int], tuple[float, str]] = {}
+        if spaced:
+            ended: dict[tuple[int, int], tuple[float, str]] = {}
+            for (a, b), (score, text) in paths.items():
+                if b:
+                    ended[b, 0] = max(ended.get((b, 0), (-np.inf, "")), (score + model[a][b][0], text + " "))
+            paths = {**paths, **ended}
         for (a, b), (score, text) in paths.items():
             options = [((b, _code(letter)), score + cost + model[a][b][_code(letter)], text + letter) for letter, cost in readings]
             if char == before or not readings:
@@ -87,24 +95,46 @@ def restore(word: str, model: np.ndarray | list) -> str:
     return max((score + model[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
 
 
+def _marks(reading: str) -> list[str]:
+    return [reading + ".", *(reading[:n] for n in (4, 5, 6) if len(reading) >= n)]
+
+
 def word_marks(word: str, model: np.ndarray | list) -> tuple[str, ...]:
-    """What a word can be known by: its plain reading, whole and by its first 4 to 6 letters, which endings share."""
+    """What a word can be known by: its plain reading, whole and by its first 4 to 6 letters, which endings share.
+
+    The likeliest reading stands apart behind ``~``, as it may leave out a letter that belongs there: so doubled letters
+    are seen through, and "ass" is still told from "as". Of a word without letters, often a number, only the whole
+    reading counts. A run of single characters is known by the words it may hold.
+    """
+    if " " in word or "\t" in word:
+        run = "".join(word.split())
+        parts = {run, run[1:], run[:-1], run[1:-1], *restore(run.lower(), model, spaced=True).split()}
+        return tuple({mark for part in parts if len(part) > 1 for mark in word_marks(part, model)})
     core = word.lower().strip(_OUTSIDE).rstrip("!")
-    if not core.isalpha() or _TRIPLE.search(core):
-        if not any(map(str.isalpha, core)):
-            return ()
-        core = restore(core, model)
-    return (core + ".", *(core[:n] for n in (4, 5, 6) if len(core) >= n))
+    plain = core.isalpha()
+    likeliest = restore(core, model) if not plain or _DOUBLE.search(core) else core
+    if not likeliest:
+        return ()
+    if not any(map(str.isalpha, core)):
+        return (f"~{likeliest}.",)
+    reading = core if plain and not _TRIPLE.search(core) else likeliest
+    return (*_marks(reading), *("~" + mark for mark in _marks(likeliest)))
 
 
 def _words(text: str) -> list[str]:
-    """Words of a text, and runs of at least four single characters joined to one."""
-    return [*text.split(), *("".join(run.split()) for run in _SPREAD.findall(text))]
+    """Words of a text, and its runs of at least four single characters."""
+    return [*text.split(), *_SPREAD.findall(text)]
+
+
+def with_likeliest(kept: dict[str, float], chances: dict[str, float], model: np.ndarray | list) -> dict[str, float]:
+    """Kept marks and, where ``chances`` has them too, the marks of their likeliest readings."""
+    read = ["~" + restore(mark.rstrip("."), model) + "." * mark.endswith(".") for mark in kept]
+    return kept | {mark: chances[mark] for mark in read if mark in chances}
 
 
 def learn_markers(docs: DataFrame, labels: DataFrame, model: np.ndarray, limit: int = LABELLED,
                   markers: int = MARKERS) -> dict[str, float]:
-    """Up to ``markers`` word marks that set labelled toxic texts apart, with the chance that a text with one is toxic.
+    """Up to ``markers`` word marks, and as many of likeliest readings, that set labelled toxic texts apart, with the chance that a text with one is toxic.
 
     Learns from at most ``limit`` labelled texts of each kind. Copies and most near copies count once, as they share
     the smallest hash of their phrases; else every word of a much copied text would look like a marker. A mark must
@@ -138,16 +168,16 @@ def learn_markers(docs: DataFrame, labels: DataFrame, model: np.ndarray, limit:
     best = sample.select("text", "label").mapInPandas(counts, "mark string, clean long, toxic long").groupBy("mark").agg(
         F.sum("toxic").alias("texts"), chance.alias("chance")).where(
         (F.col("texts") >= least) & (F.col("chance") >= MIN_CHANCE)).orderBy(
-        F.desc("chance"), F.desc("texts"), "mark").limit(markers)
+        F.desc("chance"), F.desc("texts"), "mark").limit(2 * markers)
     chances = dict(best.select("mark", "chance").toPandas().itertuples(index=False))
 
     @pandas_udf("array<string>")
     def marks_in(texts: pd.Series) -> pd.Series:
-        marks = Memo(lambda word: [mark for mark in word_marks(word, table) if mark in chances])
+        marks = Memo(lambda word: [mark for mark in word_marks(word, table) if mark in chances and mark[0] != "~"])
         return pd.Series([sorted({mark for word in _words(text) for mark in marks[word]}) for text in texts], dtype=object)
 
     explained = sample.where("label = 1").select(marks_in("text").alias("marks")).toPandas()["marks"]
-    return explaining_marks([set(marks) for marks in explained], chances, least)
+    return with_likeliest(explaining_marks([set(marks) for marks in explained], chances, least), chances, table)
 
 
 def explaining_marks(texts: list[set[str]], chances: dict[str, float], least: float) -> dict[str, float]:

@@ -65,6 +65,20 @@ def test_toxicity_on_held_out_documents_and_disguised_words(spark):
     assert toxicity.learn_markers(docs, labels.limit(0), model) == {}
 
 
+def test_doubled_letters_signs_alone_and_spaced_words_are_seen_through(spark):
+    # Disguised insults made up for the test.
+    docs, labels = labelled_documents(spark)
+    model = toxicity.letter_model(docs)
+    markers = toxicity.learn_markers(docs, labels, model)
+    texts = ["ta nittwottle mi", "ta nniittwwoottllee mi", "ta a n i t w o t t l e mi", "ta n i t w o t t l e y mi"]
+    plain = ["ta ko mi", "ta 1200 a b c d e mi", "sulann koo"]
+    rows = spark.createDataFrame([(text,) for text in texts + plain], "text string")
+    scores = rows.select(toxicity.toxicity_score(spark, rows["text"], model, markers).alias("s")).toPandas()["s"]
+    assert (scores >= 0.7).tolist() == [True] * 4 + [False] * 3
+    table = toxicity.letter_model(spark.createDataFrame([("zeta loiter " * 50,)], "text string")).tolist()
+    assert toxicity.word_marks("2374", table) == ("~zeta.",)
+
+
 def test_restored_words_follow_the_letter_model(spark):
     model = toxicity.letter_model(spark.createDataFrame([("nitwottle grumble " * 50,)], "text string")).tolist()
     assert toxicity.restore("n1tw0ttle", model) == "nitwottle"
