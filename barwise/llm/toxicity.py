@@ -7,6 +7,7 @@ the corpus finds likeliest. The restored words are then compared with those that
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from barwise.llm.words import Memo, encoded, window_hashes, word_hashes
 LABELLED = 10_000
 MARKERS = 5_000
 MIN_TEXTS = 4
-MIN_SHARE = 0.01
+SURE = 3.0
 MIN_CHANCE = 0.7
 CLOSE = 2
 
@@ -132,13 +133,23 @@ def with_likeliest(kept: dict[str, float], chances: dict[str, float], model: np.
     return kept | {mark: chances[mark] for mark in read if mark in chances}
 
 
+def fewest_texts(toxic: int, clean: int, share: float) -> int:
+    """Toxic texts that a mark without a clean one needs as evidence, in a sample of ``toxic`` and ``clean`` texts.
+
+    Depends on how the two compare and on the ``share`` of toxic texts, not on how many labels there are.
+    """
+    likely = MIN_CHANCE / (1 - MIN_CHANCE) * (1 - share) / share * toxic / clean - 1
+    return max(MIN_TEXTS, math.ceil(likely), math.ceil(SURE ** 2 * toxic / clean))
+
+
 def learn_markers(docs: DataFrame, labels: DataFrame, model: np.ndarray, limit: int = LABELLED,
                   markers: int = MARKERS) -> dict[str, float]:
     """Up to ``markers`` word marks, and as many of likeliest readings, that set labelled toxic texts apart, with the chance that a text with one is toxic.
 
     Learns from at most ``limit`` labelled texts of each kind. Copies and most near copies count once, as they share
     the smallest hash of their phrases; else every word of a much copied text would look like a marker. A mark must
-    occur in ``MIN_SHARE`` of the toxic texts, and in ``MIN_TEXTS``; ``explaining_marks`` chooses among them. The chance assumes the share of toxic texts that the labels show.
+    occur in ``fewest_texts`` toxic texts, and in more than chance would give by ``SURE`` standard deviations;
+    ``explaining_marks`` chooses among them. The chance assumes the share of toxic texts that the labels show.
     """
     table = model.tolist()
 
@@ -164,10 +175,12 @@ def learn_markers(docs: DataFrame, labels: DataFrame, model: np.ndarray, limit:
         return {}
     toxic, clean = ((F.sum(kind) + 1) / size for kind, size in (("toxic", sizes[1]), ("clean", sizes[0])))
     chance = toxic * share / (toxic * share + clean * (1 - share))
-    least = max(MIN_TEXTS, MIN_SHARE * sizes[1])
+    least = fewest_texts(sizes[1], sizes[0], share)
+    even, both = sizes[1] / (sizes[0] + sizes[1]), F.col("texts") + F.col("clean_texts")
+    sure = F.col("texts") - both * even >= SURE * F.sqrt(both * even * (1 - even))
     best = sample.select("text", "label").mapInPandas(counts, "mark string, clean long, toxic long").groupBy("mark").agg(
-        F.sum("toxic").alias("texts"), chance.alias("chance")).where(
-        (F.col("texts") >= least) & (F.col("chance") >= MIN_CHANCE)).orderBy(
+        F.sum("toxic").alias("texts"), F.sum("clean").alias("clean_texts"), chance.alias("chance")).where(
+        (F.col("texts") >= least) & sure & (F.col("chance") >= MIN_CHANCE)).orderBy(
         F.desc("chance"), F.desc("texts"), "mark").limit(2 * markers)
     chances = dict(best.select("mark", "chance").toPandas().itertuples(index=False))
 

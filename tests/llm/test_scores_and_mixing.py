@@ -79,6 +79,22 @@ def test_doubled_letters_signs_alone_and_spaced_words_are_seen_through(spark):
     assert toxicity.word_marks("2374", table) == ("~zeta.",)
 
 
+def test_rare_sure_marker_is_learned_from_many_labels(spark):
+    # Made up for the test: one insult in most toxic texts and another, rare one in under a hundredth of them.
+    random.seed(5)
+    docs, labels = [], []
+    for i in range(9_000):
+        toxic = i % 2
+        insult = ("nitwottle" if i % 301 < 2 else "grumblefuss") if toxic else "ko"
+        docs.append((i, f"{sentence(12)} {insult} {sentence(3)}", "s", "x"))
+        labels.append((i, 1, toxic))
+    docs, labels = spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, LABELS)
+    markers = toxicity.learn_markers(docs, labels, toxicity.letter_model(docs))
+    assert any(mark.startswith("nitw") for mark in markers) and any(mark.startswith("grum") for mark in markers)
+    assert all(mark.strip("~")[:3] in ("nit", "gru") for mark in markers)
+    assert toxicity.fewest_texts(10_000, 10_000, 0.12) == toxicity.fewest_texts(1_000, 1_000, 0.12) == 17
+
+
 def test_restored_words_follow_the_letter_model(spark):
     model = toxicity.letter_model(spark.createDataFrame([("nitwottle grumble " * 50,)], "text string")).tolist()
     assert toxicity.restore("n1tw0ttle", model) == "nitwottle"
