@@ -1,9 +1,9 @@
 """Spelling variants: words that differ by one letter, and the common form that a rare one stands for.
 
 Words are indexed by grams of variable length. A gram starts at every letter and grows until few words hold it, so that
-lists stay short. One edit only changes the grams across its place, and a word knows how many these are at most. Two near
-words therefore share one of the rarest grams of each, one more than that bound, at nearly the same place. Only the
-lists of those grams are merged, and pairs found there are verified.
+lists stay short. One edit only changes the grams across its place. A word therefore looks into the lists of just so many
+of its rarest grams that no place lies within all of them: any near word still has one of them, at nearly the same place.
+Pairs found there are verified.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ LETTERS = "A-Za-zÀ-ÿ"
 MIN_LENGTH = 7
 MIN_COUNT = 2
 SHORTEST_GRAM = 3
-MAX_FREQUENT = 1 << 18
-MIN_LIST = 16
+MAX_FREQUENT = 1 << 15
+MIN_LIST = 64
 FORM_RATIO = 10
 
 _START, _END = "^", "$"
@@ -45,61 +45,68 @@ def count_words(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
         F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
-def frequent_grams(words: DataFrame, longest: int, most: int = MAX_FREQUENT) -> set[str]:
-    """Grams up to ``longest`` letters that so many words hold that at most ``most`` grams can be like them.
+def frequent_grams(words: DataFrame, longest: int, most: int = MAX_FREQUENT) -> dict[str, int]:
+    """Grams of up to ``longest`` letters that many words hold, with their numbers of words.
 
-    That bound holds for words of any number: a gram counts as frequent from the share of all grams that it would need.
+    What counts as many grows with the words, so that there can't be more than ``most`` such grams.
     """
     marked = F.concat(F.lit(_START), "word", F.lit(_END))
-    grams = None
-    for size in range(SHORTEST_GRAM, longest + 1):
-        places = F.sequence(F.lit(1), F.length(marked) - size + 1)
-        one_size = words.where(F.length("word") + 2 >= size).select(
-            F.explode(F.transform(places, lambda at, size=size: F.substring(marked, at, F.lit(size)))).alias("gram"))
-        grams = one_size if grams is None else grams.unionByName(one_size)
-    if grams is None:
-        return set()
+    places = words.select(marked.alias("marked"), F.explode(F.sequence(F.lit(1), F.length(marked))).alias("at"))
+    sizes = places.select("marked", "at", F.explode(F.sequence(F.lit(SHORTEST_GRAM), F.lit(longest))).alias("size"))
+    grams = sizes.where(F.col("at") + F.col("size") <= F.length("marked") + 1).select(
+        F.substring("marked", F.col("at"), F.col("size")).alias("gram"))
     total = words.agg(F.coalesce(F.sum(F.length("word") * (longest - SHORTEST_GRAM + 1)), F.lit(0))).first()[0]
     limit = max(MIN_LIST, -(-total // most))
-    return {row["gram"] for row in grams.groupBy("gram").count().where(F.col("count") > limit).toLocalIterator()}
+    return dict(map(tuple, grams.groupBy("gram").count().where(F.col("count") > limit).toLocalIterator()))
 
 
-def rarest_grams(word: str, frequent: set[str], longest: int) -> list[tuple[str, int]]:
-    """Grams of a word and their places, as many that a word one edit away shares at least one of its own such grams."""
+def word_grams(word: str, frequent: dict[str, int], longest: int) -> list[tuple[str, int]]:
+    """The gram at each place of a word that has one, with marks for the word's start and end."""
     marked = _START + word + _END
-    grams, across = [], [0] * len(marked)
+    grams = []
     for at in range(len(marked) - SHORTEST_GRAM + 1):
-        end = at + SHORTEST_GRAM
-        while end < min(at + longest, len(marked)) and marked[at:end] in frequent:
+        end, last = at + SHORTEST_GRAM, min(at + longest, len(marked))
+        while end < last and marked[at:end] in frequent:
             end += 1
-        gram = marked[at:end]
-        grams.append((gram in frequent, gram, at))
-        for place in range(at, end):
-            across[place] += 1
-    # The marks are never edited, but a letter can be added beside them, within the grams across the next letter.
-    return [(gram, at) for _, gram, at in sorted(grams)[:max(across[1:-1]) + 1]]
+        grams.append((marked[at:end], at))
+    return grams
+
+
+def rarest_apart(grams: list[tuple[str, int]], frequent: dict[str, int]) -> list[int]:
+    """Places of the two grams without a common letter that the fewest words hold: one edit can't change both."""
+    costs = [(frequent.get(gram, 0), -len(gram)) for gram, _ in grams]
+    pairs = ((costs[i][0] + costs[j][0], costs[i][1] + costs[j][1], i, j)
+             for i, (gram, at) in enumerate(grams) for j in range(at + len(gram), len(grams)))
+    return list(min(pairs)[2:])
 
 
 def near_words(words: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for all words one inserted, deleted or replaced letter apart, in both directions.
 
-    ``words`` has distinct ``word`` of ``min_length`` letters or more (at least 3), and ``n``.
+    ``words`` has distinct ``word`` of ``min_length`` letters or more (at least 4), and ``n``.
     """
-    longest = max(SHORTEST_GRAM, min_length - 1)
+    if min_length <= SHORTEST_GRAM:
+        raise ValueError(f"words of {SHORTEST_GRAM} letters or fewer can't be told apart by grams")
+    longest = max(SHORTEST_GRAM, min_length - 2)  # leaves room for a second gram behind the first
     frequent = words.sparkSession.sparkContext.broadcast(frequent_grams(words, longest))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(word, n, gram, at, len(word)) for word, n in zip(batch["word"], batch["n"])
-                    for gram, at in rarest_grams(word, frequent.value, longest)]
-            yield pd.DataFrame(rows, columns=["word", "n", "gram", "at", "size"])
-
-    lists = materialize(words.select("word", "n").mapInPandas(index, "word string, n long, gram string, at int, size int"))
+            grams = [word_grams(word, frequent.value, longest) for word in batch["word"]]
+            yield pd.DataFrame({"word": batch["word"], "n": batch["n"], "size": batch["word"].map(len),
+                                "grams": [[gram for gram, _ in held] for held in grams],
+                                "rare": [rarest_apart(held, frequent.value) for held in grams]})
+
+    indexed = materialize(words.select("word", "n").mapInPandas(
+        index, "word string, n long, size int, grams array<string>, rare array<int>"))
+    lists = indexed.select("word", "n", "size", F.posexplode("grams").alias("at", "gram"))
     # A gram stands at the same place in a word of equal length, and there or one further on in a longer one.
-    keys = F.array(*[F.struct((F.col("at") + moved).alias("at"), (F.col("size") + longer).alias("size"))
+    keys = F.array(*[F.struct((F.col("at") + moved).alias("at"), (F.col("a_size") + longer).alias("size"))
                      for moved, longer in ((0, 0), (0, 1), (1, 1))])
-    probes = lists.select(F.col("word").alias("a"), F.col("n").alias("a_n"), "gram", F.col("size").alias("a_size"),
-                          F.explode(keys).alias("key")).select("a", "a_n", "a_size", "gram", "key.at", "key.size")
+    probes = indexed.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.col("size").alias("a_size"), "grams",
+                            F.explode("rare").alias("at"))
+    probes = probes.select("a", "a_n", "a_size", F.element_at("grams", F.col("at") + 1).alias("gram"), F.explode(keys).alias("key"))
+    probes = probes.select("a", "a_n", "a_size", "gram", "key.at", "key.size")
     pairs = probes.join(lists, ["gram", "at", "size"]).where(
         ((F.col("a_size") < F.col("size")) | (F.col("a") < F.col("word"))) & (F.levenshtein("a", "word", 1) == 1)).select(
         "a", "a_n", F.col("word").alias("b"), F.col("n").alias("b_n")).distinct()
