@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.functions.time import session_end, tf_seconds_col
+from barwise.functions.time import tf_seconds_col
 from barwise.operators.forecasts import Z95, auto_ar
+from barwise.operators.forming import FIRING
 from barwise.operators.joins import asof_join
 from barwise.operators.windows import series_window
 from barwise.schema import SERIES
@@ -72,33 +73,24 @@ def forecasts_at(signals: DataFrame, bars: DataFrame, tf_col: str = "forecast_tf
     return hist.groupBy(*SIGNAL_ID).applyInPandas(_fit_fn(min_bars, z), FORECAST_SCHEMA)
 
 
-def pullback_entries(signals: DataFrame, bars: DataFrame, fine_tf: str = "5m", hours: int = 6) -> DataFrame:
-    """First fine bar of the signal's session that trades through the fixed bound, if the stop is valid.
+def pullback_entries(signals: DataFrame, fired: DataFrame, hours: int = 6) -> DataFrame:
+    """First later moment of the signal's session at which the rule still fires, the price is beyond the bound and the stop valid.
 
-    ``signals`` holds ``bound`` (forecast lower bound for a long, upper for a
-    short) and ``stop``. A long enters when a bar's low reaches the bound, a
-    short when its high does; the entry price is the bound and the entry time
-    the end of that bar. A bound already beyond the stop gives no entry.
+    ``signals`` has a row per symbol, session, rule and side with ``signal_ts`` and the fixed ``bound`` (forecast lower bound
+    for a long, upper for a short); ``fired`` are the moments at which the rules fire on the forming bar. The stop is
+    valid while the price has not passed it. Stop and band are those of the entry moment.
     """
-    from barwise.functions.time import timeframe_seconds
-    step = timeframe_seconds(fine_tf)
     long = F.col("side") == "long"
-    valid = F.coalesce(F.when(long, F.col("bound") > F.col("stop")).otherwise(F.col("bound") < F.col("stop")),
-                       F.lit(False))
-    s = signals.withColumns({"stop_valid": valid, "session_end": session_end("signal_ts", hours)})
-    scan = s.filter(F.col("stop_valid")).select(
-        *SIGNAL_ID, "bound", expand_steps(F.col("signal_ts"), F.col("session_end") - F.expr(f"INTERVAL {step} SECONDS"),
-                                          F.lit(step), "__t"))
-    scan = scan.withColumn("ts", F.timestamp_seconds("__t")).drop("__t")
-    fine = bars.filter(F.col("timeframe") == fine_tf).select("symbol", "ts", "high", "low")
-    touch = scan.join(fine, ["symbol", "ts"]).filter(
-        F.when(F.col("side") == "long", F.col("low") <= F.col("bound")).otherwise(F.col("high") >= F.col("bound")))
-    first = touch.groupBy(*SIGNAL_ID).agg(F.min("ts").alias("__touch"))
-    out = s.join(first, SIGNAL_ID, "left")
-    return out.withColumns({
-        "entry_ts": F.timestamp_seconds(F.unix_seconds("__touch") + step),
-        "entry_price": F.when(F.col("__touch").isNotNull(), F.col("bound")),
-    }).drop("__touch")
+    tried = fired.select(*FIRING, "moment", "price", "stop", "band").join(signals.select(*FIRING, "signal_ts", "bound"), FIRING)
+    tried = tried.where((F.col("moment") > F.col("signal_ts")) & F.when(
+        long, (F.col("price") < F.col("bound")) & (F.col("stop") <= F.col("price"))).otherwise(
+        (F.col("price") > F.col("bound")) & (F.col("stop") >= F.col("price"))))
+    end = F.col("session_start") + F.expr(f"INTERVAL {hours} HOURS")
+    first = tried.where(F.col("moment") < end).groupBy(*FIRING).agg(
+        F.min(F.struct("moment", "price", "stop", "band")).alias("entry"))
+    return signals.join(first, FIRING, "left").select(
+        *signals.columns, end.alias("session_end"), F.col("entry.moment").alias("entry_ts"),
+        F.col("entry.price").alias("entry_price"), F.col("entry.stop").alias("stop"), F.col("entry.band").alias("band_exit"))
 
 
 def session_exits(entries: DataFrame, bars: DataFrame, fine_tf: str, conditions: list[tuple[str, Column]]) -> DataFrame:

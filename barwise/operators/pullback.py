@@ -18,15 +18,17 @@ TRADE_ID = ["bot", "symbol", "signal_ts", "side"]
 RULES = ["stop", "band", "gain", "first_tf", "renew_tf"]
 FOUND = ("bot string, symbol string, signal_ts timestamp, side string, bound double, entry_ts timestamp, "
          "entry_price double, outcome string, exit_ts timestamp, exit_price double")
+FOUND_COLUMNS = [field.split()[0] for field in FOUND.split(", ")]
 
 
 def follow_signal(side: str, start: pd.Timestamp, deadline: pd.Timestamp, stop: float, band: float, gain: float,
                   first: pd.DataFrame, renew: pd.DataFrame | None, prices: pd.DataFrame, lookback: int = 200,
-                  min_bars: int = 10) -> tuple:
+                  min_bars: int = 10, exits: dict[pd.Timestamp, tuple[float, float]] | None = None) -> tuple:
     """Bound, entry time and price, outcome, exit time and price of one signal.
 
     All prices are multiplied by -1 for a short, which turns its rules into those of a long. ``renew`` is None for a bot
-    that enters without looking at the stop. A level that is not known (NaN) is never reached.
+    that enters without looking at the stop. A level that is not known (NaN) is never reached. With ``exits``, which gives
+    stop and band by time, only prices at those times are tried, and an entry keeps what it finds there.
     """
     sign = 1.0 if side == "long" else -1.0
     stop, band = sign * stop, sign * band
@@ -43,6 +45,10 @@ def follow_signal(side: str, start: pd.Timestamp, deadline: pd.Timestamp, stop:
         if entry is None:
             if time >= deadline:
                 break
+            if exits is not None:
+                if time not in exits:
+                    continue
+                stop, band = sign * exits[time][0], sign * exits[time][1]
             if close < bound:
                 if renew is not None and stop > close:
                     bound = bound_at(renew, time)
@@ -57,31 +63,49 @@ def follow_signal(side: str, start: pd.Timestamp, deadline: pd.Timestamp, stop:
     return (sign * bound, *(entry or (None, None)), "open" if entry else "none", None, None)
 
 
-def pullback_trades(signals: DataFrame, bars: DataFrame, price_tf: str = "5m", hours: int = 6) -> DataFrame:
+def pullback_trades(signals: DataFrame, bars: DataFrame, price_tf: str = "5m", hours: int = 6,
+                    tries: DataFrame | None = None) -> DataFrame:
     """One row per signal with its bound, entry, exit, outcome and percent profit.
 
     ``signals`` has the columns of ``TRADE_ID`` and ``RULES``: the stop and band prices, the share above the bound at which
     the profit is taken, the bar length of the first forecast and that of renewed ones (null: the stop is not looked at
-    on entry). ``bars`` holds all these bar lengths. A signal without earlier bars has the outcome ``none``.
+    on entry). It may have a ``deadline``, by default ``hours`` after the signal. ``bars`` holds all these bar lengths. A
+    signal without earlier bars has the outcome ``none``.
+
+    ``tries`` is for signals that come and go: per signal, the times (``moment``) at which it holds, with the stop and band of
+    each. A signal is then only entered at those times, and has the stop of its entry.
     """
+    given = signals if "deadline" in signals.columns else signals.withColumn(
+        "deadline", F.col("signal_ts") + F.expr(f"INTERVAL {hours} HOURS"))
     lengths = F.array_distinct(F.array_compact(F.array(F.lit(price_tf), "first_tf", "renew_tf")))
-    points = signals.select(*TRADE_ID, *RULES, F.col("signal_ts").alias("at"), F.explode(lengths).alias("timeframe"))
+    points = given.select(*TRADE_ID, *RULES, "deadline", F.col("signal_ts").alias("at"), F.explode(lengths).alias("timeframe"))
     session_bars = hours * 3600 // timeframe_seconds(price_tf) + 1
 
-    def follow(rows: pd.DataFrame) -> pd.DataFrame:
+    def follow(rows: pd.DataFrame, held: pd.DataFrame | None) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame(columns=FOUND_COLUMNS)
         signal = rows.iloc[0]
         series = {tf: part.sort_values("end_ts", ignore_index=True) for tf, part in rows.groupby("timeframe")}
         none = rows.iloc[:0]
+        exits = None if held is None else dict(zip(held["moment"], zip(held["stop"], held["band"])))
         found = follow_signal(
-            signal["side"], signal["signal_ts"], signal["signal_ts"] + pd.Timedelta(hours=hours), signal["stop"],
+            signal["side"], signal["signal_ts"], signal["deadline"], signal["stop"],
             signal["band"], signal["gain"], series.get(signal["first_tf"], none),
             series.get(signal["renew_tf"], none) if isinstance(signal["renew_tf"], str) else None,
-            series.get(price_tf, none))
-        return pd.DataFrame([(*signal[TRADE_ID], *found)], columns=[
-            *TRADE_ID, "bound", "entry_ts", "entry_price", "outcome", "exit_ts", "exit_price"]).astype(
+            series.get(price_tf, none), exits=exits)
+        return pd.DataFrame([(*signal[TRADE_ID], *found)], columns=FOUND_COLUMNS).astype(
             {"entry_ts": "datetime64[us]", "exit_ts": "datetime64[us]", "entry_price": float, "exit_price": float})
 
-    found = bars_around(points, bars, 200, session_bars).groupBy(*TRADE_ID).applyInPandas(follow, FOUND)
+    around = bars_around(points, bars, 200, session_bars).groupBy(*TRADE_ID)
+    if tries is None:
+        found = around.applyInPandas(lambda rows: follow(rows, None), FOUND)
+    else:
+        tries = tries.toDF(*tries.columns)  # columns of its own, as it may derive from the signals
+        found = around.cogroup(tries.groupBy(*TRADE_ID)).applyInPandas(follow, FOUND)
+        entered = tries.select(*TRADE_ID, F.col("moment").alias("entry_ts"), F.col("stop").alias("_stop"))
+        found = found.join(entered, [*TRADE_ID, "entry_ts"], "left")
+        signals = signals.drop("stop")
+        found = found.withColumnRenamed("_stop", "stop")
     move = (F.col("exit_price") - F.col("entry_price")) / F.col("entry_price") * 100
     return signals.join(found, TRADE_ID, "left").withColumns({
         "bound": F.nanvl("bound", F.lit(None).cast("double")),

@@ -34,16 +34,20 @@ def with_prev_range(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 def breakout_levels(bars: DataFrame, k: float = 0.55, anchor: str = "open", strong_mult: float = 2.0,
-                    keys: Sequence[str] = SERIES, prepared: bool = False) -> DataFrame:
-    """Long and short breakout levels and the strong levels ``close[1] ± strong_mult * r``."""
+                    keys: Sequence[str] = SERIES, prepared: bool = False, strong_offset: float | None = None) -> DataFrame:
+    """Long and short breakout levels and the strong levels ``close[1] ± strong_mult * r``.
+
+    A ``strong_offset`` is instead added to both ``close[1] ± r`` with its sign, so that above 0 every short breakout is strong.
+    """
     x = bars if prepared else with_prev_range(bars, keys)
     anchor_col = F.col("open") if anchor == "open" else F.col("prev_close")
     r = F.lit(k) * F.col("prev_range")
+    reach, offset = (F.lit(strong_mult) * r, 0.0) if strong_offset is None else (r, strong_offset)
     return x.withColumns({
         "anchor": F.lit(anchor), "k": F.lit(float(k)), "r": r,
         "long_level": anchor_col + r, "short_level": anchor_col - r,
-        "strong_long": F.col("prev_close") + F.lit(strong_mult) * r,
-        "strong_short": F.col("prev_close") - F.lit(strong_mult) * r,
+        "strong_long": F.col("prev_close") + reach + offset,
+        "strong_short": F.col("prev_close") - reach + offset,
     })
 
 

@@ -89,24 +89,35 @@ def volume_regime(bars: DataFrame, level: float = 40.0) -> DataFrame:
     })
 
 
-def breakout(bars: DataFrame, k: float = 0.55, strong_mult: float = 2.0, rule: str = "breakout",
-             method: str = "span", oscillator_lag: int = 1) -> DataFrame:
-    """Volatility breakout with candle direction, doji blocking and StochRSI filters read ``oscillator_lag`` bars back."""
-    x = I.stoch_rsi(bars, method=method)
-    x = breakout_levels(with_prev_range(x), k, "prev_close", strong_mult, prepared=True)
-    kk, dd = W.lag("k_line", oscillator_lag), W.lag("d_line", oscillator_lag)
-    doji1 = C.is_doji(0.2, True, "prev_open", W.lag("high", 1), W.lag("low", 1), "prev_close")
+def breakout_sides(doji_before: Column, k_line: Column, d_line: Column) -> dict[str, tuple[Column, Column, dict[str, Column]]]:
+    """Conditions of the breakout rule on the columns of ``breakout_levels``; the arguments are read at the bar before."""
     strong_l = F.col("high") > F.col("strong_long")
     strong_s = F.col("low") < F.col("strong_short")
-    unblocked = ~doji1 | F.coalesce(strong_l, F.lit(False)) | F.coalesce(strong_s, F.lit(False))
+    unblocked = ~doji_before | F.coalesce(strong_l, F.lit(False)) | F.coalesce(strong_s, F.lit(False))
     long = ((F.col("high") > F.col("long_level")) & ((F.col("prev_close") > F.col("prev_open")) | strong_l)
-            & (kk < 100) & (dd < 95) & unblocked)
+            & (k_line < 100) & (d_line < 95) & unblocked)
     short = ((F.col("low") < F.col("short_level")) & ((F.col("prev_close") < F.col("prev_open")) | strong_s)
-             & (kk > 0) & (dd > 5) & unblocked)
-    return emit(x, rule, {
-        "long": (long, F.col("long_level"), {"is_strong": F.coalesce(strong_l, F.lit(False))}),
-        "short": (short, F.col("short_level"), {"is_strong": F.coalesce(strong_s, F.lit(False))}),
-    })
+             & (k_line > 0) & (d_line > 5) & unblocked)
+    return {"long": (long, F.col("long_level"), {"is_strong": F.coalesce(strong_l, F.lit(False))}),
+            "short": (short, F.col("short_level"), {"is_strong": F.coalesce(strong_s, F.lit(False))})}
+
+
+def breakout(bars: DataFrame, k: float = 0.55, strong_mult: float = 2.0, rule: str = "breakout",
+             method: str = "span", oscillator_lag: int = 1, strong_offset: float | None = None) -> DataFrame:
+    """Volatility breakout with candle direction, doji blocking and StochRSI filters read ``oscillator_lag`` bars back.
+
+    With ``strong_offset`` the strong levels lie that far above the plain ones, on both sides.
+    """
+    x = I.stoch_rsi(bars, method=method)
+    x = breakout_levels(with_prev_range(x), k, "prev_close", strong_mult, prepared=True, strong_offset=strong_offset)
+    doji1 = C.is_doji(0.2, True, "prev_open", W.lag("high", 1), W.lag("low", 1), "prev_close")
+    return emit(x, rule, breakout_sides(doji1, W.lag("k_line", oscillator_lag), W.lag("d_line", oscillator_lag)))
+
+
+def momentum_sides(gap: Column, slow_gap: Column, gap_before: Column) -> dict[str, tuple[Column, Column, dict[str, Column]]]:
+    """Conditions of the momentum rule on the gaps between the fast and middle, and middle and slow averages."""
+    return {"long": ((gap > 0) & (gap > slow_gap) & (gap > gap_before), F.col("close"), {}),
+            "short": ((gap < 0) & (gap < slow_gap) & (gap < gap_before), F.col("close"), {})}
 
 
 def ema_momentum(bars: DataFrame, fast: int = 9, mid: int = 21, slow: int = 54,
@@ -115,9 +126,7 @@ def ema_momentum(bars: DataFrame, fast: int = 9, mid: int = 21, slow: int = 54,
     x = I.emas(bars, (fast, mid, slow))
     x = x.withColumns({"__g": F.col(f"ema{fast}") - F.col(f"ema{mid}"),
                        "__h": F.col(f"ema{mid}") - F.col(f"ema{slow}")})
-    g, h, g1 = F.col("__g"), F.col("__h"), W.lag("__g", 1)
-    return emit(x, rule, {"long": ((g > 0) & (g > h) & (g > g1), F.col("close"), {}),
-                          "short": ((g < 0) & (g < h) & (g < g1), F.col("close"), {})})
+    return emit(x, rule, momentum_sides(F.col("__g"), F.col("__h"), W.lag("__g", 1)))
 
 
 def scalp(bars: DataFrame, veto: float | None = 30.0, rule: str = "scalp") -> DataFrame:

@@ -9,9 +9,11 @@ from barwise.operators import indicators as I
 from barwise.operators import signals as G
 from barwise.operators import windows as W
 from barwise.operators.bars import resample
+from barwise.operators.forming import FIRING, firing_moments, first_firings
 from barwise.operators.pullback import pullback_trades
 from barwise.operators.returns import SIDES, hit_expr, ratio_expr, with_prev_range
 from barwise.plans.common import bars, table
+from barwise.session import materialize
 
 OUTCOME = ["bound", "stop", "entry_ts", "entry_price", "outcome", "exit_ts", "exit_price", "pnl_pct"]
 SIGNAL_TF = "6h"
@@ -56,6 +58,24 @@ def breakout_bot_trades(spark: SparkSession, base: str) -> DataFrame:
         "bot", "symbol", "signal_ts", "side", "is_strong", *OUTCOME)
 
 
+def live_session_trades(spark: SparkSession, base: str) -> DataFrame:
+    """Breakout and momentum as a live bot trades them, on the 6h bar that is still forming.
+
+    Each rule is judged at the end of every 5m bar. A signal is entered only while it holds; ``confirmed`` tells whether it
+    lasted until the bar closed.
+    """
+    fine = bars(spark, base, ["5m", "15m"])
+    fired = materialize(firing_moments(fine.where("timeframe = '5m'"), bars(spark, base, [SIGNAL_TF])))
+    unknown = F.lit(None).cast("double")
+    firsts = first_firings(fired).select(
+        *FIRING, "first_ts", "fired_moments", "confirmed", F.col("rule").alias("bot"), F.col("first_ts").alias("signal_ts"),
+        (F.col("session_start") + F.expr("INTERVAL 6 HOURS")).alias("deadline"), unknown.alias("stop"), unknown.alias("band"),
+        F.lit(1 / 150).alias("gain"), F.when(F.col("is_strong"), "15m").otherwise("5m").alias("first_tf"), F.lit("5m").alias("renew_tf"))
+    tries = fired.join(firsts.select(*FIRING, "bot", "signal_ts"), FIRING)
+    return pullback_trades(firsts, fine, tries=tries).select(
+        "symbol", "session_start", "rule", "side", "first_ts", "fired_moments", "confirmed", *OUTCOME)
+
+
 def replay_screen(four_hours: DataFrame, first_seen: DataFrame, steps: int = 9, recent: int = 6, surge: float = 1.5,
                   top: int = 3) -> DataFrame:
     """The screen's choice at every bar end, and what it earned on the next bar.

@@ -15,7 +15,7 @@ from barwise.operators import entries as EN
 from barwise.operators import indicators as I
 from barwise.operators import signals as G
 from barwise.operators import trades as X
-from barwise.operators import windows as W
+from barwise.operators.forming import firing_moments, first_firings
 from barwise.operators.joins import asof_join, interval_lookup
 from barwise.plans.common import bars, table
 from barwise.plans.model_jobs import next_range_model, train_and_gate
@@ -44,36 +44,27 @@ def price_bars(spark: SparkSession, base: str, timeframes=("5m", "15m")) -> Data
     return b.unionByName(extra)
 
 
-def breakout_with_context(b6: DataFrame) -> DataFrame:
-    """6h breakout signals with the midpoint stop and the band frozen at the signal bar."""
-    sig = G.breakout(b6).select("symbol", "timeframe", "signal_ts", "side", "price", "is_strong")
-    ctx = I.bollinger(b6, 20, 2.5).select(
-        "symbol", "timeframe", bar_end("ts").alias("signal_ts"), "low", "high",
-        W.lag("open", 1).alias("prev_open"), W.lag("close", 2).alias("close2"), "upper", "lower")
-    lv = X.exit_levels(sig, ctx).select("symbol", "timeframe", "signal_ts", "side", "stop_mid", "band_exit")
-    return sig.join(lv, ["symbol", "timeframe", "signal_ts", "side"], "left")
-
-
-def breakout_entries(spark: SparkSession, base: str, k_timeframe: str = "6h") -> tuple[DataFrame, DataFrame]:
-    """Breakout signals with forecast bounds and their pullback entries, and the fine bars used."""
-    b6 = bars(spark, base, [k_timeframe])
+def breakout_entries(spark: SparkSession, base: str, timeframe: str = "6h") -> tuple[DataFrame, DataFrame]:
+    """Breakouts of the forming bar with their forecast bounds and entries, and the fine bars used."""
     fine = materialize(price_bars(spark, base))
-    sig = materialize(breakout_with_context(b6).withColumn(
+    fired = materialize(firing_moments(fine.filter(F.col("timeframe") == FINE_TF), bars(spark, base, [timeframe])).filter(
+        F.col("rule") == "breakout"))
+    sig = materialize(first_firings(fired).withColumnRenamed("first_ts", "signal_ts").withColumn(
         "forecast_tf", F.when(F.col("is_strong"), F.lit("15m")).otherwise(F.lit(FINE_TF))))
-    fc = EN.forecasts_at(sig, fine)
-    sig = sig.join(fc, EN.SIGNAL_ID, "left")
-    sig = sig.withColumns({
-        "bound": F.when(F.col("side") == "long", F.col("f_lower")).otherwise(F.col("f_upper")),
-        "stop": F.col("stop_mid"),
-    })
-    return materialize(EN.pullback_entries(sig, fine, FINE_TF)), fine
+    sig = sig.join(EN.forecasts_at(sig, fine), EN.SIGNAL_ID, "left")
+    sig = sig.withColumn("bound", F.when(F.col("side") == "long", F.col("f_lower")).otherwise(F.col("f_upper")))
+    return materialize(EN.pullback_entries(sig, fired)), fine
 
 
 def pullback_entries(spark: SparkSession, base: str) -> DataFrame:
-    """Per 6h session: the forecast bound fixed at the breakout signal, and the first 5m bar trading through it."""
+    """Per 6h session: when the breakout first fires on the forming bar, the bound fixed then, and the entry beyond it.
+
+    An entry needs the breakout to fire still and a stop that the price has not passed; ``confirmed`` tells whether the
+    closed bar has the signal too.
+    """
     ent, _ = breakout_entries(spark, base)
-    return ent.select("symbol", "signal_ts", "side", "is_strong", "forecast_tf", "f_point", "bound", "stop",
-                      "stop_valid", "session_end", "entry_ts", "entry_price")
+    return ent.select("symbol", "session_start", "signal_ts", "side", "is_strong", "confirmed", "forecast_tf", "f_point", "bound",
+                      "session_end", "entry_ts", "entry_price", "stop")
 
 
 def breakout_trade_table(spark: SparkSession, base: str, account: str | None = None,

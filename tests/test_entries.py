@@ -40,29 +40,6 @@ def test_forecast_history_reaches_over_gaps(spark):
     assert np.isclose(got["f_point"], auto_ar(pdf["close"].to_numpy()[-201:-1])[2])
 
 
-def test_pullback_entry_is_first_touch_in_session(spark):
-    pdf = random_walk_bars({("AAAUSDT", "5m"): 300})
-    bars = to_spark(spark, pdf)
-    t1 = pd.Timestamp("2024-05-01 06:00")
-    session = pdf[(pdf.ts >= t1) & (pdf.ts < t1 + pd.Timedelta(hours=6))].sort_values("ts")
-    bound_long = float(session["low"].quantile(0.3))
-    bound_short = float(session["high"].quantile(0.7))
-    rows = [{"symbol": "AAAUSDT", "signal_ts": t1, "side": "long", "bound": bound_long, "stop": bound_long - 1},
-            {"symbol": "AAAUSDT", "signal_ts": t1, "side": "short", "bound": bound_short, "stop": bound_short + 1},
-            {"symbol": "AAAUSDT", "signal_ts": t1 + pd.Timedelta(hours=6), "side": "long", "bound": 50.0,
-             "stop": 60.0}]
-    sig = spark.createDataFrame(pd.DataFrame(rows), "symbol string, signal_ts timestamp, side string, "
-                                                    "bound double, stop double")
-    got = EN.pullback_entries(sig, bars).toPandas().set_index(["side", "signal_ts"])
-    first_long = session[session["low"] <= bound_long]["ts"].iloc[0] + pd.Timedelta(minutes=5)
-    first_short = session[session["high"] >= bound_short]["ts"].iloc[0] + pd.Timedelta(minutes=5)
-    assert pd.Timestamp(got.loc[("long", t1), "entry_ts"]) == first_long
-    assert pd.Timestamp(got.loc[("short", t1), "entry_ts"]) == first_short
-    assert got.loc[("long", t1), "entry_price"] == bound_long
-    invalid = got.loc[("long", t1 + pd.Timedelta(hours=6))]
-    assert not invalid["stop_valid"] and pd.isna(invalid["entry_ts"])
-
-
 def test_session_exit_ladder(spark):
     pdf = random_walk_bars({("AAAUSDT", "5m"): 300})
     bars = to_spark(spark, pdf)
