@@ -109,13 +109,13 @@ def zscore(c: str, zero_when_flat: bool = False) -> Column:
 
 
 def standardise(bars: DataFrame, cols: Sequence[str] = OHLCV, test_fraction: float = 0.2,
-                keys: Sequence[str] = SERIES) -> DataFrame:
-    """Per-series z-scores fitted on train rows (all but the last ``ceil(test_fraction * n)`` bars).
+                keys: Sequence[str] = SERIES, eligible: Column | None = None) -> DataFrame:
+    """Per-series z-scores fitted on train rows (all but the last ``ceil(test_fraction * n)`` bars, ``eligible`` ones if given).
 
     Keeps ``mean_<c>``/``sd_<c>`` for every column so ``x = z * sd + mean`` is exact,
     and ``is_test`` for the split.
     """
-    x = with_split(bars, F.lit(True), test_fraction, keys)
+    x = with_split(bars, F.lit(True) if eligible is None else eligible, test_fraction, keys)
     x = train_stats(x, cols, ~F.col("is_test"), keys)
     return x.withColumns({f"z_{c}": zscore(c) for c in cols})
 

@@ -40,8 +40,24 @@ def standardised_features(df: DataFrame, cols: Sequence[str], train: Column,
     return x.drop(*[f"mean_{c}" for c in cols if c != "close"], *[f"sd_{c}" for c in cols if c != "close"])
 
 
+def series_stats(prepared: DataFrame, cols: Sequence[str] = FULL_FEATURES) -> DataFrame:
+    """Per-series mean and population sd of each feature over train rows (a partial aggregate, skew-safe)."""
+    train = prepared.filter(F.col("is_test") == F.lit(False))
+    aggs = []
+    for c in cols:
+        aggs += [F.avg(c).alias(f"mean_{c}"), F.stddev_pop(c).alias(f"sd_{c}")]
+    return train.groupBy(*SERIES).agg(*aggs)
+
+
+def apply_stats(features: DataFrame, stats: DataFrame, cols: Sequence[str] = FULL_FEATURES) -> DataFrame:
+    """``z_<c>`` from saved train statistics; like in ``standardised_features``, series without any get 0 throughout."""
+    x = features.join(stats, list(SERIES), "left")
+    return x.withColumns({f"z_{c}": F.when(F.col(c).isNotNull(), F.coalesce(zscore(c, zero_when_flat=True), F.lit(0.0)))
+                          for c in cols})
+
+
 def assembler(cols: Sequence[str], out: str = "features") -> VectorAssembler:
-    return VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol=out, handleInvalid="skip")
+    return VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol=out, handleInvalid="error")
 
 
 def forest_classifier(label: str, trees: int = DEFAULT_TREES, depth: int = DEFAULT_DEPTH,

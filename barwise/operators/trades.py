@@ -17,13 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barwise.functions.time import bar_end, bucket_start
 from barwise.operators import windows as W
+from barwise.operators.free_trades import take_when_free
 from barwise.operators.joins import asof_join
 from barwise.schema import SERIES
 from barwise.session import materialize
@@ -215,39 +214,16 @@ def largest_fall(trades: DataFrame, keys: Sequence[str], value: str = "pnl_cash"
     return days.groupBy(*keys).agg(F.max("__fall").alias("max_fall"))
 
 
-NON_OVERLAP_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("timeframe", T.StringType()),
-    T.StructField("signal_ts", T.TimestampType()), T.StructField("side", T.StringType()),
-    T.StructField("entry_price", T.DoubleType()), T.StructField("outcome", T.StringType()),
-    T.StructField("exit_ts", T.TimestampType()), T.StructField("exit_price", T.DoubleType()),
-])
+TRADE_COLUMNS = ["symbol", "timeframe", "signal_ts", "side", "entry_price", "outcome", "exit_ts", "exit_price"]
 
 
 def non_overlapping(trades: DataFrame, cooldown_seconds: int = 0, scope: str = "side") -> DataFrame:
     """Keep a trade only when it starts at or after the last kept trade's exit plus the cool-down.
 
-    The greedy pass is sequential within a scope, so it runs per scope
-    (symbol and timeframe, and side for ``scope='side'``) over the trade table,
-    which holds one row per trade and is far smaller than the bars.
+    Trades of one symbol and timeframe exclude each other, with ``scope='side'`` only those of one side. Of trades with
+    the same start, longs come first.
     """
     keys = ["symbol", "timeframe"] + (["side"] if scope == "side" else [])
-    cool = pd.Timedelta(seconds=cooldown_seconds)
-
-    def keep(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.assign(__o=(pdf["side"] != "long").astype(int)).sort_values(
-            ["signal_ts", "__o"], kind="stable")
-        kept, free_at, blocked = [], None, False
-        for row in pdf.itertuples(index=False):
-            if blocked:
-                break
-            if free_at is None or row.signal_ts >= free_at:
-                kept.append(row)
-                if pd.isna(row.exit_ts):
-                    blocked = True
-                else:
-                    free_at = row.exit_ts + cool
-        cols = [f.name for f in NON_OVERLAP_SCHEMA.fields]
-        return pd.DataFrame(kept, columns=list(pdf.columns))[cols] if kept else pd.DataFrame(columns=cols)
-
-    cols = [f.name for f in NON_OVERLAP_SCHEMA.fields]
-    return trades.select(*cols).groupBy(*keys).applyInPandas(keep, NON_OVERLAP_SCHEMA)
+    free = F.col("exit_ts") + F.expr(f"INTERVAL {cooldown_seconds} SECONDS")
+    ties = [F.col("side") != "long", *[F.col(c) for c in ("entry_price", "outcome", "exit_ts", "exit_price")]]
+    return take_when_free(trades.select(*TRADE_COLUMNS), keys, F.col("signal_ts"), free, ties)

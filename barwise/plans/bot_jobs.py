@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from barwise.functions.time import bar_end
+from barwise.functions.time import bar_end, bucket_start
 from barwise.operators import indicators as I
 from barwise.operators import signals as G
 from barwise.operators import windows as W
 from barwise.operators.bars import resample
+from barwise.operators.corridor import corridor_trades
 from barwise.operators.forming import FIRING, firing_moments, first_firings
+from barwise.operators.joins import asof_join
 from barwise.operators.pullback import pullback_trades
 from barwise.operators.returns import SIDES, hit_expr, ratio_expr, with_prev_range
 from barwise.plans.common import bars, table
-from barwise.session import materialize
+from barwise.plans.model_jobs import GATE_RULE, bull_gate, gate_bars, gate_history, range_forecasts
+from barwise.session import materialize, scratch_path
 
 OUTCOME = ["bound", "stop", "entry_ts", "entry_price", "outcome", "exit_ts", "exit_price", "pnl_pct"]
 SIGNAL_TF = "6h"
@@ -76,6 +79,41 @@ def live_session_trades(spark: SparkSession, base: str) -> DataFrame:
         "symbol", "session_start", "rule", "side", "first_ts", "fired_moments", "confirmed", *OUTCOME)
 
 
+def corridors(spark: SparkSession, base: str, prices: DataFrame, start: Column, hours: int = 4) -> DataFrame:
+    """Forecast range, gate and anchored target per symbol and ``hours`` boundary ``since`` from ``start`` on.
+
+    Each comes from bars ended by the boundary, and the models behind them only from bars ended by ``start``.
+    """
+    loaded = gate_bars(spark, base)
+    coarse = loaded.where("timeframe = '4h'")
+    ranges = range_forecasts(spark, coarse, scratch_path(spark, "range_models"), fitted_by=start)
+    chances = gate_history(spark, loaded, start, scratch_path(spark, "gate_models"))
+    targets = coarse.select("symbol", bar_end().alias("known_at"),
+                            (W.lag("close", 6) + 0.6 * W.lag(F.col("high") - F.col("low"), 6)).alias("long_target"))
+    x = prices.select("symbol", bucket_start("at", hours * 3600).alias("since")).distinct()
+
+    def newest(x: DataFrame, known: DataFrame, values: list[str]) -> DataFrame:
+        return asof_join(x, known, left_on="since", right_on="known_at", by=("symbol",), values=values)
+
+    x = newest(newest(x, ranges, ["forecast_high", "forecast_low"]), targets, ["long_target"])
+    for timeframe in GATE_RULE:
+        x = newest(x, chances.where(F.col("timeframe") == timeframe).withColumnRenamed("p", f"p_{timeframe}"), [f"p_{timeframe}"])
+    return x.withColumn("gate", bull_gate())
+
+
+def corridor_trade_outcomes(spark: SparkSession, base: str, fitted_share: float = 0.8) -> DataFrame:
+    """The corridor bot over the last part of the history, with models fitted on the first ``fitted_share`` of its span."""
+    first, last = bars(spark, base, ["4h"]).agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros(bar_end()))).first()
+    start = F.timestamp_micros(F.lit(int(first + fitted_share * (last - first)) if first is not None else None).cast("long"))
+    prices = bars(spark, base, ["5m"]).select("symbol", bar_end().alias("at"), F.col("close").alias("price"))
+    prices = prices.where(bucket_start("at", 4 * 3600) >= start)
+    path = scratch_path(spark, "corridors")
+    corridors(spark, base, prices, start).write.parquet(path)
+    return corridor_trades(prices, spark.read.parquet(path)).select(
+        "symbol", "forced", "entry_ts", "entry_price", "forecast_high", "forecast_low", "gate", "exit_ts", "exit_price", "exit_level",
+        "pnl_pct")
+
+
 def replay_screen(four_hours: DataFrame, first_seen: DataFrame, steps: int = 9, recent: int = 6, surge: float = 1.5,
                   top: int = 3) -> DataFrame:
     """The screen's choice at every bar end, and what it earned on the next bar.

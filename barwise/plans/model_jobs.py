@@ -5,18 +5,20 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.time import timeframe_seconds
+from barwise.functions.time import bar_end
 from barwise.operators import features as FT
 from barwise.operators import models as MD
+from barwise.operators import windows as W
 from barwise.operators.bars import resample
 from barwise.plans.common import bars
 from barwise.schema import BAR_KEY, SERIES
-from barwise.session import scratch_path
+from barwise.session import materialize, scratch_path
 
 GATE_TIMEFRAMES = ("1h", "2h", "4h", "6h", "8h", "1d")
+GATE_RULE = ("4h", "8h", "1d")
 
 
 def feature_table(spark: SparkSession, base: str, features: str = "full") -> DataFrame:
@@ -122,39 +124,51 @@ def indicator_model(spark: SparkSession, base: str, trees: int = MD.DEFAULT_TREE
     ).withColumn("macd_positive", F.col("macd_pred") > 0)
 
 
-def next_range_model(spark: SparkSession, base: str, timeframe: str = "4h", length: int = 20, reg: float = 0.1,
-                     model_dir: str | None = None) -> DataFrame:
-    """Ridge forecasts of the next bar's high and low per series from standardised history windows."""
-    model_dir = model_dir or scratch_path(spark, "range_models")
-    z = FT.standardise(bars(spark, base, [timeframe]), FT.OHLCV)
+def range_forecasts(spark: SparkSession, b: DataFrame, model_dir: str, fitted_by: Column | None = None, length: int = 20,
+                    reg: float = 0.1) -> DataFrame:
+    """Ridge forecasts of the high and low that follow a bar: ``known_at`` (its end), ``forecast_high`` and ``forecast_low``.
+
+    By default the models are fitted on all bars and forecast only what follows each series' newest. With ``fitted_by``,
+    they are fitted on bars ended by then, and forecast after every bar that is the newest at that time or later.
+    """
+    following = W.lead(bar_end(), 1)
+    eligible, wanted = None, following.isNull()
+    if fitted_by is not None:
+        eligible, wanted = bar_end() <= fitted_by, following.isNull() | (following > fitted_by)
+    z = FT.standardise(b, FT.OHLCV, eligible=eligible)
     hist = FT.sequence_windows(z, length).withColumnRenamed("window", "hist")
     cur = FT.sequence_windows(hist, length, include_current=True).withColumnRenamed("window", "cur")
-    newest = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("ts").desc())) == 1
-    cur = cur.withColumn("is_newest", newest)
+    cur = cur.withColumn("is_wanted", wanted)
     path = os.path.join(model_dir, "windows")
-    cur.select(*BAR_KEY, "hist", "cur", "is_test", "is_newest", "z_high", "z_low",
+    cur.select(*BAR_KEY, "hist", "cur", "is_test", "is_wanted", "z_high", "z_low",
                "mean_high", "sd_high", "mean_low", "sd_low").write.mode("overwrite").parquet(path)
     t = spark.read.parquet(path)
     train = t.filter(F.col("hist").isNotNull() & ~F.col("is_test") & F.col("z_high").isNotNull()
                      & F.col("z_low").isNotNull()).select(
         MD.flat_window("hist"), F.col("z_high").alias("target_high"), F.col("z_low").alias("target_low"))
     if train.isEmpty():
-        return spark.createDataFrame([], "symbol string, timeframe string, forecast_ts timestamp, "
+        return spark.createDataFrame([], "symbol string, timeframe string, known_at timestamp, "
                                          "forecast_high double, forecast_low double")
     hi, lo = MD.fit_range_models(train, reg)
     hi.write().overwrite().save(os.path.join(model_dir, "high"))
     lo.write().overwrite().save(os.path.join(model_dir, "low"))
-    last = t.filter(F.col("is_newest") & F.col("cur").isNotNull()).select(
+    last = t.filter(F.col("is_wanted") & F.col("cur").isNotNull()).select(
         *BAR_KEY, MD.flat_window("cur"), "mean_high", "sd_high", "mean_low", "sd_low")
     pred = lo.transform(hi.transform(last))
-    step = timeframe_seconds(timeframe)
     return pred.select(
-        "symbol", "timeframe",
-        F.timestamp_seconds(F.unix_seconds("ts") + step).alias("forecast_ts"),
+        *SERIES, bar_end().alias("known_at"),
         FT.unstandardise(F.col("z_high_pred"), F.col("mean_high"), F.col("sd_high")).alias("forecast_high"),
         FT.unstandardise(F.col("z_low_pred"), F.col("mean_low"), F.col("sd_low")).alias("forecast_low"))
 
 
+def next_range_model(spark: SparkSession, base: str, timeframe: str = "4h", length: int = 20, reg: float = 0.1,
+                     model_dir: str | None = None) -> DataFrame:
+    """Ridge forecasts of the next bar's high and low per series from standardised history windows."""
+    found = range_forecasts(spark, bars(spark, base, [timeframe]), model_dir or scratch_path(spark, "range_models"),
+                            length=length, reg=reg)
+    return found.withColumnRenamed("known_at", "forecast_ts")
+
+
 def gate_bars(spark: SparkSession, base: str) -> DataFrame:
     """1h, 4h, 6h and 1d bars as loaded, plus 2h rolled up from 1h and 8h rolled up from 4h."""
     b = bars(spark, base, ["1h", "4h", "6h", "1d"])
@@ -165,11 +179,11 @@ def gate_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def train_and_gate(spark: SparkSession, base: str, model_dir: str | None = None, trees: int = MD.DEFAULT_TREES,
-                   depth: int = MD.DEFAULT_DEPTH, seed: int = MD.DEFAULT_SEED) -> DataFrame:
+                   depth: int = MD.DEFAULT_DEPTH, seed: int = MD.DEFAULT_SEED, force: bool = False) -> DataFrame:
     """Per-timeframe direction forests, each symbol's newest bar scored, combined into the bull gate.
 
     ``gate = p_1d >= 0.5 and p_4h >= 0.45 and p_8h >= 0.45`` on ``p = 1 - P(down)``;
-    false when any of the three is missing. Models and test accuracy are
+    false when any of the three is missing. ``force`` opens the gate whatever they say. Models and test accuracy are
     written under ``model_dir``.
     """
     model_dir = model_dir or scratch_path(spark, "gate_models")
@@ -199,5 +213,29 @@ def train_and_gate(spark: SparkSession, base: str, model_dir: str | None = None,
     else:
         wide = symbols.select("symbol", *[F.lit(None).cast("double").alias(tf) for tf in GATE_TIMEFRAMES])
     out = wide.select("symbol", *[F.col(f"`{tf}`").cast("double").alias(f"p_{tf}") for tf in GATE_TIMEFRAMES])
+    return out.withColumn("gate", F.lit(True) if force else bull_gate())
+
+
+def bull_gate() -> Column:
+    """Whether the chances ``p_<timeframe>`` that the next close isn't lower allow buying; false if one is missing."""
     gate = (F.col("p_1d") >= 0.5) & (F.col("p_4h") >= 0.45) & (F.col("p_8h") >= 0.45)
-    return out.withColumn("gate", F.coalesce(gate, F.lit(False)))
+    return F.coalesce(gate, F.lit(False))
+
+
+def gate_history(spark: SparkSession, b: DataFrame, fitted_by: Column, model_dir: str, trees: int = MD.DEFAULT_TREES,
+                 depth: int = MD.DEFAULT_DEPTH, seed: int = MD.DEFAULT_SEED) -> DataFrame:
+    """Chances behind the gate from ``fitted_by`` on: symbol, timeframe, ``known_at`` and ``p``.
+
+    The forests see only bars ended by then, and score every bar that is the newest of its series at that time or later.
+    """
+    b = b.where(F.col("timeframe").isin(*GATE_RULE))
+    table = prepared_direction_table(spark, b.where(bar_end() <= fitted_by), os.path.join(model_dir, "prepared"))
+    models = MD.train_direction_models(table, GATE_RULE, model_dir, FT.FULL_FEATURES, trees, depth, seed)
+    following = W.lead(bar_end(), 1)
+    features = FT.feature_table(b).withColumn("is_wanted", following.isNull() | (following > fitted_by))
+    rows = materialize(MD.apply_stats(features.where("is_wanted"), MD.series_stats(table)))
+    found = spark.createDataFrame([], "symbol string, timeframe string, known_at timestamp, p double")
+    for timeframe, model in models.items():
+        scored = MD.score_direction(model, rows.where(F.col("timeframe") == timeframe))
+        found = found.unionByName(scored.select(*SERIES, bar_end().alias("known_at"), F.round(1.0 - F.col("p_down"), 4).alias("p")))
+    return found

@@ -11,8 +11,6 @@ batch leaves the table unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,20 +24,6 @@ SCORE_KEY = ["symbol", "timeframe", "ts"]
 SCORE_COLUMNS = [*SCORE_KEY, "p_down"]
 
 
-def series_stats(prepared: DataFrame, cols: Sequence[str] = FT.FULL_FEATURES) -> DataFrame:
-    """Per-series mean and population sd of each feature over train rows (a partial aggregate, skew-safe)."""
-    train = prepared.filter(F.col("is_test") == F.lit(False))
-    aggs = []
-    for c in cols:
-        aggs += [F.avg(c).alias(f"mean_{c}"), F.stddev_pop(c).alias(f"sd_{c}")]
-    return train.groupBy(*SERIES).agg(*aggs)
-
-
-def apply_stats(features: DataFrame, stats: DataFrame, cols: Sequence[str] = FT.FULL_FEATURES) -> DataFrame:
-    x = features.join(stats, list(SERIES), "inner")
-    return x.withColumns({f"z_{c}": FT.zscore(c, zero_when_flat=True) for c in cols})
-
-
 def merge_scores(existing: DataFrame | None, new: DataFrame) -> DataFrame:
     if existing is None:
         return new
@@ -65,7 +49,7 @@ def score_after_batch(model: PipelineModel, stats: DataFrame, history: DataFrame
         older = hist.join(touched, list(SERIES), "left_semi").join(closed.select(*SCORE_KEY), SCORE_KEY,
                                                                      "left_anti")
         feats = FT.feature_table(older.unionByName(closed)).join(new_keys, SCORE_KEY, "left_semi")
-        scored = MD.score_direction(model, apply_stats(feats, stats)).select(*SCORE_COLUMNS)
+        scored = MD.score_direction(model, MD.apply_stats(feats, stats)).select(*SCORE_COLUMNS)
         upsert(spark, scores_path, scored, merge_scores)
         new_keys.unpersist()
     return after
@@ -80,7 +64,7 @@ def fit_and_save(spark, bars: DataFrame, model_dir: str, timeframe: str = "4h",
     from barwise.plans.model_jobs import prepared_direction_table
     table = prepared_direction_table(spark, bars.filter(F.col("timeframe") == timeframe), f"{model_dir}/prepared")
     models = MD.train_direction_models(table, [timeframe], model_dir, FT.FULL_FEATURES, trees, depth, seed)
-    series_stats(table).write.mode("overwrite").parquet(f"{model_dir}/stats")
+    MD.series_stats(table).write.mode("overwrite").parquet(f"{model_dir}/stats")
     return bool(models)
 
 

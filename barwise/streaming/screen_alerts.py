@@ -1,9 +1,4 @@
-"""Live screens on closed bars: EMA momentum on 6h bars and volume surges on 4h bars, one alert per symbol and session.
-
-After each micro-batch of the closed-bar stream, the symbols whose 4h or 6h bars it changed are judged anew and their
-alerts replaced, so that a later revision of a bar also corrects alerts already given. A notice goes out once per symbol
-and session, whatever is corrected later.
-"""
+"""Live screens on closed bars: EMA momentum on 6h bars and volume surges on 4h bars, one alert per symbol and session."""
 
 from __future__ import annotations
 
@@ -12,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from barwise.functions.time import bar_end, session_start
 from barwise.operators import signals as G
 from barwise.operators import windows as W
-from barwise.sources.sinks import table_exists, upsert_partitions
+from barwise.streaming.alert_table import keep_alerts, read_alerts
 
 SCREENED = ("4h", "6h")
 ALERT = "symbol string, session_start timestamp, alert_ts timestamp, momentum_side string, surge double"
-BUCKETS = 64
 
 
 def screen_alerts(bars: DataFrame, recent: int = 6, ratio: float = 1.5) -> DataFrame:
@@ -36,37 +30,10 @@ def screen_alerts(bars: DataFrame, recent: int = 6, ratio: float = 1.5) -> DataF
     return first.select("symbol", "session_start", "first.*")
 
 
-def _replace_symbols(existing: DataFrame | None, judged: DataFrame) -> DataFrame:
-    if existing is None:
-        return judged
-    return existing.join(judged.select("symbol").distinct(), "symbol", "left_anti").unionByName(judged)
-
-
 def screen_after_batch(alerts_path: str, notices_path: str):
-    """Callback for the closed-bar stream that keeps the alert table and writes the notices of each batch.
-
-    A judged symbol also has a row without session, so that its old alerts go even if it has none now. A batch that runs
-    again gives the same table and notices.
-    """
-    def after(parsed: DataFrame, table: DataFrame, batch_id: int) -> None:
-        spark = table.sparkSession
-        touched = parsed.where(F.col("is_closed") & F.col("timeframe").isin(*SCREENED)).select("symbol").distinct()
-        if touched.isEmpty():
-            return
-        bars = table.where(F.col("timeframe").isin(*SCREENED)).join(touched, "symbol", "left_semi")
-        judged = screen_alerts(bars).unionByName(touched, allowMissingColumns=True)
-        upsert_partitions(spark, alerts_path, judged.withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(BUCKETS))),
-                          _replace_symbols, ["bucket"])
-        current = read_screen_alerts(spark, alerts_path).join(touched, "symbol", "left_semi")
-        if table_exists(spark, notices_path):
-            sent = spark.read.schema(ALERT + ", batch long").parquet(notices_path).where(F.col("batch") < batch_id)
-            current = current.join(sent, ["symbol", "session_start"], "left_anti")
-        current.write.mode("overwrite").parquet(f"{notices_path}/batch={batch_id}")
-    return after
+    """Callback for the closed-bar stream that keeps the alert table and logs each symbol and session once."""
+    return keep_alerts(screen_alerts, ALERT, ["symbol", "session_start"], SCREENED, alerts_path, notices_path)
 
 
 def read_screen_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """The alerts as they stand; none before the first batch."""
-    if not table_exists(spark, alerts_path):
-        return spark.createDataFrame([], ALERT)
-    return spark.read.schema(ALERT).parquet(alerts_path).where("session_start is not null").drop("bucket")
+    return read_alerts(spark, alerts_path, ALERT)

@@ -1,23 +1,20 @@
 """Live rule alerts on closed bars: breakout (6h), EMA momentum (5m, 15m) and scalp (15m).
 
-Runs after each micro-batch of the closed-bar stream. Only the series whose
-bars changed in the batch are re-evaluated, over their stored bars, so the
-indicators see the whole history. The earliest signal of each (symbol, rule,
-side, 6-hour UTC session) becomes an alert; a key already alerted in an
-earlier batch is never written again. Each batch writes its new alerts to
-its own folder, so a replayed batch overwrites only itself.
+The earliest signal of each symbol, rule, side and 6-hour UTC session is its alert. A later poll can revise a bar or bring an
+older one; the alerts then follow, while the log keeps what was sent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.time import session_start
 from barwise.operators import signals as G
+from barwise.streaming.alert_table import keep_alerts, read_alerts
 
 ALERT_KEY = ["symbol", "rule", "side", "session_start"]
-ALERT_COLUMNS = [*ALERT_KEY, "timeframe", "signal_ts", "price"]
+ALERT = "symbol string, rule string, side string, session_start timestamp, timeframe string, signal_ts timestamp, price double"
 ALERT_TIMEFRAMES = ("5m", "15m", "6h")
 
 
@@ -41,29 +38,15 @@ def earliest_per_session(signals: DataFrame, hours: int = 6) -> DataFrame:
                     F.col("m.price").alias("price"))
 
 
-def alert_after_batch(alerts_path: str, bar_columns=("symbol", "timeframe", "ts", "open", "high", "low", "close",
-                                                    "volume")):
-    """Callback for the closed-bar stream: evaluate touched series, write first-time alerts for this batch."""
-    def after(parsed: DataFrame, table: DataFrame, batch_id: int) -> None:
-        spark = table.sparkSession
-        touched = parsed.filter(F.col("is_closed") & F.col("timeframe").isin(*ALERT_TIMEFRAMES)).select(
-            "symbol", "timeframe").distinct().persist()
-        if touched.isEmpty():
-            touched.unpersist()
-            return
-        bars = table.select(*bar_columns).join(touched, ["symbol", "timeframe"], "left_semi")
-        fresh = earliest_per_session(alert_rules(bars))
-        try:
-            done = spark.read.parquet(alerts_path).filter(F.col("batch") < batch_id).select(*ALERT_KEY)
-            fresh = fresh.join(done, ALERT_KEY, "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        fresh.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
-        touched.unpersist()
-    return after
-
-
-def read_alerts(spark, alerts_path: str) -> DataFrame:
-    return spark.read.parquet(alerts_path).select(*ALERT_COLUMNS)
+def judge_rules(bars: DataFrame) -> DataFrame:
+    return earliest_per_session(alert_rules(bars))
 
+
+def alert_after_batch(alerts_path: str, log_path: str):
+    """Callback for the closed-bar stream that keeps the alert table and logs each alert once."""
+    return keep_alerts(judge_rules, ALERT, ALERT_KEY, ALERT_TIMEFRAMES, alerts_path, log_path)
+
+
+def read_signal_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts as they stand, or as they were sent if ``path`` is the log."""
+    return read_alerts(spark, path, ALERT)
