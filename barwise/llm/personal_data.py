@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 KINDS = ("email", "ip", "card", "phone")
 LEARNED_DOCUMENTS = 5_000
 CONTEXT_WORDS = 2
+BATCH_WORDS = 1 << 14
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -132,23 +133,45 @@ class WordLabeller:
         return cls(features, *weights)
 
     def label(self, sequences: list[list[str]]) -> list[list[int]]:
-        """Likeliest labels of each sequence by Viterbi search over the whole batch."""
-        if not sequences:
-            return []
-        x = self._padded([word_features(words) for words in sequences], self.features)
-        scores = self.emission[x].sum(axis=2)
-        lengths = np.array([len(s) for s in sequences])
-        best, back = scores[:, 0], []
-        for t in range(1, x.shape[1]):
-            paths = best[:, :, None] + self.transition
-            there = (t < lengths)[:, None]
-            back.append(np.where(there, paths.argmax(axis=1), np.arange(paths.shape[2])))
-            best = np.where(there, paths.max(axis=1) + scores[:, t], best)
-        path = [best.argmax(axis=1)]
-        for step in reversed(back):
-            path.append(step[np.arange(len(x)), path[-1]])
-        labels = np.stack(path[::-1], axis=1)
-        return [row[:n].tolist() for row, n in zip(labels, lengths)]
+        """Likeliest labels of each sequence by Viterbi search.
+
+        Sequences of like length are searched together, about ``BATCH_WORDS`` words at a time; of longer ones the scores are
+        carried on from slice to slice, so only the labels to go back by take memory in proportion.
+        """
+        labels: list[list[int]] = [[] for _ in sequences]
+        batch: list[int] = []
+        for i in sorted(range(len(sequences)), key=lambda i: len(sequences[i])):
+            if batch and (len(batch) + 1) * len(sequences[i]) > BATCH_WORDS:
+                self._label_together(sequences, batch, labels)
+                batch = []
+            if sequences[i]:
+                batch.append(i)
+        if batch:
+            self._label_together(sequences, batch, labels)
+        return labels
+
+    def _label_together(self, sequences: list[list[str]], batch: list[int], labels: list[list[int]]) -> None:
+        lengths = np.array([len(sequences[i]) for i in batch])
+        count, width = self.transition.shape[0], int(lengths.max())
+        back = np.zeros((width, len(batch), count), np.int8)
+        best, step = np.zeros((len(batch), count)), max(1, BATCH_WORDS // len(batch))
+        for start in range(0, width, step):
+            # Words at the edges of a slice need the shapes of their neighbours outside it.
+            before = min(start, 1)
+            parts = [word_features(sequences[i][start - before:start + step + 1])[before:before + step] for i in batch]
+            scores = self.emission[self._padded(parts, self.features)].sum(axis=2)
+            for t in range(start, start + scores.shape[1]):
+                paths = best[:, :, None] + (self.transition if t else np.where(np.eye(count, dtype=bool), 0.0, -np.inf))
+                there = (t < lengths)[:, None]
+                back[t] = np.where(there, paths.argmax(axis=1), np.arange(count))
+                best = np.where(there, paths.max(axis=1) + scores[:, t - start], best)
+        at = best.argmax(axis=1)
+        found = np.zeros((len(batch), width), np.int8)
+        for t in range(width - 1, -1, -1):
+            found[:, t] = at
+            at = back[t][np.arange(len(batch)), at]
+        for i, row, length in zip(batch, found, lengths):
+            labels[i] = row[:length].tolist()
 
 
 def telling_passages(text: str) -> list[list[tuple[int, int]]]:

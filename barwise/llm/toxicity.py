@@ -26,6 +26,7 @@ MIN_TEXTS = 4
 SURE = 3.0
 MIN_CHANCE = 0.7
 CLOSE = 2
+SETTLED = 512
 
 # Signs that stand for letters in disguised words.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -72,11 +73,12 @@ def restore(word: str, model: np.ndarray | list, spaced: bool = False) -> str:
 
     Every character may stay a letter, stand for a look-alike letter, or be left out if it is a separator or
     repeats the one before; a state is the last two letters read. With ``spaced``, words may end and start between
-    any two characters, and the reading has spaces there.
+    any two characters, and the reading has spaces there. In very long words the likeliest reading so far is settled every
+    ``SETTLED`` characters, so that time and memory stay in proportion.
     """
     paths = {(0, 0): (0.0, "")}
-    before = ""
-    for char in word:
+    before, settled = "", []
+    for place, char in enumerate(word, 1):
         readings = [(char, 0.0)] if char.isalpha() else [(letter, _SWAP) for letter in LOOK_ALIKES.get(char, "")]
         following: dict[tuple[int, int], tuple[float, str]] = {}
         if spaced:
@@ -93,7 +95,11 @@ def restore(word: str, model: np.ndarray | list, spaced: bool = False) -> str:
                 if state not in following or following[state][0] < reached:
                     following[state] = (reached, read)
         paths, before = following, char
-    return max((score + model[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
+        if place % SETTLED == 0:
+            state, (score, text) = max(paths.items(), key=lambda path: path[1])
+            settled.append(text)
+            paths = {state: (score, "")}
+    return "".join(settled) + max((score + model[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
 
 
 def _marks(reading: str) -> list[str]:

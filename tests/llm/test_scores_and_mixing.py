@@ -181,3 +181,33 @@ def test_frequent_toxic_words_are_all_kept_though_they_occur_together():
     chances = {"fool.": 0.99, "clot.": 0.985, "foo": 0.985, "dolt.": 0.9, "near.": 0.9}
     assert toxicity.explaining_marks(texts, chances, 3) == {"fool.": 0.99, "clot.": 0.985, "dolt.": 0.9}
     assert toxicity.explaining_marks([], chances, 3) == {} == toxicity.explaining_marks([set()], chances, 3)
+
+
+def test_labels_are_the_best_of_all_paths(monkeypatch):
+    from itertools import product
+
+    random.seed(4)
+    words = ["call", "+49", "030", "1.2.3.4", "me", "at", "a@b", "77"]
+    passages = [random.choices(words, k=random.randint(1, 5)) for _ in range(40)]
+    known = [[random.choice([0, 0, 1, 2, 4]) for _ in passage] for passage in passages]
+    model = personal_data.WordLabeller.train(passages, known, 20)
+
+    def score(passage, labels):
+        places = [[model.features.get(name, 0) for name in names] for names in personal_data.word_features(passage)]
+        return (sum(model.emission[at, label].sum() for at, label in zip(places, labels))
+                + sum(model.transition[a, b] for a, b in zip(labels, labels[1:])))
+
+    for batch in (1 << 14, 3):
+        monkeypatch.setattr(personal_data, "BATCH_WORDS", batch)
+        for passage, labels in zip(passages, model.label(passages)):
+            best = max(score(passage, path) for path in product(range(5), repeat=len(passage)))
+            assert score(passage, labels) == pytest.approx(best)
+    assert model.label([[], ["77"]])[0] == []
+
+
+def test_very_long_words_and_passages_are_read_in_pieces():
+    model = np.log(np.random.default_rng(1).dirichlet(np.ones(28), (28, 28))).tolist()
+    reading = toxicity.restore("n1tw0ttle" * 40_000, model)
+    assert 9 * 40_000 >= len(reading) > 7 * 40_000
+    labeller = personal_data.WordLabeller.train([["call", "77"]], [[0, 4]], 5)
+    assert list(map(len, labeller.label([["77"] * 50_000, ["call"]]))) == [50_000, 1]
