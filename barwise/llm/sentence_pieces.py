@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
 MARK = "▁"
-TABLE_CHUNKS = 1_000_000
+TABLE_CHUNKS = 400_000
 LONGEST_KEPT = 64
-GROUP_CHARS = 1 << 22
+GROUP_CHARS = 1 << 20
 
 _MARKED_CHUNK = re.compile(r" ( *[^ ]*)")
 _PAST_A_MARK = re.compile(f"[^{MARK}]{MARK}")
