@@ -23,6 +23,7 @@ MARK = "▁"
 TABLE_CHUNKS = 400_000
 LONGEST_KEPT = 64
 GROUP_CHARS = 1 << 20
+GROUP_IDS = 1 << 18
 
 _MARKED_CHUNK = re.compile(r" ( *[^ ]*)")
 _PAST_A_MARK = re.compile(f"[^{MARK}]{MARK}")
@@ -90,43 +91,46 @@ def chunk_table(model: bytes) -> ChunkTable:
     return ChunkTable(model)
 
 
-class PieceCodec:
-    """Columns of ids and texts under the model file at ``path``, which is read here and sent along with the job."""
+def _model_file(spark: SparkSession, path: str):
+    """The model's bytes, read here and sent along with the job."""
+    with open(path, "rb") as file:
+        return spark.sparkContext.broadcast(file.read())
 
-    def __init__(self, spark: SparkSession, path: str):
-        with open(path, "rb") as file:
-            self.model = spark.sparkContext.broadcast(file.read())
 
-    def ids(self, text: Column | str) -> Column:
-        """``array<int>`` of a text's ids; empty for a null or empty text."""
-        model = self.model
+def decoded_text(spark: SparkSession, ids: Column | str, path: str) -> Column:
+    """The text that the model at ``path`` makes of a column of ids; empty for null."""
+    model = _model_file(spark, path)
 
-        @pandas_udf("array<int>")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            table = chunk_table(model.value)
-            for texts in batches:
-                yield pd.Series(list(table.encode(texts)), dtype=object)
+    @pandas_udf("string")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        table = chunk_table(model.value)
+        for rows in batches:
+            yield pd.Series([table.decode(ids) for ids in rows], dtype=object)
 
-        return encode(text)
-
-    def text(self, ids: Column | str) -> Column:
-        """The text that the model makes of ids; empty for null."""
-        model = self.model
-
-        @pandas_udf("string")
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            table = chunk_table(model.value)
-            for rows in batches:
-                yield pd.Series([table.decode(ids) for ids in rows], dtype=object)
-
-        return decode(ids)
+    return decode(ids)
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``decoded``, the text those ids stand for, of every row; rows repeat as in ``docs``."""
-    codec = PieceCodec(docs.sparkSession, path)
-    encoded = docs.select("doc_id", codec.ids("text").alias("ids"))
-    return encoded.select("doc_id", "ids", codec.text("ids").alias("decoded"))
+    """``doc_id``, ``ids`` and ``decoded``, the text those ids stand for, of every row; rows repeat as in ``docs``.
+
+    Results leave in small groups, so that a batch of long texts isn't held in every form at once.
+    """
+    model = _model_file(docs.sparkSession, path)
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = chunk_table(model.value)
+        for batch in batches:
+            rows, size = [], 0
+            for doc_id, ids in zip(batch["doc_id"], table.encode(batch["text"])):
+                rows.append((doc_id, ids, table.decode(ids)))
+                size += len(ids)
+                if size >= GROUP_IDS:
+                    yield pd.DataFrame(rows, columns=["doc_id", "ids", "decoded"])
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=["doc_id", "ids", "decoded"])
+
+    as_text = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(encode, "doc_id string, ids array<int>, decoded string")
+    return as_text.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

@@ -8,8 +8,6 @@ Pairs found there are verified.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,19 +28,10 @@ _START, _END = "^", "$"
 
 def count_words(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
     """``word`` and ``n``, its occurrences in all texts, of runs of letters with A-Z lower-cased. Null texts have none."""
-    runs = re.compile(f"[{LETTERS}]{{{min_length},}}")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = Counter()
-            for text in batch["text"]:
-                if isinstance(text, str):
-                    found.update(runs.findall(text))
-            yield pd.DataFrame(found.items(), columns=["word", "n"]).astype({"n": "int64"})
-
-    lowered = F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return docs.select("text").mapInPandas(count, "word string, n long").groupBy(lowered.alias("word")).agg(
-        F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    runs = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{min_length},}}"), F.lit(0))
+    lowered = F.translate("run", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return docs.select(F.explode(runs).alias("run")).groupBy(lowered.alias("word")).agg(F.count("*").alias("n")).where(
+        F.col("n") >= min_count)
 
 
 def frequent_grams(words: DataFrame, longest: int, most: int = MAX_FREQUENT) -> dict[str, int]:

@@ -53,6 +53,8 @@ def test_odd_documents_are_encoded_row_by_row(spark):
     found = sorted(map(tuple, sentence_pieces.encode_documents(docs, MODEL).collect()), key=repr)
     assert found == sorted(((i, model.encode(text or ""), model.decode(model.encode(text or ""))) for i, text, *_ in rows), key=repr)
     assert sentence_pieces.encode_documents(docs.limit(0), MODEL).count() == 0
+    again = spark.createDataFrame([([1, 2, 3000],), (None,)], "ids array<int>").select(sentence_pieces.decoded_text(spark, "ids", MODEL))
+    assert [row[0] for row in again.collect()] == [model.decode([1, 2, 3000]), ""]
 
 
 @needs_model
