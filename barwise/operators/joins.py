@@ -32,10 +32,10 @@ def _carry(union: DataFrame, part: Sequence[str]) -> DataFrame:
 
 def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, by: Sequence[str] = (),
               tie: str | None = None, values: Sequence[str] | None = None, prefix: str = "",
-              bucket_seconds: int = 86400, strict: bool = False) -> DataFrame:
+              bucket_seconds: int = 86400, strict: bool = False, tolerance_seconds: float | None = None) -> DataFrame:
     """Left rows with ``values`` of the right row of the same ``by`` keys whose ``right_on`` is the
     latest at or before ``left_on`` (strictly before with ``strict``); ties go to the larger ``tie``.
-    Unmatched rows get NULLs.
+    Unmatched rows get NULLs, and so do those whose match is more than ``tolerance_seconds`` older, if given.
     """
     by = list(by)
     values = list(values) if values is not None else [c for c in right.columns if c not in by]
@@ -67,6 +67,9 @@ def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, by
 
     out = inner.join(carry, [*by, "__b"], "left")
     m = F.coalesce(F.col("__m"), F.col("__cin"))
+    if tolerance_seconds is not None:
+        age = F.unix_micros(F.col(f"__l.{left_on}")) - F.unix_micros(m["__rt"])
+        m = F.when(age <= int(tolerance_seconds * 1_000_000), m)
     return out.select(*[F.col(f"__l.{c}").alias(c) for c in lcols],
                       *[m[v].alias(prefix + v) for v in values])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import forecasts as FC
+from barwise.operators.cycles import continue_cycles
 from barwise.plans.common import BARS_CTE_SQL, bars
 
 
@@ -43,3 +44,8 @@ q AS (SELECT *, (floor(epoch(last_ts) / 14400) * 14400 + 14400)::BIGINT AS grid0
 SELECT symbol, make_timestamp(grid0 * 1000000) AS target_ts, slope,
        icpt + slope * (grid0 - epoch(t0)) / 3600.0 AS point
 FROM q"""
+
+
+def cycle_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Trend, daily and weekly cycle of each symbol's 15m closes, continued over the next four 4h points."""
+    return continue_cycles(bars(spark, base, ["15m"]))

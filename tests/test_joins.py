@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 
-from barwise.operators.joins import interval_lookup
+from barwise.operators.joins import asof_join, interval_lookup
 
 
 def test_interval_lookup_takes_the_row_in_force(spark):
@@ -17,3 +17,12 @@ def test_interval_lookup_takes_the_row_in_force(spark):
         "s timestamp, e timestamp, i long, v double")
     got = interval_lookup(left, dim, "t", "s", "e", ["v"], tie="i").orderBy("id").toPandas()
     assert list(got["v"].fillna(-1.0)) == [1.0, 2.0, -1.0, 3.0, -1.0, 2.0]
+
+
+def test_matches_older_than_the_tolerance_are_dropped(spark):
+    times = pd.to_datetime(["2024-01-01 00:00:10", "2024-01-01 00:00:40.5", "2024-01-04", "2023-12-31"])
+    left = spark.createDataFrame(pd.DataFrame({"id": range(4), "t": times}), "id long, t timestamp")
+    right = spark.createDataFrame(pd.DataFrame({"r": pd.to_datetime(["2024-01-01 00:00:10", "2024-01-03 23:59:29"]), "v": [1, 2]}), "r timestamp, v long")
+    for tolerance, want in ((None, [1, 1, 2, None]), (30, [1, None, None, None]), (30.5, [1, 1, None, None]), (31, [1, 1, 2, None])):
+        got = asof_join(left, right, "t", "r", values=["v"], tolerance_seconds=tolerance).orderBy("id").collect()
+        assert [row["v"] for row in got] == want
