@@ -20,9 +20,9 @@ def test_interval_lookup_takes_the_row_in_force(spark):
 
 
 def test_matches_older_than_the_tolerance_are_dropped(spark):
-    times = pd.to_datetime(["2024-01-01 00:00:10", "2024-01-01 00:00:40.5", "2024-01-04", "2023-12-31"])
+    times = pd.to_datetime(["2024-01-01 00:00:10", "2024-01-01 00:00:40.5", "2024-01-04", "2023-12-31"], format="ISO8601")
     left = spark.createDataFrame(pd.DataFrame({"id": range(4), "t": times}), "id long, t timestamp")
-    right = spark.createDataFrame(pd.DataFrame({"r": pd.to_datetime(["2024-01-01 00:00:10", "2024-01-03 23:59:29"]), "v": [1, 2]}), "r timestamp, v long")
+    right = spark.createDataFrame(pd.DataFrame({"r": pd.to_datetime(["2024-01-01 00:00:10", "2024-01-03 23:59:29"], format="ISO8601"), "v": [1, 2]}), "r timestamp, v long")
     for tolerance, want in ((None, [1, 1, 2, None]), (30, [1, None, None, None]), (30.5, [1, 1, None, None]), (31, [1, 1, 2, None])):
         got = asof_join(left, right, "t", "r", values=["v"], tolerance_seconds=tolerance).orderBy("id").collect()
         assert [row["v"] for row in got] == want
