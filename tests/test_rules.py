@@ -227,3 +227,14 @@ def test_trades_that_start_too_early_are_dropped(spark):
     assert kept() == [("long", 0), ("long", 5), ("long", 8), ("short", 1), ("short", 2)]
     assert kept(cooldown_seconds=3600) == [("long", 0), ("long", 8), ("short", 1), ("short", 9)]
     assert kept(scope="symbol") == [("long", 0), ("long", 5), ("long", 8), ("short", 9)]
+
+
+def test_a_signed_offset_makes_every_short_breakout_strong(spark):
+    pdf = random_walk_bars({("AAAUSDT", "6h"): 300}, seed=12)
+    series = to_spark(spark, pdf)
+    levels = R.breakout_levels(series, 0.5, "prev_close", strong_offset=0.3).toPandas().sort_values("ts", ignore_index=True)
+    before, reach = pdf["close"].shift(), 0.5 * (pdf["high"] - pdf["low"]).shift()
+    np.testing.assert_allclose(levels["strong_long"], before + reach + 0.3)
+    np.testing.assert_allclose(levels["strong_short"], before - reach + 0.3)
+    found = G.breakout(series, strong_offset=0.3).toPandas()
+    assert found[found["side"] == "short"]["is_strong"].all() and not found[found["side"] == "long"]["is_strong"].all()
