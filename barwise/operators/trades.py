@@ -1,17 +1,4 @@
-"""Trade-outcome operators: exit levels, sizing, first touch and first exit on the tick tape or bars,
-non-overlapping trades and profit.
-
-Finding the first tick that crosses a level is a range join between orders
-and a very large, skewed tick tape. Emitting every (order, tick) pair of a
-symbol would be quadratic, so the search narrows in three steps:
-
-1. ticks are summarised per (symbol, hour) and (symbol, minute) as min, max
-   and last price (partial aggregates, so a hot symbol costs no more than others);
-2. each order walks the hours of its window against the hour summaries and
-   keeps the first two that could hold a hit (the first may be cut by the
-   window start, so the second is kept as well); the same is done with minutes;
-3. only the ticks of those at most two minutes are joined and tested exactly.
-"""
+"""Trade-outcome operators: exit levels, sizing, first exit on bars, non-overlapping trades and profit."""
 
 from __future__ import annotations
 
@@ -20,89 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.time import bar_end, bucket_start
+from barwise.functions.time import bar_end
 from barwise.operators import windows as W
 from barwise.operators.free_trades import take_when_free
-from barwise.operators.joins import asof_join
 from barwise.schema import SERIES
 from barwise.session import materialize
 
 
-def tick_summaries(ticks: DataFrame, seconds: int) -> DataFrame:
-    """Min, max and last price per (symbol, bucket of ``seconds``)."""
-    x = ticks.select("symbol", "ts", "tick_id", "price", bucket_start("ts", seconds).alias("bucket"))
-    return x.groupBy("symbol", "bucket").agg(
-        F.min("price").alias("min_p"), F.max("price").alias("max_p"),
-        F.max(F.struct("ts", "tick_id", "price")).alias("last"))
-
-
-def _possible(hi: Column, lo: Column) -> Column:
-    return F.coalesce(F.col("max_p") >= hi, F.lit(False)) | F.coalesce(F.col("min_p") <= lo, F.lit(False))
-
-
-def _first_candidates(frame: DataFrame, id_col: str, n: int = 2) -> DataFrame:
-    w = Window.partitionBy(id_col).orderBy("bucket")
-    return frame.withColumn("__cr", F.row_number().over(w)).filter(F.col("__cr") <= n).drop("__cr")
-
-
-def first_cross(orders: DataFrame, ticks: DataFrame, id_col: str = "order_id", start: str = "start_ts",
-                end: str = "end_ts", hi: str = "hi_level", lo: str = "lo_level", hi_label: str = "hi",
-                lo_label: str = "lo", both_label: str | None = None) -> DataFrame:
-    """First tick (by ts, tick_id) with ``start < ts < end`` whose price is ``>= hi`` or ``<= lo``.
-
-    Returns ``id_col, hit_ts, hit_tick_id, hit_price, hit`` (the label), one row per order with a hit.
-    A NULL level never hits; a NULL ``end`` means the end of the tape.
-    """
-    o = orders.select(id_col, "symbol", F.col(start).alias("__s"), F.col(end).alias("__e"),
-                      F.col(hi).alias("__hi"), F.col(lo).alias("__lo"))
-    tape_end = ticks.groupBy("symbol").agg(F.max("ts").alias("__tape_end"))
-    o = o.join(tape_end, "symbol", "left").withColumn(
-        "__e", F.coalesce(F.col("__e"), F.col("__tape_end") + F.expr("INTERVAL 1 SECOND"))).drop("__tape_end")
-    o = o.filter(F.col("__s").isNotNull() & (F.col("__e") > F.col("__s")))
-
-    hours = tick_summaries(ticks, 3600)
-    oh = o.withColumn("bucket", F.explode(F.sequence(bucket_start("__s", 3600), bucket_start("__e", 3600),
-                                                     F.expr("INTERVAL 1 HOUR"))))
-    oh = oh.join(hours.select("symbol", "bucket", "min_p", "max_p"), ["symbol", "bucket"])
-    oh = _first_candidates(oh.filter(_possible(F.col("__hi"), F.col("__lo"))), id_col)
-
-    minutes = tick_summaries(ticks, 60)
-    om = oh.select(id_col, "symbol", "__s", "__e", "__hi", "__lo", F.explode(F.sequence(
-        F.col("bucket"), F.col("bucket") + F.expr("INTERVAL 59 MINUTES"), F.expr("INTERVAL 1 MINUTE"))).alias("bucket"))
-    om = om.filter((F.col("bucket") >= bucket_start("__s", 60)) & (F.col("bucket") <= F.col("__e")))
-    om = om.join(minutes.select("symbol", "bucket", "min_p", "max_p"), ["symbol", "bucket"])
-    om = _first_candidates(om.filter(_possible(F.col("__hi"), F.col("__lo"))), id_col)
-
-    tk = ticks.select("symbol", "ts", "tick_id", "price", bucket_start("ts", 60).alias("bucket"))
-    j = om.select(id_col, "symbol", "bucket", "__s", "__e", "__hi", "__lo").join(tk, ["symbol", "bucket"])
-    up = F.coalesce(F.col("price") >= F.col("__hi"), F.lit(False))
-    down = F.coalesce(F.col("price") <= F.col("__lo"), F.lit(False))
-    j = j.filter((F.col("ts") > F.col("__s")) & (F.col("ts") < F.col("__e")) & (up | down))
-    label = F.when(up & down, F.lit(both_label or lo_label)).when(up, F.lit(hi_label)).otherwise(F.lit(lo_label))
-    g = j.groupBy(id_col).agg(F.min(F.struct("ts", "tick_id", "price", label.alias("hit"))).alias("m"))
-    return g.select(id_col, F.col("m.ts").alias("hit_ts"), F.col("m.tick_id").alias("hit_tick_id"),
-                    F.col("m.price").alias("hit_price"), F.col("m.hit").alias("hit"))
-
-
-def last_price_at(points: DataFrame, ticks: DataFrame, id_col: str, at: str) -> DataFrame:
-    """Price of the last tick (by ts, tick_id) at or before ``at`` per point: ``id_col, price``.
-
-    Ticks of the point's own minute are tested exactly; earlier minutes come
-    from the per-minute last-tick summary through an as-of join.
-    """
-    p = points.select(id_col, "symbol", F.col(at).alias("__at")).filter(F.col("__at").isNotNull())
-    p = p.withColumn("bucket", bucket_start("__at", 60))
-    tk = ticks.select("symbol", "ts", "tick_id", "price", bucket_start("ts", 60).alias("bucket"))
-    same = p.join(tk, ["symbol", "bucket"]).filter(F.col("ts") <= F.col("__at")).groupBy(id_col).agg(
-        F.max(F.struct("ts", "tick_id", "price")).alias("m"))
-    minutes = tick_summaries(ticks, 60).select("symbol", F.col("bucket").alias("mb"),
-                                               F.col("last.price").alias("prev_price"))
-    prev = asof_join(p, minutes, left_on="bucket", right_on="mb", by=("symbol",), values=["prev_price"],
-                     strict=True, bucket_seconds=86400 * 7)
-    out = prev.join(same, id_col, "left")
-    return out.select(id_col, F.coalesce(F.col("m.price"), F.col("prev_price")).alias("price"))
-
-
 def exit_levels(signals: DataFrame, ctx: DataFrame, profit_divisor: float = 150.0) -> DataFrame:
     """Exit levels per breakout signal; ``ctx`` holds the signal bar's low, high, open[1], close[2] and bands."""
     x = signals.join(ctx, ["symbol", "timeframe", "signal_ts"], "left")

@@ -10,7 +10,9 @@ from barwise.operators import indicators as I
 from barwise.operators import signals as G
 from barwise.operators import trades as X
 from barwise.operators import windows as W
+from barwise.operators.edges import signal_edge
 from barwise.operators.joins import asof_join, interval_lookup
+from barwise.operators.tape import Tape, first_cross, last_price_at, read_tape
 from barwise.plans.common import bars, table, ticks
 from barwise.plans.signal_jobs import all_rule_signals
 from barwise.plans.source_jobs import ORDER_STATE_SQL, order_log
@@ -40,6 +42,11 @@ def signals_with_params(spark: SparkSession, base: str) -> DataFrame:
     return out.select(*SIGNAL_KEY, "price", "param_id", "k", "leverage", "profit_divisor")
 
 
+def rule_edge(spark: SparkSession, base: str) -> DataFrame:
+    """Which rules foresee anything: the price 1 to 24 hours after every signal, against the symbol's usual move."""
+    return signal_edge(all_rule_signals(bars(spark, base, ["5m", "15m", "1h", "6h"])), bars(spark, base, ["5m"]))
+
+
 def default_account(spark: SparkSession, base: str) -> str:
     """The account with the most snapshots (ties to the smallest name): a data-derived default."""
     snaps = table(spark, base, "account_snapshots", ACCOUNT_SNAPSHOT_SCHEMA)
@@ -91,8 +98,8 @@ def order_first_touch(spark: SparkSession, base: str, default_hours: int = 6) ->
     long = F.col("side") == "long"
     o = o.withColumns({"hi_level": F.when(~long, F.col("limit_price")),
                        "lo_level": F.when(long, F.col("limit_price"))})
-    hits = X.first_cross(o, ticks(spark, base), start="placed_at", end="expiry", hi_label="touched",
-                         lo_label="touched")
+    hits = first_cross(o, read_tape(ticks(spark, base)), start="placed_at", end="expiry", hi_label="touched",
+                       lo_label="touched")
     out = o.join(hits, "order_id", "left")
     return out.select("order_id", "symbol", "side", "limit_price", "expiry",
                       F.when(F.col("hit_ts").isNotNull(), "touched").otherwise("expired").alias("outcome"),
@@ -110,35 +117,41 @@ SELECT order_id, symbol, side, limit_price, expiry, CASE WHEN hit IS NULL THEN '
 FROM o LEFT JOIN h USING (order_id)"""
 
 
+def exits_on_tape(orders: DataFrame, tape: Tape, id_col: str = "order_id") -> DataFrame:
+    """Adds entry price, ``outcome`` (target, stop, expired, open or unfilled), exit time and exit price to filled orders.
+
+    Needs ``symbol``, ``side``, ``order_type``, ``entry_ts`` (null if never filled), ``deadline`` and the limit, target and
+    stop price. A market order enters at the last price by then. A tick beyond both levels counts as stop.
+    """
+    long = F.col("side") == "long"
+    market = F.col("order_type") == "MARKET"
+    paid = last_price_at(orders.filter(market), tape, id_col, "entry_ts").withColumnRenamed("price", "_paid")
+    last = last_price_at(orders.filter(F.col("deadline").isNotNull()), tape, id_col, "deadline").withColumnRenamed("price", "_last")
+    levels = orders.withColumns({"hi_level": F.when(long, F.col("target_price")).otherwise(F.col("stop_price")),
+                                 "lo_level": F.when(long, F.col("stop_price")).otherwise(F.col("target_price"))})
+    hits = first_cross(levels, tape, id_col, start="entry_ts", end="deadline", both_label="both")
+    filled, hit = F.col("entry_ts").isNotNull(), F.col("hit").isNotNull()
+    gained = F.col("hit") == F.when(long, "hi").otherwise("lo")
+    return orders.join(paid, id_col, "left").join(hits, id_col, "left").join(last, id_col, "left").withColumns({
+        "entry_price": F.when(market, F.col("_paid")).otherwise(F.col("limit_price")),
+        "outcome": F.when(~filled, "unfilled").when(hit, F.when(gained, "target").otherwise("stop"))
+                    .when(F.col("deadline").isNotNull(), "expired").otherwise("open"),
+        "exit_ts": F.when(filled, F.coalesce("hit_ts", "deadline")),
+        "exit_price": F.when(filled, F.coalesce("hit_price", "_last")),
+    }).drop("_paid", "_last", "hit", "hit_ts", "hit_tick_id", "hit_price")
+
+
+def orders_with_fills(spark: SparkSession, base: str) -> DataFrame:
+    """Orders in their current state with ``entry_ts``, the time of the first fill."""
+    fills = order_log(spark, base).filter(F.col("status").isin("FILLED", "PARTIALLY_FILLED")).groupBy("order_id").agg(
+        F.min("event_ts").alias("entry_ts"))
+    return orders_state(spark, base).join(fills, "order_id", "left")
+
+
 def order_exit_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Per order, the first exit on the tick tape after its fill: target, stop, expiry or still open."""
-    log = order_log(spark, base)
-    tk = ticks(spark, base)
-    fills = log.filter(F.col("status").isin("FILLED", "PARTIALLY_FILLED")).groupBy("order_id").agg(
-        F.min("event_ts").alias("entry_ts"))
-    o = orders_state(spark, base).join(fills, "order_id", "left")
-    mkt = X.last_price_at(o.filter(F.col("order_type") == "MARKET"), tk, "order_id", "entry_ts")
-    o = o.join(mkt.withColumnRenamed("price", "__mkt"), "order_id", "left")
-    o = o.withColumn("entry_price", F.when(F.col("order_type") == "MARKET", F.col("__mkt"))
-                     .otherwise(F.col("limit_price")))
-    long = F.col("side") == "long"
-    o = o.withColumns({"hi_level": F.when(long, F.col("target_price")).otherwise(F.col("stop_price")),
-                       "lo_level": F.when(long, F.col("stop_price")).otherwise(F.col("target_price"))})
-    hits = X.first_cross(o.filter(F.col("entry_ts").isNotNull()), tk, start="entry_ts", end="deadline",
-                         hi_label="hi", lo_label="lo", both_label="both")
-    expiry = X.last_price_at(o.filter(F.col("deadline").isNotNull()), tk, "order_id", "deadline")
-    out = o.join(hits, "order_id", "left").join(expiry.withColumnRenamed("price", "__exp"), "order_id", "left")
-    hit_outcome = (F.when(F.col("hit") == "both", "stop")
-                   .when(F.col("hit") == "hi", F.when(long, "target").otherwise("stop"))
-                   .when(F.col("hit") == "lo", F.when(long, "stop").otherwise("target")))
-    outcome = (F.when(F.col("entry_ts").isNull(), "unfilled").when(F.col("hit").isNotNull(), hit_outcome)
-               .when(F.col("deadline").isNotNull(), "expired").otherwise("open"))
-    exit_ts = F.when(F.col("entry_ts").isNull(), None).when(F.col("hit").isNotNull(), F.col("hit_ts")) \
-        .otherwise(F.col("deadline"))
-    exit_price = F.when(F.col("entry_ts").isNull(), None).when(F.col("hit").isNotNull(), F.col("hit_price")) \
-        .when(F.col("deadline").isNotNull(), F.col("__exp"))
-    return out.select("order_id", "symbol", "side", "entry_ts", "entry_price", outcome.alias("outcome"),
-                      exit_ts.alias("exit_ts"), exit_price.alias("exit_price"))
+    out = exits_on_tape(orders_with_fills(spark, base), read_tape(ticks(spark, base)))
+    return out.select("order_id", "symbol", "side", "entry_ts", "entry_price", "outcome", "exit_ts", "exit_price")
 
 
 ORDER_EXIT_OUTCOMES_SQL = f"""
@@ -211,6 +224,55 @@ def rule_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return g.join(fall, same, "left").select(*g.columns, F.coalesce("max_fall", F.lit(0.0)).alias("max_fall_cash"))
 
 
+def limit_or_market(spark: SparkSession, base: str) -> DataFrame:
+    """What limit entries gain over market entries, per account and rule.
+
+    Every limit order is replayed twice, as it was and as a market order filled when it was placed. Limit orders save on
+    the entry price (``mean_saving_pct``) and miss the trades whose price ran away (``missed_wins``, ``missed_losses``).
+    """
+    placed = orders_with_fills(spark, base).filter((F.col("order_type") == "LIMIT") & F.col("placed_at").isNotNull())
+    both = placed.unionByName(placed.withColumns({"order_type": F.lit("MARKET"), "entry_ts": F.col("placed_at")}))
+    both = materialize(both.withColumn("replay", F.struct("order_id", "order_type")))
+    x = with_profit(exits_on_tape(both, read_tape(ticks(spark, base)), "replay").withColumn("qty", F.lit(1.0)))
+    result = F.struct("entry_price", "outcome", "closed", "pnl_pct")
+    x = x.groupBy("account", "rule", "side", "order_id").agg(
+        F.max(F.when(F.col("order_type") == "LIMIT", result)).alias("limit"),
+        F.max(F.when(F.col("order_type") == "MARKET", result)).alias("market"))
+    filled = F.col("limit.outcome") != "unfilled"
+    sign = F.when(F.col("side") == "long", 1.0).otherwise(-1.0)
+    saving = sign * (F.col("market.entry_price") - F.col("limit.entry_price")) / F.col("market.entry_price") * 100
+    return x.groupBy("account", "rule").agg(
+        F.count("*").alias("orders"), F.count_if(filled).alias("limit_filled"),
+        F.count_if("limit.closed").alias("limit_closed"), F.count_if("market.closed").alias("market_closed"),
+        F.coalesce(F.sum("limit.pnl_pct"), F.lit(0.0)).alias("limit_total_pct"),
+        F.coalesce(F.sum("market.pnl_pct"), F.lit(0.0)).alias("market_total_pct"),
+        F.count_if(~filled & (F.col("market.pnl_pct") > 0)).alias("missed_wins"),
+        F.count_if(~filled & (F.col("market.pnl_pct") < 0)).alias("missed_losses"),
+        F.avg(F.when(filled, saving)).alias("mean_saving_pct"))
+
+
+LIMIT_OR_MARKET_SQL = f"""
+WITH o AS (FROM ({ORDER_STATE_SQL}) WHERE order_type = 'LIMIT' AND placed_at IS NOT NULL),
+t AS (SELECT symbol, ts::TIMESTAMP AS ts, tick_id, price FROM trade_ticks),
+seen AS (SELECT order_id, (t.ts, tick_id, price) AS tick, t.ts <= placed_at AS early, deadline IS NULL OR t.ts < deadline AS running,
+                t.ts <= deadline AS by_deadline, CASE WHEN side = 'long' THEN 1 ELSE -1 END AS sign,
+                coalesce(sign * price <= sign * stop_price, false) AS stopped, coalesce(sign * price >= sign * target_price, false) AS gained
+         FROM o JOIN t ON t.symbol = o.symbol),
+m AS (SELECT order_id, max(tick) FILTER (WHERE early) AS paid, max(tick) FILTER (WHERE by_deadline) AS last,
+             min(tick) FILTER (WHERE NOT early AND running AND (stopped OR gained)) AS hit FROM seen GROUP BY order_id),
+x AS (SELECT o.account, o.rule, l.outcome <> 'unfilled' AS filled, l.entry_price AS limit_in, paid[3] AS market_in,
+             CASE WHEN o.side = 'long' THEN 100 ELSE -100 END AS sign,
+             CASE WHEN l.outcome IN ('target', 'stop', 'expired') THEN sign * (l.exit_price / l.entry_price - 1) END AS limit_pct,
+             CASE WHEN hit IS NOT NULL OR deadline IS NOT NULL THEN sign * (coalesce(hit[3], last[3]) / paid[3] - 1) END AS market_pct
+      FROM o JOIN ({ORDER_EXIT_OUTCOMES_SQL}) l USING (order_id) LEFT JOIN m USING (order_id))
+SELECT account, rule, count(*) AS orders, count(*) FILTER (WHERE filled) AS limit_filled, count(limit_pct) AS limit_closed,
+       count(market_pct) AS market_closed, coalesce(sum(limit_pct), 0) AS limit_total_pct,
+       coalesce(sum(market_pct), 0) AS market_total_pct, count(*) FILTER (WHERE NOT filled AND market_pct > 0) AS missed_wins,
+       count(*) FILTER (WHERE NOT filled AND market_pct < 0) AS missed_losses,
+       avg(sign * (1 - limit_in / market_in)) FILTER (WHERE filled) AS mean_saving_pct
+FROM x GROUP BY account, rule"""
+
+
 def scalp_exits(b: DataFrame, max_hold: int | None = 96) -> DataFrame:
     sig = G.scalp(b).select("symbol", "timeframe", "signal_ts", "side", F.col("price").alias("entry_price"),
                             "target", "stop")
@@ -250,5 +312,3 @@ def scalp_ema_exits(spark: SparkSession, base: str, timeframe: str = "5m", max_h
 def non_overlapping_trades(spark: SparkSession, base: str, cooldown_seconds: int = 0,
                            scope: str = "side") -> DataFrame:
     return X.non_overlapping(scalp_trade_exits(spark, base), cooldown_seconds, scope)
-
-
