@@ -3,7 +3,8 @@
 Vectors are dealt to overlapping clusters. Each cluster builds a flat graph whose edges point in different
 directions, the edges of all clusters are united, and every vector searches its clusters' part of the graph:
 greedily from the medoid and from itself, then outwards over all nodes within range. Links are confirmed in double
-precision, and a brute-force audit of some vectors decides whether more overlap is needed.
+precision, and a brute-force audit of some vectors decides whether more overlap is needed. Where no overlap finds enough,
+all vectors that may be in range are compared.
 """
 
 from __future__ import annotations
@@ -83,14 +84,17 @@ def pruned_edges(rows: np.ndarray, slack: float = 1.2) -> tuple[np.ndarray, np.n
 
 
 def range_search(rows: np.ndarray, neighbours: list[np.ndarray], queries: np.ndarray, own: np.ndarray,
-                 min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) of at least ``min_cosine`` found over the graph; ``own`` is a query's node or -1."""
+                 min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, node) of at least ``min_cosine`` found over the graph, for a few queries at a time.
+
+    ``own`` is a query's node or -1.
+    """
     n = len(rows)
     sizes = np.array([len(x) for x in neighbours])
     offsets = np.concatenate(([0], np.cumsum(sizes)))
     flat = np.concatenate(neighbours).astype(np.int64) if n else np.zeros(0, np.int64)
     medoid = int((rows @ rows.mean(axis=0)).argmax())
-    reach, results = min_cosine - 0.05, []
+    reach = min_cosine - 0.05
 
     def expand(asking: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Neighbours of each node, as distinct places in the table of queries and nodes."""
@@ -127,32 +131,51 @@ def range_search(rows: np.ndarray, neighbours: list[np.ndarray], queries: np.nda
             opened.ravel()[cells] = True
             visit(expand(cells // n, cells % n))
         hits = np.flatnonzero(known >= min_cosine)
-        results.append((hits // n + start, hits % n))
-    return tuple(np.concatenate(side) if results else np.zeros(0, np.int64) for side in zip(*results))
+        yield hits // n + start, hits % n
+
+
+def compare_all(rows: np.ndarray, queries: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs (query, node) of at least ``min_cosine``, for a few queries at a time."""
+    for start in range(0, len(queries), _QUERIES):
+        asking, nodes = np.nonzero(queries[start:start + _QUERIES] @ rows.T >= min_cosine)
+        yield asking + start, nodes
 
 
-def _lowest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest place that each of ``count`` places reaches over the links a-b."""
-    lowest = np.arange(count)
+def join_groups(lowest: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Unites the groups that the links a-b connect; ``lowest`` names the smallest place of each place's group."""
     while True:
-        before = lowest.copy()
-        np.minimum.at(lowest, a, lowest[b])
-        np.minimum.at(lowest, b, lowest[a])
-        lowest = lowest[lowest]
-        if (lowest == before).all():
+        a, b = lowest[a], lowest[b]
+        apart = a != b
+        if not apart.any():
             return lowest
+        a, b = a[apart], b[apart]
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while ((lower := lowest[lowest]) != lowest).any():
+            lowest = lower
 
 
-def _search(vectors: DataFrame, overlap: int, min_cosine: float) -> tuple[DataFrame, DataFrame]:
-    """Links of distinct vectors: ``node`` with its number of ``links``, and the groups as links ``a``, ``b``."""
+def _search(vectors: DataFrame, overlap: int | None, min_cosine: float) -> tuple[DataFrame, DataFrame]:
+    """Links of distinct vectors: ``node`` with its number of ``links``, and the groups as links ``a``, ``b``.
+
+    Each vector searches the graph of its ``overlap`` nearest clusters. Without an overlap it is compared with all vectors
+    of every cluster that can hold one in range: by the triangle inequality, those whose centre is at most twice the
+    allowed angle further away than its nearest. A cluster is cut into blocks, and a task holds two of them at most.
+    """
     spark = vectors.sparkSession
     centres = spark.sparkContext.broadcast(cluster_centres(vectors, vectors.count()))
+    margin = 2 * np.arccos(min_cosine) + 1e-6
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                near = np.argsort(-(unit_rows(batch["vector"]) @ centres.value.T), axis=1, kind="stable")[:, :overlap]
-                yield batch.assign(clusters=[row.tolist() for row in near])
+                cosines = unit_rows(batch["vector"]) @ centres.value.T
+                near = np.argsort(-cosines, axis=1, kind="stable")
+                if overlap:
+                    yield batch.assign(clusters=near[:, :overlap].tolist())
+                else:
+                    angles = np.arccos(np.clip(cosines, -1, 1))
+                    within = (angles <= angles.min(axis=1, keepdims=True) + margin).sum(axis=1)
+                    yield batch.assign(clusters=[row[:n].tolist() for row, n in zip(near, within)])
 
     dealt = vectors.mapInPandas(deal, "label int, vector array<float>, node long, copies long, clusters array<int>")
     members = materialize(dealt.withColumn("cluster", F.explode("clusters")))
@@ -165,40 +188,59 @@ def _search(vectors: DataFrame, overlap: int, min_cosine: float) -> tuple[DataFr
         a, b = pruned_edges(unit_rows(group["vector"]))
         return pd.DataFrame({"a": np.concatenate([nodes[a], nodes[b]]), "b": np.concatenate([nodes[b], nodes[a]])})
 
-    edges = members.groupBy("label", "cluster", "home").applyInPandas(build, "a long, b long")
-    united = edges.groupBy(F.col("a").alias("from")).agg(F.collect_set("b").alias("edges"))
-    asking = members.join(united, F.col("node") == F.col("from"), "left").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    if overlap:
+        edges = members.groupBy("label", "cluster", "home").applyInPandas(build, "a long, b long")
+        united = edges.groupBy(F.col("a").alias("from")).agg(F.collect_set("b").alias("edges"))
+        members = members.join(united, F.col("node") == F.col("from"), "left")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    as_query = F.transform(every, lambda other: F.struct(other.alias("block"), F.col("home").alias("part")))
+    as_node = F.transform(every, lambda other: F.struct(F.col("home").alias("block"), other.alias("part")))
+    cells = members.withColumn("cell", F.explode(F.array_union(as_query, as_node))).select("*", "cell.*").drop("cell")
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
+        """The vectors of one part of a cluster search those of one block."""
         group = group.sort_values("node", ignore_index=True)
-        here = np.flatnonzero(group["home"] == group["block"])
-        ids, rows = group["node"].to_numpy(), unit_rows(group["vector"])
-        if not len(here):
-            return pd.DataFrame({"node": ids[:0], "links": ids[:0], "linked": ids[:0]})
-        own = np.full(len(group), -1)
-        own[here] = np.arange(len(here))
-        neighbours = []
-        for edges in group["edges"].iloc[here]:
-            edges = np.asarray([] if edges is None else edges, np.int64)
-            places = np.minimum(np.searchsorted(ids[here], edges), len(here) - 1)
-            neighbours.append(places[ids[here][places] == edges])
-        a, b = range_search(rows[here], neighbours, rows, own, min_cosine)
-        b = here[b]
-        a, b = a[a != b], b[a != b]
-        clusters = np.stack(group["clusters"].to_numpy())
-        shared = np.where((clusters[a][:, :, None] == clusters[b][:, None, :]).any(axis=2), clusters[a], 1 << 30)
-        counted = shared.min(axis=1, initial=1 << 30) == group["cluster"].iloc[0]  # a pair counts in one cluster only
-        links = np.bincount(a[counted], group["copies"].to_numpy()[b[counted]], len(group)).astype(np.int64)
-        return pd.DataFrame({"node": ids, "links": links, "linked": ids[_lowest_linked(len(group), a, b)]})
-
-    found = materialize(asking.groupBy("label", "cluster", "block").applyInPandas(search, "node long, links long, linked long"))
+        cluster, clusters = group["cluster"].iloc[0], group["clusters"]
+        asking, here = np.flatnonzero(group["home"] == group["part"]), np.flatnonzero(group["home"] == group["block"])
+        if not overlap:  # each vector is a node of its nearest cluster only, so that no pair is met twice
+            here = here[[clusters[place][0] == cluster for place in here]] if len(here) else here
+        ids, rows, copies = group["node"].to_numpy(), unit_rows(group["vector"]), group["copies"].to_numpy()
+        links, lowest = np.zeros(len(group), np.int64), np.arange(len(group))
+        if not len(here) or not len(asking):
+            hits = iter(())
+        elif overlap:
+            own = np.full(len(group), -1)
+            own[here] = np.arange(len(here))
+            neighbours = []
+            for edges in group["edges"].iloc[here]:
+                edges = np.asarray([] if edges is None else edges, np.int64)
+                places = np.minimum(np.searchsorted(ids[here], edges), len(here) - 1)
+                neighbours.append(places[ids[here][places] == edges])
+            clusters = np.stack(clusters.to_numpy())
+            hits = range_search(rows[here], neighbours, rows[asking], own[asking], min_cosine)
+        else:
+            hits = compare_all(rows[here], rows[asking], min_cosine)
+        for a, b in hits:
+            a, b = asking[a], here[b]
+            a, b = a[a != b], b[a != b]
+            lowest = join_groups(lowest, a, b)
+            if overlap:  # a pair counts in the first cluster that both are in
+                shared = np.where((clusters[a][:, :, None] == clusters[b][:, None, :]).any(axis=2), clusters[a], 1 << 30)
+                counted = shared.min(axis=1, initial=1 << 30) == cluster
+                a, b = a[counted], b[counted]
+            links += np.bincount(a, copies[b], len(group)).astype(np.int64)
+        return pd.DataFrame({"node": ids, "links": links, "linked": ids[lowest]})
+
+    found = materialize(cells.groupBy("label", "cluster", "block", "part").applyInPandas(search, "node long, links long, linked long"))
     return (found.groupBy("node").agg(F.sum("links").alias("links")),
             found.where("node <> linked").select(F.col("node").alias("a"), F.col("linked").alias("b")).distinct())
 
 
 def audit_recall(vectors: DataFrame, links: DataFrame, min_cosine: float = MIN_COSINE, audited: int = AUDITED) -> float:
-    """Share of the links of up to ``audited`` vectors that the search found, against a comparison with all vectors."""
+    """Mean share of its links that the search found for each of up to ``audited`` vectors, compared with all vectors.
+
+    Vectors without links don't count, and one with many links weighs no more than one with few.
+    """
     queries = vectors.join(links, "node").orderBy(F.xxhash64("node", F.lit(1))).limit(audited).toPandas()
     if queries.empty:
         return 1.0
@@ -207,14 +249,17 @@ def audit_recall(vectors: DataFrame, links: DataFrame, min_cosine: float = MIN_C
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, labels, ids = asked.value
+        expected = np.zeros(len(ids), np.int64)
         for batch in batches:
             if len(batch):
                 near = (rows @ unit_rows(batch["vector"]).T >= min_cosine) & (labels[:, None] == batch["label"].to_numpy())
                 near &= ids[:, None] != batch["node"].to_numpy()
-                yield pd.DataFrame({"n": [int((near * batch["copies"].to_numpy()).sum())]})
+                expected += near @ batch["copies"].to_numpy()
+        yield pd.DataFrame({"node": ids, "expected": expected})[expected > 0]
 
-    expected = vectors.mapInPandas(count, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return min(1.0, queries["links"].sum() / expected) if expected else 1.0
+    expected = vectors.mapInPandas(count, "node long, expected long").groupBy("node").agg(F.sum("expected").alias("expected"))
+    both = queries.merge(expected.toPandas(), on="node")
+    return float((both["links"] / both["expected"]).clip(upper=1).mean()) if len(both) else 1.0
 
 
 def near_duplicates(table: DataFrame, min_cosine: float = MIN_COSINE, min_recall: float = MIN_RECALL) -> DataFrame:
@@ -222,7 +267,8 @@ def near_duplicates(table: DataFrame, min_cosine: float = MIN_COSINE, min_recall
 
     Takes ``vec_id``, ``embedding`` and ``label``. Returns per row ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest vec_id reachable) and ``kept``. Equal vectors are searched once. A cluster
-    of more than ``BLOCK_VECTORS`` is split into blocks that all its vectors search. Rows that can't link (null label,
+    of more than ``BLOCK_VECTORS`` is split into blocks that all its vectors search. Should the audit stay below
+    ``min_recall`` with every overlap, links are found by comparison and none is missed. Rows that can't link (null label,
     null or zero vector, null or non-finite components) are their own component. Vectors of one label must have
     one length.
     """
@@ -230,13 +276,13 @@ def near_duplicates(table: DataFrame, min_cosine: float = MIN_COSINE, min_recall
                         usable("embedding", "label").alias("usable"))
     vectors = materialize(rows.where("usable and vec_id is not null").groupBy("label", "vector").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    for overlap in (2, 3, 4, 6):
-        if vectors.isEmpty():
-            links, groups = (rows.sparkSession.createDataFrame([], s) for s in ("node long, links long", "a long, b long"))
-            break
-        links, groups = _search(vectors, overlap, min_cosine)
-        if audit_recall(vectors, links, min_cosine) >= min_recall:
-            break
+    if vectors.isEmpty():
+        links, groups = (rows.sparkSession.createDataFrame([], s) for s in ("node long, links long", "a long, b long"))
+    else:
+        for overlap in (2, 3, 4, 6, None):
+            links, groups = _search(vectors, overlap, min_cosine)
+            if overlap is None or audit_recall(vectors, links, min_cosine) >= min_recall:
+                break
     components = connected_components(groups).withColumnRenamed("node", "member")
     known = vectors.join(links, "node").join(components, F.col("node") == F.col("member"), "left").select(
         F.col("label").alias("_label"), F.col("vector").alias("_vector"), (F.col("links") + F.col("copies") - 1).alias("links"),

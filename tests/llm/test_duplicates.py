@@ -143,7 +143,10 @@ def test_alignment_score():
     assert decontamination.alignment_score(item, []) == 0
 
 
-def test_embedding_links_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("least", [0.97, 1.0])
+def test_embedding_links_equal_brute_force(spark, monkeypatch, least):
+    if least == 1.0:  # no overlap is good enough, so that all vectors in range are compared
+        monkeypatch.setattr(embedding_dedup, "audit_recall", lambda *_: 0.0)
     monkeypatch.setattr(embedding_dedup, "CLUSTER_VECTORS", 60)
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 50)
     random_rows = np.random.default_rng(5)
@@ -164,7 +167,15 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert all((by_id[i].n_links, by_id[i].component_id, by_id[i].kept) == (0, i, True) for i, _, _ in odd)
     found = sum(by_id[i].n_links for i in range(len(unit)))
     assert all(by_id[i].n_links <= near[i].sum() for i in range(len(unit)))
-    assert found >= 0.97 * near.sum()
-    assert np.mean([by_id[i].component_id == lowest[i] for i in range(len(unit))]) >= 0.97
+    assert found >= least * near.sum()
+    assert np.mean([by_id[i].component_id == lowest[i] for i in range(len(unit))]) >= least
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_dedup.near_duplicates(empty).count() == 0
+
+
+def test_recall_is_averaged_over_vectors(spark):
+    # A group of 40 whose links are all known, and two pairs of which nothing was found.
+    rows = [(1, [1.0, 0.001 * i, 0.0], i, 1) for i in range(40)] + [(1, [0.0, side, 1.0], 100 + i, 1) for i, side in enumerate((9.0, 9.01, -9.0, -9.01))]
+    vectors = spark.createDataFrame(rows, "label int, vector array<float>, node long, copies long")
+    links = spark.createDataFrame([(node, 39 if node < 40 else 0) for _, _, node, _ in rows], "node long, links long")
+    assert embedding_dedup.audit_recall(vectors, links) == pytest.approx(40 / 44)
