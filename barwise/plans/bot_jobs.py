@@ -14,8 +14,10 @@ from barwise.operators.forming import FIRING, firing_moments, first_firings
 from barwise.operators.joins import asof_join
 from barwise.operators.pullback import pullback_trades
 from barwise.operators.returns import SIDES, hit_expr, ratio_expr, with_prev_range
+from barwise.operators.wallet import TRADE, shared_wallet
 from barwise.plans.common import bars, table
 from barwise.plans.model_jobs import GATE_RULE, bull_gate, gate_bars, gate_history, range_forecasts
+from barwise.plans.trade_jobs import non_overlapping_trades
 from barwise.session import materialize, scratch_path
 
 OUTCOME = ["bound", "stop", "entry_ts", "entry_price", "outcome", "exit_ts", "exit_price", "pnl_pct"]
@@ -42,7 +44,7 @@ def momentum_trade_outcomes(spark: SparkSession, base: str) -> DataFrame:
         "symbol", "signal_ts", "side", *OUTCOME)
 
 
-def breakout_bot_trades(spark: SparkSession, base: str) -> DataFrame:
+def breakout_bot_trades(spark: SparkSession, base: str, names: tuple[str, ...] = ("basic", "ema", "full")) -> DataFrame:
     """Three breakout bots over the same bars; they differ in oscillator, forecast bars, stop test and profit target."""
     coarse = bars(spark, base, [SIGNAL_TF])
     strong = F.col("is_strong")
@@ -53,7 +55,7 @@ def breakout_bot_trades(spark: SparkSession, base: str) -> DataFrame:
             ("full", later, F.when(strong, "15m").otherwise("5m"), F.lit("5m"), 1 / 150)]
     parts = [found.select(F.lit(bot).alias("bot"), "symbol", "signal_ts", "side", "is_strong", F.lit(gain).alias("gain"),
                           first.alias("first_tf"), renew.alias("renew_tf")) for bot, found, first, renew, gain in bots]
-    signals = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    signals = parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("bot").isin(*names))
     columns = ["symbol", "timeframe", "ts", "close"]
     fine = bars(spark, base, ["5m", "15m"])
     half_hours = resample(fine.where("timeframe = '5m'"), ["30m"])
@@ -61,6 +63,17 @@ def breakout_bot_trades(spark: SparkSession, base: str) -> DataFrame:
         "bot", "symbol", "signal_ts", "side", "is_strong", *OUTCOME)
 
 
+def wallet_replay(spark: SparkSession, base: str, multiple: float = 3.8, scalp_multiple: float = 2.0) -> DataFrame:
+    """What becomes of a wallet that a symbol's breakout, momentum and scalp trades share, trade by trade."""
+    def part(trades: DataFrame, rule: str, times: float) -> DataFrame:
+        trades = trades.withColumns({"rule": F.lit(rule), "multiple": F.lit(times)})
+        return trades.select(*TRADE, "entry_price", "exit_price", "multiple")
+
+    scalps = non_overlapping_trades(spark, base).withColumn("entry_ts", F.col("signal_ts"))
+    return shared_wallet(part(breakout_bot_trades(spark, base, ("full",)), "breakout", multiple).unionByName(
+        part(momentum_trade_outcomes(spark, base), "ema_momentum", multiple)).unionByName(part(scalps, "scalp", scalp_multiple)))
+
+
 def live_session_trades(spark: SparkSession, base: str) -> DataFrame:
     """Breakout and momentum as a live bot trades them, on the 6h bar that is still forming.
 
