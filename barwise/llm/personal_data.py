@@ -254,8 +254,9 @@ def _named(spans: list[Span]) -> str:
 
 
 def find_personal_data(docs: DataFrame, labeller: WordLabeller | None) -> DataFrame:
-    """Personal data of every row: ``doc_id``, the number of spans of each kind, a digest of the pattern spans and all
-    ``spans`` as kind:start:end, in characters, the end exclusive. Null and empty texts have none.
+    """Personal data of every row: ``doc_id``, the number of spans of each kind, a digest of the pattern spans, all
+    ``spans`` as kind:start:end, in characters, the end exclusive, and how many of each kind the patterns alone found.
+    Null and empty texts have none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(labeller)
 
@@ -270,14 +271,17 @@ def find_personal_data(docs: DataFrame, labeller: WordLabeller | None) -> DataFr
                 out[f"n_{name}"] = [sum(span[0] == kind for span in found) for found in spans]
             out["base_sha256"] = [hashlib.sha256(_named(found).encode()).hexdigest() for found in base]
             out["spans"] = list(map(_named, spans))
+            for kind, name in enumerate(KINDS):
+                out[f"base_{name}"] = [sum(span[0] == kind for span in found) for found in base]
             yield out
 
-    counts = ", ".join(f"n_{kind} long" for kind in KINDS)
+    counts, base_counts = (", ".join(f"{prefix}_{kind} long" for kind in KINDS) for prefix in ("n", "base"))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        find, f"doc_id long, {counts}, base_sha256 string, spans string")
+        find, f"doc_id long, {counts}, base_sha256 string, spans string, {base_counts}")
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data in all documents."""
+    """Personal data in all documents; the counts are those of the patterns, ``spans`` also has what the random field adds."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return find_personal_data(docs, train(docs))
+    counts = [F.col(f"base_{kind}").alias(f"n_{kind}") for kind in KINDS]
+    return find_personal_data(docs, train(docs)).select("doc_id", *counts, "base_sha256", "spans")

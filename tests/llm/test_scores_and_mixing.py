@@ -131,6 +131,17 @@ def test_random_field_recovers_numbers_that_run_together(spark):
     assert personal_data.find_personal_data(docs.limit(0), None).count() == 0
 
 
+def test_document_counts_are_those_of_the_patterns(spark, tmp_path):
+    # Made-up numbers: the random field adds a phone and a card number that run together.
+    random.seed(3)
+    rows = [(i, f"{sentence(5)} {['4539148803436467', f'+1 (555) 123-{1000 + i}'][i % 2]} {sentence(5)}", "s", "x") for i in range(240)]
+    rows.append((900, "ta +1 (555) 123-4567 4539148803436467 ko", "s", "x"))
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {row.doc_id: row for row in personal_data.document_personal_data(spark, str(tmp_path)).collect()}
+    assert got[900].spans == "card:21:37,phone:3:20" and (got[900].n_card, got[900].n_phone) == (0, 0)
+    assert (got[0].n_card, got[0].n_phone, got[1].n_card, got[1].n_phone) == (1, 0, 0, 1)
+
+
 def filled_targets(sizes, weights, most):
     """Shares by weight, capped one source after another."""
     names = sorted(sizes, key=lambda name: (name is None, name or ""))
