@@ -50,6 +50,21 @@ def test_quality_on_held_out_documents(spark):
     assert quality.keep_good(docs.limit(0), labels).count() == 0
 
 
+def test_quality_is_learnt_from_all_pairs(spark):
+    x = np.random.default_rng(2).random((300, len(quality.FEATURES)))
+    good = x[:, 0] + x[:, 1] / 2 + np.random.default_rng(3).normal(0, 0.3, 300) < 0.9
+    differences = (x[good][:, None] - x[~good]).reshape(-1, x.shape[1])
+    weights = np.zeros(x.shape[1])
+    for _ in range(25):
+        doubt = 1 / (1 + np.exp(differences @ weights))
+        bend = (differences * (doubt * (1 - doubt))[:, None]).T @ differences / len(doubt) + 1e-3 * np.eye(len(weights))
+        weights += np.linalg.solve(bend, differences.T @ doubt / len(doubt) - 1e-3 * weights)
+    texts = spark.createDataFrame([(row.tolist(), int(label)) for row, label in zip(x, good)], "x array<double>, label int")
+    ranking = quality.fit_ranking(texts)
+    assert ranking.weights == pytest.approx(weights, abs=2e-3)
+    assert (x @ ranking.weights <= ranking.threshold).sum() == (~good).sum()
+
+
 def test_toxicity_on_held_out_documents_and_disguised_words(spark):
     docs, labels = labelled_documents(spark)
     model = toxicity.letter_model(docs)
