@@ -24,6 +24,7 @@ from barwise.sources.sinks import upsert_partitions
 from barwise.streaming.common import is_heartbeat, start
 
 PARTITIONS = ["timeframe", "date"]
+PARSED_COLUMNS = ["poll_id", "symbol", "timeframe", "polled_at", "ts", *K.BAR_FIELDS, "is_closed"]
 TABLE_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType()),
     *[T.StructField(c, T.DoubleType()) for c in K.BAR_FIELDS],
@@ -44,15 +45,17 @@ def closed_bar_batch(table_path: str, quarantine_path: str,
     """The ``foreachBatch`` body: quarantine, parse, upsert; then ``after(parsed, table, batch_id)`` if given."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        polls = batch.filter(~is_heartbeat()).persist()
+        # Payloads pack well, so a file that looks small can hold more than one task should parse.
+        polls = batch.filter(~is_heartbeat()).repartition("poll_id").persist()
         if polls.isEmpty():
             polls.unpersist()
             return
         K.kline_quarantine(polls).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        parsed = K.parse_kline_polls(polls).withColumn("date", F.to_date("ts"))
+        parsed = K.parse_kline_polls(polls).select(*PARSED_COLUMNS, F.to_date("ts").alias("date")).persist()
         upsert_partitions(spark, table_path, parsed.filter(F.col("is_closed")), merge_by_partition, PARTITIONS)
         if after is not None:
             after(parsed, read_table(spark, table_path), batch_id)
+        parsed.unpersist()
         polls.unpersist()
     return handle
 
