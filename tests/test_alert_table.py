@@ -41,3 +41,12 @@ def frame_schema() -> str:
     from tests.bars_fixture import BAR_DDL
 
     return BAR_DDL + ", is_closed boolean"
+
+
+def test_a_rewritten_partition_has_few_files(spark, tmp_path):
+    from barwise.sources.sinks import upsert_partitions
+
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id", "id % 3 as part")
+    upsert_partitions(spark, f"{tmp_path}/table", rows, lambda old, new: new.repartition(16), ["part"])
+    assert all(len(list(tmp_path.glob(f"table/part={part}/*.parquet"))) == 1 for part in range(3))
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 4000
