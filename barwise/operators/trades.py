@@ -68,8 +68,10 @@ def bar_exits(signals: DataFrame, bars: DataFrame, max_hold: int | None, exit_lo
     columns, so several may share a signal.
     """
     numbered = bars.withColumn("__rn", F.row_number().over(W.series_window())).withColumn("__end", bar_end("ts"))
+    numbered = numbered.select(*SERIES, "__rn", "__end", F.col("close").alias("bar_close"), *extra_bar_cols)
+    if max_hold is None:
+        numbered = materialize(numbered)  # every stretch reads the bars again
     first = numbered.select(*SERIES, F.col("__end").alias("signal_ts"), (F.col("__rn") + 1).alias("__r0"))
-    numbered = numbered.select(*SERIES, "__rn", "__end", "close", *extra_bar_cols).withColumnRenamed("close", "bar_close")
     long = F.col("side") == "long"
     hit = F.when(long, exit_long).otherwise(exit_short)
     label = F.when(long, label_long).otherwise(label_short)
@@ -125,7 +127,9 @@ def largest_fall(trades: DataFrame, keys: Sequence[str], value: str = "pnl_cash"
     return days.groupBy(*keys).agg(F.max("__fall").alias("max_fall"))
 
 
-TRADE_COLUMNS = ["symbol", "timeframe", "signal_ts", "side", "entry_price", "outcome", "exit_ts", "exit_price"]
+NON_OVERLAP_SCHEMA = ("symbol string, timeframe string, signal_ts timestamp, side string, entry_price double, outcome string, "
+                      "exit_ts timestamp, exit_price double")
+TRADE_COLUMNS = [field.split()[0] for field in NON_OVERLAP_SCHEMA.split(", ")]
 
 
 def non_overlapping(trades: DataFrame, cooldown_seconds: int = 0, scope: str = "side") -> DataFrame:
