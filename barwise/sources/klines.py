@@ -9,6 +9,7 @@ from barwise.functions.candles import try_cast
 
 PAYLOAD_TYPE = "array<array<string>>"
 BAR_FIELDS = ["open", "high", "low", "close", "volume"]
+QUARANTINE_COLUMNS = ["poll_id", "symbol", "timeframe", "polled_at", "reason"]
 
 
 def _parsed(polls: DataFrame) -> DataFrame:
@@ -26,18 +27,21 @@ def _parsed(polls: DataFrame) -> DataFrame:
 
 def kline_quarantine(polls: DataFrame) -> DataFrame:
     """Payloads that are not bar arrays, with poll_id and the reason."""
-    return _parsed(polls).filter(F.col("reason").isNotNull()).select(
-        "poll_id", "symbol", "timeframe", "polled_at", "reason")
+    return _parsed(polls).filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def num(field) -> F.Column:
     return try_cast(field, "double")
 
 
-def parse_kline_polls(polls: DataFrame) -> DataFrame:
-    """One typed row per bar element of each parseable payload, keyed by (poll_id, ts)."""
-    x = _parsed(polls).filter(F.col("reason").isNull())
-    x = x.select("poll_id", "symbol", "timeframe", "polled_at", F.explode("__bars").alias("b"))
+def read_kline_polls(polls: DataFrame) -> DataFrame:
+    """One typed row per bar element, keyed by (poll_id, ts), with every payload parsed only once.
+
+    A payload without bars has one row, whose ``is_closed`` is NULL; ``reason`` tells why it was set aside, if it was.
+    """
+    # An outer explode keeps tests on its result from being repeated on the payload below it.
+    x = _parsed(polls).select("poll_id", "symbol", "timeframe", "polled_at", "reason",
+                              F.explode_outer(F.when(F.col("reason").isNull(), F.col("__bars"))).alias("b"))
     b = F.col("b")
     out = x.select(
         "poll_id", "symbol", "timeframe", "polled_at",
@@ -48,8 +52,15 @@ def parse_kline_polls(polls: DataFrame) -> DataFrame:
         try_cast(F.get(b, 8), "bigint").alias("trade_count"),
         num(F.get(b, 9)).alias("taker_buy_base"),
         num(F.get(b, 10)).alias("taker_buy_quote"),
+        "reason", b.isNotNull().alias("__has_bar"),
     )
-    return out.withColumn("is_closed", F.coalesce(F.col("close_ts") < F.col("polled_at"), F.lit(False)))
+    closed = F.coalesce(F.col("close_ts") < F.col("polled_at"), F.lit(False))
+    return out.withColumn("is_closed", F.when(F.col("__has_bar"), closed)).drop("__has_bar")
+
+
+def parse_kline_polls(polls: DataFrame) -> DataFrame:
+    """One typed row per bar element of each parseable payload, keyed by (poll_id, ts)."""
+    return read_kline_polls(polls).filter(F.col("is_closed").isNotNull()).drop("reason")
 
 
 def closed_bar_winner(parsed: DataFrame) -> DataFrame:

@@ -31,18 +31,21 @@ def keep_alerts(judge: Callable[[DataFrame], DataFrame], schema: str, key: Seque
     """
     def after(parsed: DataFrame, table: DataFrame, batch_id: int) -> None:
         spark = table.sparkSession
-        touched = parsed.where(F.col("is_closed") & F.col("timeframe").isin(*timeframes)).select("symbol").distinct()
+        touched = parsed.where(F.col("is_closed") & F.col("timeframe").isin(*timeframes)).select("symbol").distinct().persist()
         if touched.isEmpty():
+            touched.unpersist()
             return
         bars = table.where(F.col("timeframe").isin(*timeframes)).join(touched, "symbol", "left_semi")
-        judged = judge(bars).unionByName(touched, allowMissingColumns=True)
-        upsert_partitions(spark, alerts_path, judged.withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(BUCKETS))),
-                          _replace_symbols, ["bucket"])
+        judged = judge(bars).unionByName(touched, allowMissingColumns=True).withColumn(
+            "bucket", F.pmod(F.hash("symbol"), F.lit(BUCKETS))).persist()  # the update reads it several times
+        upsert_partitions(spark, alerts_path, judged, _replace_symbols, ["bucket"])
+        judged.unpersist()
         current = read_alerts(spark, alerts_path, schema).join(touched, "symbol", "left_semi")
         if table_exists(spark, log_path):
             sent = spark.read.schema(schema + ", batch long").parquet(log_path).where(F.col("batch") < batch_id)
             current = current.join(sent, list(key), "left_anti")
         current.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        touched.unpersist()
     return after
 
 

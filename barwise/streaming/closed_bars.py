@@ -46,17 +46,18 @@ def closed_bar_batch(table_path: str, quarantine_path: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Payloads pack well, so a file that looks small can hold more than one task should parse.
-        polls = batch.filter(~is_heartbeat()).repartition("poll_id").persist()
-        if polls.isEmpty():
-            polls.unpersist()
+        polls = batch.filter(~is_heartbeat()).repartition("poll_id")
+        read = K.read_kline_polls(polls).select(*PARSED_COLUMNS, F.to_date("ts").alias("date"), "reason").persist()
+        if read.isEmpty():
+            read.unpersist()
             return
-        K.kline_quarantine(polls).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        parsed = K.parse_kline_polls(polls).select(*PARSED_COLUMNS, F.to_date("ts").alias("date")).persist()
+        read.filter(F.col("reason").isNotNull()).select(*K.QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
+            f"{quarantine_path}/batch={batch_id}")
+        parsed = read.filter(F.col("is_closed").isNotNull()).drop("reason")
         upsert_partitions(spark, table_path, parsed.filter(F.col("is_closed")), merge_by_partition, PARTITIONS)
         if after is not None:
             after(parsed, read_table(spark, table_path), batch_id)
-        parsed.unpersist()
-        polls.unpersist()
+        read.unpersist()
     return handle
 
 

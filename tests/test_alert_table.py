@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from barwise.streaming import signal_alerts
 from tests.bars_fixture import random_walk_bars, to_spark
@@ -50,3 +51,23 @@ def test_a_rewritten_partition_has_few_files(spark, tmp_path):
     upsert_partitions(spark, f"{tmp_path}/table", rows, lambda old, new: new.repartition(16), ["part"])
     assert all(len(list(tmp_path.glob(f"table/part={part}/*.parquet"))) == 1 for part in range(3))
     assert spark.read.parquet(f"{tmp_path}/table").count() == 4000
+
+
+def test_changed_symbols_are_judged_once_per_batch(spark, tmp_path):
+    from barwise.streaming.alert_table import keep_alerts
+
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(price):
+        seen.add(1)
+        return price
+
+    bars = spark.range(0, 40, 1, 4).selectExpr("concat('S', id) as symbol", "'6h' as timeframe", "true as is_closed",
+                                               "timestamp'2024-05-01' as session_start", "double(id) as price")
+    after = keep_alerts(lambda x: x.select("symbol", "session_start", noted("price").alias("price")),
+                        "symbol string, session_start timestamp, price double", ["symbol", "session_start"], ["6h"],
+                        f"{tmp_path}/alerts", f"{tmp_path}/sent")
+    for batch in range(2):
+        after(bars, bars, batch)
+        assert seen.value == 40 * (batch + 1)
