@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from barwise.operators import features as FT
 from barwise.operators import models as MD
 from barwise.schema import SERIES
+from barwise.session import materialize
 from barwise.sources.sinks import upsert
 
 SCORE_KEY = ["symbol", "timeframe", "ts"]
@@ -34,7 +35,7 @@ def score_after_batch(model: PipelineModel, stats: DataFrame, history: DataFrame
                       timeframe: str = "4h"):
     """Callback for the closed-bar stream: features for touched series, scores for bars closed in the batch."""
     bar_cols = ["symbol", "timeframe", "ts", *FT.OHLCV]
-    hist = history.filter(F.col("timeframe") == timeframe).select(*bar_cols)
+    hist = materialize(history.filter(F.col("timeframe") == timeframe).select(*bar_cols))  # every batch reads it
 
     def after(parsed: DataFrame, table: DataFrame, batch_id: int) -> None:
         spark = table.sparkSession
@@ -49,8 +50,9 @@ def score_after_batch(model: PipelineModel, stats: DataFrame, history: DataFrame
         older = hist.join(touched, list(SERIES), "left_semi").join(closed.select(*SCORE_KEY), SCORE_KEY,
                                                                      "left_anti")
         feats = FT.feature_table(older.unionByName(closed)).join(new_keys, SCORE_KEY, "left_semi")
-        scored = MD.score_direction(model, MD.apply_stats(feats, stats)).select(*SCORE_COLUMNS)
-        upsert(spark, scores_path, scored, merge_scores)
+        scored = MD.score_direction(model, MD.apply_stats(feats, stats)).select(*SCORE_COLUMNS).persist()
+        upsert(spark, scores_path, scored, merge_scores)  # reads the scores twice
+        scored.unpersist()
         new_keys.unpersist()
     return after
 
