@@ -1,22 +1,25 @@
 """Live OHLCV bars from the trade tape: each bar is emitted once, when it is final, and never revised.
 
 A tick is accepted when it reached the recorder within ``lateness`` of its
-trade time; later ticks go to a side sink of dropped ticks instead. The
-watermark trails the newest trade time by ``lateness`` plus a clock-skew
-margin, so every accepted tick still finds its bar open (the feed is read in
-arrival order). Repeated deliveries of a tick are removed in the same
-watermarked state, and a bar leaves state as soon as the watermark passes its
-end, so state holds only the open bars.
+trade time; later ticks go to a side sink of dropped ticks instead. A bar is
+final when the newest trade time lies beyond its end by ``lateness`` plus a
+clock-skew margin, so every accepted tick still finds its bar open (the feed is
+read in arrival order). Each micro-batch rolls up its own ticks and those still
+waiting, and hands on only the ticks of bars that are open at its end. What is
+kept between batches is therefore a few minutes of ticks, however large a batch is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwise.functions.time import timeframe_seconds
-from barwise.streaming.common import is_heartbeat, not_heartbeat, start
+from barwise.functions.time import bucket_start, timeframe_seconds
+from barwise.operators.bars import ticks_to_bars
+from barwise.schema import TICK_SCHEMA
+from barwise.sources.sinks import append_once
+from barwise.streaming.common import is_heartbeat, start
 
 SKEW_SECONDS = 60
 
@@ -25,22 +28,36 @@ def _late(lateness_s: int):
     return (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(lateness_s * 1_000_000)
 
 
-def tick_bar_stream(ticks: DataFrame, timeframe: str = "1m", lateness: str = "10 minutes") -> DataFrame:
-    """Streaming bars ``symbol, timeframe, ts, open, high, low, close, volume, trades`` in append mode."""
-    lat = _interval_seconds(lateness)
-    secs = timeframe_seconds(timeframe)
-    x = ticks.withWatermark("ts", f"{lat + SKEW_SECONDS} seconds")
-    x = x.filter(not_heartbeat("ts")).filter(~_late(lat))
-    x = x.dropDuplicates(["symbol", "tick_id", "ts"])
-    order = F.struct(F.col("ts"), F.col("tick_id"), F.col("price"))
-    g = x.groupBy("symbol", F.window("ts", f"{secs} seconds")).agg(
-        F.min(order).alias("first"), F.max(order).alias("last"),
-        F.max("price").alias("high"), F.min("price").alias("low"),
-        F.sum("qty").alias("vol_dec"), F.count("*").alias("trades"))
-    return g.select(
-        "symbol", F.lit(timeframe).alias("timeframe"), F.col("window.start").alias("ts"),
-        F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"),
-        F.col("vol_dec").cast("double").alias("volume"), "trades")
+def tick_bar_batch(bars_path: str, work_path: str, timeframe: str = "1m", lateness: str = "10 minutes"):
+    """The ``foreachBatch`` body: bars ``symbol, timeframe, ts, open, high, low, close, volume, trades`` that became final.
+
+    Waiting ticks lie in two folders below ``work_path`` that are written in turn, with the newest trade time so far as a
+    heartbeat among them. A batch that is replayed after a failure finds the ticks as they were and adds no bar twice.
+    """
+    lat, secs = _interval_seconds(lateness), timeframe_seconds(timeframe)
+
+    def is_final(newest: int | None) -> Column:
+        if newest is None:
+            return F.lit(False)
+        return F.unix_micros(bucket_start("ts", secs)) + secs * 1_000_000 <= newest - (lat + SKEW_SECONDS) * 1_000_000
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, newest_ts = batch.sparkSession, F.max(F.unix_micros("ts"))
+        ticks = batch.select(*TICK_SCHEMA.names)
+        waiting, before = spark.createDataFrame([], TICK_SCHEMA), None
+        if batch_id > 0:
+            waiting = spark.read.schema(TICK_SCHEMA).parquet(f"{work_path}/waiting/{(batch_id - 1) % 2}")
+            before = waiting.agg(newest_ts).first()[0]
+        newest = max((t for t in (before, ticks.agg(newest_ts).first()[0]) if t is not None), default=None)
+        accepted = ticks.where(~is_heartbeat() & ~_late(lat) & ~is_final(before)).unionByName(waiting.where(~is_heartbeat()))
+        clock = spark.range(1 if newest is not None else 0).select(
+            *[(F.timestamp_micros(F.lit(newest)) if f.name == "ts" else F.lit(None)).cast(f.dataType).alias(f.name) for f in TICK_SCHEMA])
+        accepted.where(~is_final(newest)).unionByName(clock).coalesce(8).write.mode("overwrite").parquet(
+            f"{work_path}/waiting/{batch_id % 2}")
+        # The ticks of a bar are brought together once, which serves both the removal of copies and the bars.
+        final = accepted.where(is_final(newest)).repartition("symbol", bucket_start("ts", secs))
+        append_once(ticks_to_bars(final, timeframe), bars_path, f"{work_path}/final", batch_id)
+    return handle
 
 
 def late_tick_stream(ticks: DataFrame, lateness: str = "10 minutes") -> DataFrame:
@@ -50,9 +67,9 @@ def late_tick_stream(ticks: DataFrame, lateness: str = "10 minutes") -> DataFram
 
 def start_tick_bars(ticks: DataFrame, bars_path: str, late_path: str, checkpoint: str, timeframe: str = "1m",
                     lateness: str = "10 minutes", available_now: bool = True) -> list[StreamingQuery]:
-    """Start the bar query (append-only Parquet sink) and the dropped-tick query; both checkpointed."""
-    bars = start(tick_bar_stream(ticks, timeframe, lateness), f"{checkpoint}/bars", available_now,
-                 path=bars_path)
+    """Start the bar query (append-only Parquet folder) and the dropped-tick query; both checkpointed."""
+    bars = start(ticks, f"{checkpoint}/bars", available_now,
+                 foreach_batch=tick_bar_batch(bars_path, f"{checkpoint}/ticks", timeframe, lateness))
     late = start(late_tick_stream(ticks, lateness), f"{checkpoint}/late", available_now, path=late_path)
     return [bars, late]
 
