@@ -69,6 +69,7 @@ def bar_exits(signals: DataFrame, bars: DataFrame, max_hold: int | None, exit_lo
     """
     numbered = bars.withColumn("__rn", F.row_number().over(W.series_window())).withColumn("__end", bar_end("ts"))
     numbered = numbered.select(*SERIES, "__rn", "__end", F.col("close").alias("bar_close"), *extra_bar_cols)
+    signals = materialize(signals)  # read for the search and again for its results
     if max_hold is None:
         numbered = materialize(numbered)  # every stretch reads the bars again
     first = numbered.select(*SERIES, F.col("__end").alias("signal_ts"), (F.col("__rn") + 1).alias("__r0"))
@@ -132,13 +133,13 @@ NON_OVERLAP_SCHEMA = ("symbol string, timeframe string, signal_ts timestamp, sid
 TRADE_COLUMNS = [field.split()[0] for field in NON_OVERLAP_SCHEMA.split(", ")]
 
 
-def non_overlapping(trades: DataFrame, cooldown_seconds: int = 0, scope: str = "side") -> DataFrame:
+def non_overlapping(trades: DataFrame, cooldown_seconds: int = 0, scope: str = "side", by: Sequence[str] = ()) -> DataFrame:
     """Keep a trade only when it starts at or after the last kept trade's exit plus the cool-down.
 
     Trades of one symbol and timeframe exclude each other, with ``scope='side'`` only those of one side. Of trades with
-    the same start, longs come first.
+    the same start, longs come first. Trades that differ in a column of ``by``, such as their rule, do not exclude each other.
     """
-    keys = ["symbol", "timeframe"] + (["side"] if scope == "side" else [])
+    keys = [*by, "symbol", "timeframe"] + (["side"] if scope == "side" else [])
     free = F.col("exit_ts") + F.expr(f"INTERVAL {cooldown_seconds} SECONDS")
     ties = [F.col("side") != "long", *[F.col(c) for c in ("entry_price", "outcome", "exit_ts", "exit_price")]]
-    return take_when_free(trades.select(*TRADE_COLUMNS), keys, F.col("signal_ts"), free, ties)
+    return take_when_free(trades.select(*by, *TRADE_COLUMNS), keys, F.col("signal_ts"), free, ties)

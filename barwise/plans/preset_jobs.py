@@ -7,6 +7,8 @@ sequential non-overlap step on the small trade table and signed profit.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,14 +130,14 @@ def _limit_fills(sig: DataFrame, b: DataFrame, expiry_bars: int, cancel_ema: str
         *[c for c in sig.columns], F.col("exit_ts").alias("fill_ts"))
 
 
-def band_trade_outcomes(spark: SparkSession, base: str, max_hold: int | None = None) -> DataFrame:
+def band_trade_outcomes(spark: SparkSession, base: str, max_hold: int | None = None, loaded: DataFrame | None = None) -> DataFrame:
     """The three band presets: signals, limit fills with expiry, EMA-touch or stop exits, non-overlap, profit.
 
     The 5m preset's limit has no expiry of its own and gets 6 hours, like the
     15m one; the 1h preset's limit expires after 4 hours, or at the first EMA9
-    touch when volume was sustained at the signal.
+    touch when volume was sustained at the signal. ``loaded`` are the bars, if they are stored already.
     """
-    b = bars(spark, base, ["5m", "15m", "1h"])
+    b = materialize(bars(spark, base, ["5m", "15m", "1h"])) if loaded is None else loaded
     parts = []
     presets = [
         ("band_5m", "5m", lambda x: G.band_reversal(x), 9, "6h", True),
@@ -163,19 +165,21 @@ def band_trade_outcomes(spark: SparkSession, base: str, max_hold: int | None = N
         out = X.bar_exits(trades, eb, max_hold, ema_l | stop_l, ema_s | stop_s,
                           F.when(ema_l, "ema_touch").otherwise("stop"), F.when(ema_s, "ema_touch").otherwise("stop"),
                           extra_bar_cols=[f"ema{span}"])
-        out = out.select("symbol", "timeframe", "signal_ts", "side", F.col("price").alias("entry_price"), "outcome",
-                         "exit_ts", "exit_price")
-        kept = X.non_overlapping(out).withColumn("rule", F.lit(rule))
-        parts.append(kept)
-    res = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        parts.append(out.select(F.lit(rule).alias("rule"), "symbol", "timeframe", "signal_ts", "side",
+                                F.col("price").alias("entry_price"), "outcome", "exit_ts", "exit_price"))
+    res = X.non_overlapping(parts[0].unionByName(parts[1]).unionByName(parts[2]), by=["rule"])
     move = F.col("exit_price") - F.col("entry_price")
     return res.select("rule", "symbol", "timeframe", F.col("signal_ts").alias("entry_ts"), "side", "entry_price",
                       "outcome", "exit_ts", "exit_price", (_sign() * move / F.col("entry_price") * 100).alias("pnl_pct"))
 
 
-def ha_trade_outcomes(spark: SparkSession, base: str, timeframe: str = "5m", max_hold: int | None = None) -> DataFrame:
-    """Heikin-Ashi pullback entries at the close, moving EMA18 stop, twice-risk target; one position per symbol."""
-    b = bars(spark, base, [timeframe])
+def ha_trade_outcomes(spark: SparkSession, base: str, timeframe: str = "5m", max_hold: int | None = None,
+                      loaded: DataFrame | None = None) -> DataFrame:
+    """Heikin-Ashi pullback entries at the close, moving EMA18 stop, twice-risk target; one position per symbol.
+
+    ``loaded`` are the bars, if they are stored already.
+    """
+    b = materialize(bars(spark, base, [timeframe])) if loaded is None else loaded.filter(F.col("timeframe") == timeframe)
     sig = G.ha_pullback(b).select("symbol", "timeframe", "signal_ts", "side", "price", "stop")
     long = F.col("side") == "long"
     sig = sig.withColumn("target", F.when(long, F.col("price") + 2 * (F.col("price") - F.col("stop")))
@@ -225,28 +229,31 @@ def trade_summary(trades: DataFrame, keys=("preset", "symbol")) -> DataFrame:
 
 def scalp_preset_trades(b: DataFrame) -> DataFrame:
     """Trades of the 15m scalp preset, one at a time per symbol and side, with exits searched to the end of the bars."""
-    return _tagged(scalp_exits(b, max_hold=None), "scalp_15m")
+    return _tagged({"scalp_15m": scalp_exits(b, max_hold=None)})
 
 
 def ema_scalp_preset_trades(b: DataFrame) -> DataFrame:
     """Trades of the 5m scalp preset, which ends a trade when the close crosses EMA21, likewise."""
-    return _tagged(ema_exits(b, max_hold=None), "scalp_5m")
+    return _tagged({"scalp_5m": ema_exits(b, max_hold=None)})
 
 
-def _tagged(trades: DataFrame, preset: str) -> DataFrame:
-    """Trades that don't overlap, with their preset and percent profit."""
+def _tagged(presets: dict[str, DataFrame]) -> DataFrame:
+    """Trades that don't overlap within their preset, with its name and their percent profit."""
+    parts = [trades.select(F.lit(preset).alias("preset"), *X.TRADE_COLUMNS) for preset, trades in presets.items()]
     pnl = _sign() * (F.col("exit_price") - F.col("entry_price")) / F.col("entry_price") * 100
-    return X.non_overlapping(trades).select(F.lit(preset).alias("preset"), "symbol", F.col("signal_ts").alias("entry_ts"),
-                                            "side", "entry_price", "outcome", "exit_ts", "exit_price", pnl.alias("pnl_pct"))
+    return X.non_overlapping(reduce(DataFrame.unionByName, parts), by=["preset"]).select(
+        "preset", "symbol", F.col("signal_ts").alias("entry_ts"), "side", "entry_price", "outcome", "exit_ts", "exit_price",
+        pnl.alias("pnl_pct"))
 
 
 def preset_trades(spark: SparkSession, base: str) -> DataFrame:
     """Closed trades of the band, Heikin-Ashi, scalp and breakout presets in one table tagged by preset."""
     cols = ["preset", "symbol", "entry_ts", "side", "entry_price", "outcome", "exit_ts", "exit_price", "pnl_pct"]
-    band = band_trade_outcomes(spark, base).withColumnRenamed("rule", "preset")
-    ha = ha_trade_outcomes(spark, base).withColumn("preset", F.lit("ha_5m"))
-    sc = scalp_preset_trades(bars(spark, base, ["15m"])).unionByName(
-        ema_scalp_preset_trades(bars(spark, base, ["5m"])))
+    b = materialize(bars(spark, base, ["5m", "15m", "1h"]))
+    band = band_trade_outcomes(spark, base, loaded=b).withColumnRenamed("rule", "preset")
+    ha = ha_trade_outcomes(spark, base, loaded=b).withColumn("preset", F.lit("ha_5m"))
+    sc = _tagged({"scalp_15m": scalp_exits(b.filter(F.col("timeframe") == "15m"), max_hold=None),
+                  "scalp_5m": ema_exits(b.filter(F.col("timeframe") == "5m"), max_hold=None)})
     bo = breakout_trade_table(spark, base).withColumn("preset", F.lit("breakout_6h"))
     bo = bo.withColumn("pnl_pct", F.col("pnl_pct") / F.col("leverage"))
     closed = ("target", "stop", "ema_touch", "ema_cross", "band", "session_end", "expired")

@@ -238,3 +238,12 @@ def test_a_signed_offset_makes_every_short_breakout_strong(spark):
     np.testing.assert_allclose(levels["strong_short"], before - reach + 0.3)
     found = G.breakout(series, strong_offset=0.3).toPandas()
     assert found[found["side"] == "short"]["is_strong"].all() and not found[found["side"] == "long"]["is_strong"].all()
+
+
+def test_trades_of_different_rules_do_not_exclude_each_other(spark):
+    at = datetime(2024, 1, 1)
+    rows = [(rule, "A", "1h", at.replace(hour=start), "long", 1.0, "stop", at.replace(hour=end), 1.0)
+            for rule, start, end in [("a", 0, 5), ("b", 1, 3), ("a", 2, 4), ("b", 2, 6), ("b", 3, 4)]]
+    trades = spark.createDataFrame(rows, f"rule string, {X.NON_OVERLAP_SCHEMA}")
+    got = X.non_overlapping(trades, by=["rule"]).collect()
+    assert sorted((r.rule, r.signal_ts.hour) for r in got) == [("a", 0), ("b", 1), ("b", 3)]
