@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -26,6 +28,7 @@ from barwise.schema import SERIES
 DEFAULT_TREES = 100
 DEFAULT_DEPTH = 6
 DEFAULT_SEED = 7
+FITS_AT_ONCE = 4
 
 
 def standardised_features(df: DataFrame, cols: Sequence[str], train: Column,
@@ -104,15 +107,18 @@ def train_direction_models(table: DataFrame, timeframes: Sequence[str], model_di
     The table holds ``z_<c>`` features, ``label_down`` and ``is_test``. Only
     rows with ``is_test = false`` are used. Models go to ``model_dir/<timeframe>``.
     """
-    models = {}
-    for tf in timeframes:
+    def fit(tf: str) -> PipelineModel | None:
         rows = table.filter((F.col("timeframe") == tf) & ~F.col("is_test"))
         if rows.limit(1).count() == 0:
-            continue
+            return None
         model = fit_direction(rows, cols, "label_down", trees, depth, seed)
         model.write().overwrite().save(os.path.join(model_dir, tf))
-        models[tf] = model
-    return models
+        return model
+
+    # A forest is many short jobs, so several are grown at a time; the one of the finest bars would else run alone.
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        models = pool.map(inheritable_thread_target(table.sparkSession)(fit), timeframes, chunksize=1)
+    return {tf: model for tf, model in zip(timeframes, models) if model is not None}
 
 
 def load_direction_model(model_dir: str, timeframe: str) -> PipelineModel:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -53,3 +54,17 @@ def test_fit_ignores_test_rows(spark, tmp_path):
     pa = MD.score_direction(a, rows).select("p_down").toPandas()
     pb = MD.score_direction(b, rows).select("p_down").toPandas()
     assert pa.equals(pb)
+
+
+def test_forests_of_two_timeframes_grow_side_by_side(spark, tmp_path, monkeypatch):
+    both, grow = Barrier(2, timeout=60), MD.fit_direction
+
+    def fit(*args):
+        both.wait()  # fails unless the other fit is under way too
+        return grow(*args)
+
+    monkeypatch.setattr(MD, "fit_direction", fit)
+    rows = [(tf, False, i % 2, float(i)) for tf in ("1h", "4h") for i in range(20)]
+    table = spark.createDataFrame(rows, "timeframe string, is_test boolean, label_down int, z_close double")
+    models = MD.train_direction_models(table, ["1h", "1d", "4h"], str(tmp_path), ["close"], trees=2, depth=2)
+    assert list(models) == ["1h", "4h"]
