@@ -96,3 +96,30 @@ def bars_around(points: DataFrame, bars: DataFrame, before: int, after: int = 0)
     wanted = last.select(*SERIES, "at", F.explode(F.sequence(
         F.greatest(F.col("bar_no") - before + 1, F.lit(1)), F.col("bar_no") + after)).alias("bar_no"))
     return points.join(wanted.join(numbered, [*SERIES, "bar_no"]).drop("bar_no"), [*SERIES, "at"])
+
+
+def closes_around(points: DataFrame, bars: DataFrame, before: int, after: int = 0) -> DataFrame:
+    """``points`` with the same bars as in ``bars_around``, but all in the point's row: ``ends`` and ``closes``, in time order.
+
+    ``ends`` counts microseconds. A point without earlier bars is left out. The bars are read once and kept in blocks so
+    long that what a point needs lies in its own block and the two beside it.
+    """
+    length = max(before, after, 1)
+    point = points.select(*SERIES, F.unix_micros("at").alias("_at"), F.lit(None).cast("double").alias("close"),
+                          F.struct(*points.columns).alias("_point"))
+    bar = bars.select(*SERIES, F.unix_micros(bar_end()).alias("_at"), "close",
+                      F.lit(None).cast(point.schema["_point"].dataType).alias("_point"))
+    is_bar = F.col("_point").isNull()
+    so_far = Window.partitionBy(*SERIES).orderBy("_at", F.desc(is_bar)).rowsBetween(Window.unboundedPreceding, 0)
+    rows = bar.unionByName(point).withColumn("_no", F.sum(is_bar.cast("int")).over(so_far).cast("int")).where("_no > 0")
+    blocks = rows.groupBy(*SERIES, F.floor((F.col("_no") - 1) / length).cast("int").alias("_block")).agg(
+        F.sort_array(F.collect_list(F.when(is_bar, F.struct("_at", "close")))).alias("_bars"),
+        F.collect_list(F.when(~is_bar, F.struct("_no", "_point"))).alias("_points"))
+    order, nothing = series_window(order="_block"), F.slice("_bars", 1, 0)
+    blocks = blocks.withColumns({"_earlier": F.coalesce(F.lag("_bars").over(order), nothing),
+                                 "_later": F.coalesce(F.lead("_bars").over(order), nothing)}).where(F.size("_points") > 0)
+    found = blocks.select((F.col("_block") * length - F.size("_earlier")).alias("_skipped"),
+                          F.concat("_earlier", "_bars", "_later").alias("_bars"), F.inline("_points"))
+    left_out = F.greatest(F.col("_no") - before, F.lit(0))
+    around = F.slice("_bars", left_out - F.col("_skipped") + 1, F.col("_no") + after - left_out)
+    return found.select("_point.*", around["_at"].alias("ends"), around["close"].alias("closes"))

@@ -1,30 +1,33 @@
 """Trades that enter on a pullback to a forecast bound and leave within a session.
 
-A signal is followed over the fine bars of its session only, with the bars that its forecasts need. That is a fixed
-number of rows per signal, so a long history or a busy symbol adds groups and never makes one larger.
+A signal is followed over the fine bars of its session only, with the bars that its forecasts need. They are a fixed
+number and stand in the signal's row, so a long history or a busy symbol adds rows and never makes one larger.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from barwise.functions.time import timeframe_seconds
 from barwise.operators.forecasts import Z95, auto_ar
-from barwise.operators.joins import bars_around
+from barwise.operators.joins import closes_around
+from barwise.session import materialize
 
 TRADE_ID = ["bot", "symbol", "signal_ts", "side"]
 RULES = ["stop", "band", "gain", "first_tf", "renew_tf"]
-FOUND = ("bot string, symbol string, signal_ts timestamp, side string, bound double, entry_ts timestamp, "
-         "entry_price double, outcome string, exit_ts timestamp, exit_price double")
-FOUND_COLUMNS = [field.split()[0] for field in FOUND.split(", ")]
+FOUND = ["bound", "entry_at", "entry_price", "outcome", "exit_at", "exit_price"]
+SCHEMA = ("bot string, symbol string, signal_ts timestamp, side string, bound double, entry_at long, entry_price double, "
+          "outcome string, exit_at long, exit_price double")
 
 
-def follow_signal(side: str, start: pd.Timestamp, deadline: pd.Timestamp, stop: float, band: float, gain: float,
+def follow_signal(side: str, start: pd.Timestamp | int, deadline: pd.Timestamp | int, stop: float, band: float, gain: float,
                   first: pd.DataFrame, renew: pd.DataFrame | None, prices: pd.DataFrame, lookback: int = 200,
-                  min_bars: int = 10, exits: dict[pd.Timestamp, tuple[float, float]] | None = None) -> tuple:
-    """Bound, entry time and price, outcome, exit time and price of one signal.
+                  min_bars: int = 10, exits: dict[pd.Timestamp | int, tuple[float, float]] | None = None) -> tuple:
+    """Bound, entry time and price, outcome, exit time and price of one signal; times are all timestamps or all numbers.
 
     All prices are multiplied by -1 for a short, which turns its rules into those of a long. ``renew`` is None for a bot
     that enters without looking at the stop. A level that is not known (NaN) is never reached. With ``exits``, which gives
@@ -33,7 +36,7 @@ def follow_signal(side: str, start: pd.Timestamp, deadline: pd.Timestamp, stop:
     sign = 1.0 if side == "long" else -1.0
     stop, band = sign * stop, sign * band
 
-    def bound_at(bars: pd.DataFrame, time: pd.Timestamp) -> float:
+    def bound_at(bars: pd.DataFrame, time: pd.Timestamp | int) -> float:
         closes = bars["close"].to_numpy(float)[:bars["end_ts"].searchsorted(time, "right")][-lookback:]
         fit = auto_ar(closes) if len(closes) >= min_bars else None
         return sign * fit[2] - Z95 * float(np.sqrt(fit[3])) if fit else np.nan
@@ -75,33 +78,44 @@ def pullback_trades(signals: DataFrame, bars: DataFrame, price_tf: str = "5m", h
     ``tries`` is for signals that come and go: per signal, the times (``moment``) at which it holds, with the stop and band of
     each. A signal is then only entered at those times, and has the stop of its entry.
     """
+    signals = materialize(signals)  # read for the search and again for its results
     given = signals if "deadline" in signals.columns else signals.withColumn(
         "deadline", F.col("signal_ts") + F.expr(f"INTERVAL {hours} HOURS"))
     lengths = F.array_distinct(F.array_compact(F.array(F.lit(price_tf), "first_tf", "renew_tf")))
-    points = given.select(*TRADE_ID, *RULES, "deadline", F.col("signal_ts").alias("at"), F.explode(lengths).alias("timeframe"))
+    points = given.select(*TRADE_ID, *RULES, F.unix_micros("signal_ts").alias("start"), F.unix_micros("deadline").alias("deadline"),
+                          F.col("signal_ts").alias("at"), F.explode(lengths).alias("timeframe"))
     session_bars = hours * 3600 // timeframe_seconds(price_tf) + 1
-
-    def follow(rows: pd.DataFrame, held: pd.DataFrame | None) -> pd.DataFrame:
-        if rows.empty:
-            return pd.DataFrame(columns=FOUND_COLUMNS)
-        signal = rows.iloc[0]
-        series = {tf: part.sort_values("end_ts", ignore_index=True) for tf, part in rows.groupby("timeframe")}
-        none = rows.iloc[:0]
-        exits = None if held is None else dict(zip(held["moment"], zip(held["stop"], held["band"])))
-        found = follow_signal(
-            signal["side"], signal["signal_ts"], signal["deadline"], signal["stop"],
-            signal["band"], signal["gain"], series.get(signal["first_tf"], none),
-            series.get(signal["renew_tf"], none) if isinstance(signal["renew_tf"], str) else None,
-            series.get(price_tf, none), exits=exits)
-        return pd.DataFrame([(*signal[TRADE_ID], *found)], columns=FOUND_COLUMNS).astype(
-            {"entry_ts": "datetime64[us]", "exit_ts": "datetime64[us]", "entry_price": float, "exit_price": float})
-
-    around = bars_around(points, bars, 200, session_bars).groupBy(*TRADE_ID)
-    if tries is None:
-        found = around.applyInPandas(lambda rows: follow(rows, None), FOUND)
-    else:
+    comes_and_goes = tries is not None
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        none = pd.DataFrame({"end_ts": np.array([], np.int64), "close": np.array([], float)})
+        for batch in batches:
+            found = []
+            for signal in batch.itertuples(index=False):
+                series = {part["timeframe"]: pd.DataFrame({"end_ts": part["ends"], "close": part["closes"]}) for part in signal.series}
+                exits = {held["at"]: (held["stop"], held["band"]) for held in signal.tries} if comes_and_goes else None
+                found.append(follow_signal(
+                    signal.side, signal.start, signal.deadline, signal.stop, signal.band, signal.gain,
+                    series.get(signal.first_tf, none),
+                    series.get(signal.renew_tf, none) if isinstance(signal.renew_tf, str) else None,
+                    series.get(price_tf, none), exits=exits))
+            found = pd.DataFrame(found, columns=FOUND, index=batch.index).astype(
+                {"entry_at": "Int64", "exit_at": "Int64", "entry_price": float, "exit_price": float})
+            yield batch[TRADE_ID].join(found)
+
+    around = closes_around(points, bars, 200, session_bars).groupBy(*TRADE_ID).agg(
+        *[F.first(name).alias(name) for name in (*RULES, "start", "deadline")],
+        F.collect_list(F.struct("timeframe", "ends", "closes")).alias("series"))
+    if comes_and_goes:
         tries = tries.toDF(*tries.columns)  # columns of its own, as it may derive from the signals
-        found = around.cogroup(tries.groupBy(*TRADE_ID)).applyInPandas(follow, FOUND)
+        unknown = F.lit(float("nan"))
+        held = F.struct(F.unix_micros("moment").alias("at"), F.coalesce("stop", unknown).alias("stop"),
+                        F.coalesce("band", unknown).alias("band"))
+        around = around.join(tries.groupBy(*TRADE_ID).agg(F.collect_list(held).alias("tries")), TRADE_ID, "left").withColumn(
+            "tries", F.coalesce("tries", F.array()))
+    found = around.mapInPandas(follow, SCHEMA).withColumns(
+        {"entry_ts": F.timestamp_micros("entry_at"), "exit_ts": F.timestamp_micros("exit_at")}).drop("entry_at", "exit_at")
+    if comes_and_goes:
         entered = tries.select(*TRADE_ID, F.col("moment").alias("entry_ts"), F.col("stop").alias("_stop"))
         found = found.join(entered, [*TRADE_ID, "entry_ts"], "left")
         signals = signals.drop("stop")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from barwise.functions.time import bar_end, bucket_start
@@ -34,19 +36,13 @@ def _with_exits(signals: DataFrame, coarse: DataFrame) -> DataFrame:
         "band": F.when(long, F.col("upper")).otherwise(F.col("lower"))}).drop("low", "high", "open_before", "upper", "lower")
 
 
-def momentum_trade_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    """The EMA momentum bot: entry on a pullback below the forecast range, renewed while the stop is already passed."""
-    coarse = bars(spark, base, [SIGNAL_TF])
-    signals = G.ema_momentum(coarse).select(
+def _momentum_bot(coarse: DataFrame) -> DataFrame:
+    return G.ema_momentum(coarse).select(
         F.lit("momentum").alias("bot"), "symbol", "signal_ts", "side", F.lit(1 / 150).alias("gain"),
         F.lit("5m").alias("first_tf"), F.lit("5m").alias("renew_tf"))
-    return pullback_trades(_with_exits(signals, coarse), bars(spark, base, ["5m"])).select(
-        "symbol", "signal_ts", "side", *OUTCOME)
 
 
-def breakout_bot_trades(spark: SparkSession, base: str, names: tuple[str, ...] = ("basic", "ema", "full")) -> DataFrame:
-    """Three breakout bots over the same bars; they differ in oscillator, forecast bars, stop test and profit target."""
-    coarse = bars(spark, base, [SIGNAL_TF])
+def _breakout_bots(coarse: DataFrame, names: Sequence[str]) -> DataFrame:
     strong = F.col("is_strong")
     basic = G.breakout(coarse, method="sma", oscillator_lag=0)
     later = G.breakout(coarse)
@@ -55,23 +51,42 @@ def breakout_bot_trades(spark: SparkSession, base: str, names: tuple[str, ...] =
             ("full", later, F.when(strong, "15m").otherwise("5m"), F.lit("5m"), 1 / 150)]
     parts = [found.select(F.lit(bot).alias("bot"), "symbol", "signal_ts", "side", "is_strong", F.lit(gain).alias("gain"),
                           first.alias("first_tf"), renew.alias("renew_tf")) for bot, found, first, renew, gain in bots]
-    signals = parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("bot").isin(*names))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("bot").isin(*names))
+
+
+def momentum_trade_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """The EMA momentum bot: entry on a pullback below the forecast range, renewed while the stop is already passed."""
+    coarse = materialize(bars(spark, base, [SIGNAL_TF]))  # few rows, read by the rule and for its exits
+    return pullback_trades(_with_exits(_momentum_bot(coarse), coarse), bars(spark, base, ["5m"])).select(
+        "symbol", "signal_ts", "side", *OUTCOME)
+
+
+def breakout_bot_trades(spark: SparkSession, base: str, names: tuple[str, ...] = ("basic", "ema", "full")) -> DataFrame:
+    """Three breakout bots over the same bars; they differ in oscillator, forecast bars, stop test and profit target."""
+    coarse = materialize(bars(spark, base, [SIGNAL_TF]))
     columns = ["symbol", "timeframe", "ts", "close"]
     fine = bars(spark, base, ["5m", "15m"])
     half_hours = resample(fine.where("timeframe = '5m'"), ["30m"])
-    return pullback_trades(_with_exits(signals, coarse), fine.select(columns).unionByName(half_hours.select(columns))).select(
+    return pullback_trades(_with_exits(_breakout_bots(coarse, names), coarse),
+                           fine.select(columns).unionByName(half_hours.select(columns))).select(
         "bot", "symbol", "signal_ts", "side", "is_strong", *OUTCOME)
 
 
 def wallet_replay(spark: SparkSession, base: str, multiple: float = 3.8, scalp_multiple: float = 2.0) -> DataFrame:
-    """What becomes of a wallet that a symbol's breakout, momentum and scalp trades share, trade by trade."""
-    def part(trades: DataFrame, rule: str, times: float) -> DataFrame:
-        trades = trades.withColumns({"rule": F.lit(rule), "multiple": F.lit(times)})
+    """What becomes of a wallet that a symbol's breakout, momentum and scalp trades share, trade by trade.
+
+    The full breakout bot and the momentum bot are followed together, so the fine bars are read once for both.
+    """
+    def part(trades: DataFrame, rule: Column, times: float) -> DataFrame:
+        trades = trades.withColumns({"rule": rule, "multiple": F.lit(times)})
         return trades.select(*TRADE, "entry_price", "exit_price", "multiple")
 
+    coarse = materialize(bars(spark, base, [SIGNAL_TF]))
+    signals = _breakout_bots(coarse, ["full"]).drop("is_strong").unionByName(_momentum_bot(coarse))
+    pullbacks = pullback_trades(_with_exits(signals, coarse), bars(spark, base, ["5m", "15m"]))
     scalps = non_overlapping_trades(spark, base).withColumn("entry_ts", F.col("signal_ts"))
-    return shared_wallet(part(breakout_bot_trades(spark, base, ("full",)), "breakout", multiple).unionByName(
-        part(momentum_trade_outcomes(spark, base), "ema_momentum", multiple)).unionByName(part(scalps, "scalp", scalp_multiple)))
+    return shared_wallet(part(pullbacks, F.when(F.col("bot") == "full", "breakout").otherwise("ema_momentum"), multiple).unionByName(
+        part(scalps, F.lit("scalp"), scalp_multiple)))
 
 
 def live_session_trades(spark: SparkSession, base: str) -> DataFrame:

@@ -91,6 +91,17 @@ def test_pullback_trades_follow_the_rules(spark):
     assert seen >= {"none", "session", "band", "stop", "target"}
 
 
+def test_many_signals_share_one_reading_of_the_bars(spark, tmp_path, capsys):
+    to_spark(spark, random_walk_bars({("AAAUSDT", "5m"): 600, ("AAAUSDT", "15m"): 200}, seed=6)).write.parquet(str(tmp_path / "bars"))
+    rows = [(bot, "AAAUSDT", pd.Timestamp("2024-05-02"), side, 90.0, 110.0, 0.01, first, "5m")
+            for bot, first in (("a", "5m"), ("b", "15m")) for side in ("long", "short")]
+    signals = to_spark(spark, pd.DataFrame(rows, columns=[name.split()[0] for name in SIGNAL.split(", ")]), SIGNAL)
+    trades = pullback_trades(signals, spark.read.parquet(str(tmp_path / "bars")))
+    trades.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+    assert trades.count() == 4
+
+
 def test_screen_picks_the_best_of_the_surging_symbols(spark):
     symbols = ["AAAUSDT", "BBBUSDT", "CCCUSDT", "DDDUSDT", "NEWUSDT"]
     pdf = random_walk_bars({(symbol, "4h"): 40 + i for i, symbol in enumerate(symbols)}, seed=8)
